@@ -11,18 +11,25 @@ from __future__ import annotations
 
 import logging
 import pickle
+import sys
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 log = logging.getLogger(__name__)
 
+# Ship this package's functions to Python workers by value, so a caller's
+# function defined here (or closing over helpers here) runs on executors that
+# do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules["tidepool"])
+
 
 def map_rows(df: DataFrame, fn: Callable[[Any], Any], column: str, output: str = "value", return_type: str = "string") -> DataFrame:
     """One output per input row: ``output = fn(column)``, evaluated in Arrow batches."""
