@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +65,22 @@ def labelled(features: DataFrame, users: DataFrame) -> DataFrame:
     return features.join(flags, "user_pseudo_id", "left").withColumn("held_out", bucket < HOLDOUT_PERCENT)
 
 
+def logit(model, features: list[str]):
+    """The fitted pipeline's log-odds as a built-in Column expression.
+
+    The model is ten numbers, so scoring needs no UDF: intercept plus each
+    feature scaled by its training standard deviation times its coefficient.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    std = scaler.std.toArray()
+    weights = lr.coefficients.toArray()
+    z = F.lit(float(lr.intercept))
+    for name, w, s in zip(features, weights, std):
+        if s > 0:
+            z = z + F.col(name) * F.lit(float(w / s))
+    return z
+
+
 def paid_propensity(lines: DataFrame, users: DataFrame) -> tuple[DataFrame, float | None]:
     """Score every active user; returns the scores and the held-out ROC AUC."""
     data = labelled(user_features(lines), users)
@@ -79,17 +94,18 @@ def paid_propensity(lines: DataFrame, users: DataFrame) -> tuple[DataFrame, floa
         ]
     )
     model = pipeline.fit(train)
-    test = model.transform(known.filter(F.col("held_out")))
+    z = logit(model, FEATURES)
+    test = known.filter(F.col("held_out")).withColumn("score", z)
     auc = None
-    if test.limit(1).count():
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
+    if test.select("label").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(test)
         log.info("paid propensity held-out ROC AUC %.4f", auc)
-    scored = model.transform(data).select(
+    scored = data.select(
         "user_pseudo_id",
         *FEATURES,
         "is_paid_user",
         "held_out",
-        vector_to_array("probability")[1].alias("p_paid"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("p_paid"),
     )
     return scored, auc
 

@@ -58,7 +58,18 @@ def overwrite_partitions(df: DataFrame, table: str, required: Iterable[str] = ()
     """Replace only the partitions present in ``df`` (e.g. the days written); other
     partitions are untouched. Columns are matched by position, partition columns last."""
     guarded = require_not_null(df, required)
-    guarded.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    # insertInto ignores the per-write option, so the session setting is scoped to this write.
+    spark.conf.set(key, "dynamic")
+    try:
+        guarded.write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def replace_table(df: DataFrame, table: str) -> None:

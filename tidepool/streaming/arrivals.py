@@ -30,8 +30,8 @@ from tidepool.sources.objects import LANDED_SCHEMA
 
 
 def landed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of object notifications from the Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    """Stream of object notifications from the Parquet files arriving anywhere under ``source_dir``."""
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -31,7 +31,7 @@ ACTIVE_IDS_SCHEMA = "user_pseudo_id STRING, dt_folder STRING"
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(EVENT_LINES_SCHEMA)
+    reader = spark.readStream.schema(EVENT_LINES_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
