@@ -54,36 +54,45 @@ def object_shaped(line: Column) -> Column:
     return F.coalesce(starts & ends, F.lit(False))
 
 
-def event_fields(line: Column) -> Column:
-    """Parse a raw line into a struct of typed top-level fields.
+def parse_event_json(line: Column) -> Column:
+    """The raw parse of a line against the event schema (with its corrupt-record field)."""
+    return F.from_json(line, EVENT_JSON_SCHEMA, JSON_OPTIONS)
+
 
-    Fields: ``valid`` (the line is one JSON object), ``blank``, ``user_pseudo_id``
-    (text, a number as its digits, NULL when absent or null), ``user_id_type``
+def event_columns(line: Column, parsed: Column) -> dict[str, Column]:
+    """Typed top-level fields of an event line, given ``parsed = parse_event_json(line)``.
+
+    ``valid`` (the line is one JSON object), ``blank``, ``user_pseudo_id`` (text,
+    a number as its digits, NULL when absent or null), ``user_id_type``
     (``STRING``, ``BIGINT``, ``VOID`` ... or NULL when absent), ``event_date``,
-    ``event_timestamp`` (BIGINT), ``event_name``, ``platform``, ``app_version``,
-    ``country``, ``event_params`` (JSON text). Every field is NULL on an invalid
-    line, so partial parses of truncated lines never leak through.
+    ``event_timestamp`` (BIGINT), ``event_name``, ``platform``, and the JSON text
+    of ``app_info``, ``geo`` and ``event_params``. Every field is NULL on an
+    invalid line, so partial parses of truncated lines never leak through.
     """
-    j = F.from_json(line, EVENT_JSON_SCHEMA, JSON_OPTIONS)
-    valid = object_shaped(line) & j[CORRUPT].isNull()
-    uid = j["user_pseudo_id"]
+    valid = object_shaped(line) & parsed[CORRUPT].isNull()
+    uid = parsed["user_pseudo_id"]
 
     def keep(c: Column) -> Column:
         return F.when(valid, c)
 
-    return F.struct(
-        valid.alias("valid"),
-        is_blank(line).alias("blank"),
-        keep(F.variant_get(uid, "$", "string")).alias("user_pseudo_id"),
-        keep(F.schema_of_variant(uid)).alias("user_id_type"),
-        keep(j["event_date"]).alias("event_date"),
-        keep(j["event_timestamp"].try_cast("bigint")).alias("event_timestamp"),
-        keep(j["event_name"]).alias("event_name"),
-        keep(j["platform"]).alias("platform"),
-        keep(F.get_json_object(j["app_info"], "$.version")).alias("app_version"),
-        keep(F.get_json_object(j["geo"], "$.country")).alias("country"),
-        keep(j["event_params"]).alias("event_params"),
-    )
+    return {
+        "valid": valid,
+        "blank": is_blank(line),
+        "user_pseudo_id": keep(F.variant_get(uid, "$", "string")),
+        "user_id_type": keep(F.schema_of_variant(uid)),
+        "event_date": keep(parsed["event_date"]),
+        "event_timestamp": keep(parsed["event_timestamp"].try_cast("bigint")),
+        "event_name": keep(parsed["event_name"]),
+        "platform": keep(parsed["platform"]),
+        "app_info": keep(parsed["app_info"]),
+        "geo": keep(parsed["geo"]),
+        "event_params": keep(parsed["event_params"]),
+    }
+
+
+def event_fields(line: Column) -> Column:
+    """:func:`event_columns` as one struct Column, for use inside expressions."""
+    return F.struct(*[c.alias(n) for n, c in event_columns(line, parse_event_json(line)).items()])
 
 
 def event_id(line: Column) -> Column:

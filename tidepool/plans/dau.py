@@ -117,9 +117,9 @@ def dau_strict(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
     or any active id (NULL included) without a user row; each id counts once,
     true if any of its rows is true, else free (false or NULL)."""
     parsed = with_event_fields(day_lines(lines, day).select("line"))
-    per_id = parsed.groupBy(F.col("ev.user_pseudo_id").alias("user_pseudo_id")).agg(
-        F.bool_or(F.col("ev.valid")).alias("active"),
-        F.bool_or(~F.col("ev.valid")).alias("bad"),
+    per_id = parsed.groupBy(F.col("ev_user_pseudo_id").alias("user_pseudo_id")).agg(
+        F.bool_or(F.col("ev_valid")).alias("active"),
+        F.bool_or(~F.col("ev_valid")).alias("bad"),
     )
     flags = users.groupBy(F.col("user_pseudo_id").alias("uid")).agg(
         resolved_flag(F.col("is_paid_user")).alias("flag"), F.lit(True).alias("found")
@@ -169,15 +169,14 @@ JOIN IDENTIFIER(:users) u ON e.user_pseudo_id = u.user_pseudo_id
 def stage_day(lines: DataFrame, day: str) -> DataFrame:
     """Parsed non-blank lines of one folder; any line that is not a JSON object
     fails the load (the query raises)."""
-    parsed = with_event_fields(day_lines(lines, day).select("line")).filter(~F.col("ev.blank"))
+    parsed = with_event_fields(day_lines(lines, day).select("line")).filter(~F.col("ev_blank"))
     bad = F.raise_error(F.lit(f"folder {date_key(day)}: a line is not a JSON object"))
-    ev = F.col("ev")
     return parsed.select(
-        F.when(ev["valid"], ev["event_date"]).otherwise(bad.cast("string")).alias("event_date"),
-        ev["event_timestamp"].alias("event_timestamp"),
-        ev["event_name"].alias("event_name"),
-        ev["user_pseudo_id"].alias("user_pseudo_id"),
-        ev["platform"].alias("platform"),
+        F.when(F.col("ev_valid"), F.col("ev_event_date")).otherwise(bad.cast("string")).alias("event_date"),
+        F.col("ev_event_timestamp").alias("event_timestamp"),
+        F.col("ev_event_name").alias("event_name"),
+        F.col("ev_user_pseudo_id").alias("user_pseudo_id"),
+        F.col("ev_platform").alias("platform"),
     )
 
 
@@ -309,8 +308,8 @@ def first_landed_pairs(lines: DataFrame) -> DataFrame:
     """Per (day folder, id): when a line with that id first landed."""
     parsed = with_event_fields(lines.select("dt_folder", "landed_at", "line"))
     return (
-        parsed.filter(F.col("ev.valid") & F.col("ev.user_pseudo_id").isNotNull())
-        .groupBy("dt_folder", F.col("ev.user_pseudo_id").alias("user_pseudo_id"))
+        parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull())
+        .groupBy("dt_folder", F.col("ev_user_pseudo_id").alias("user_pseudo_id"))
         .agg(F.min("landed_at").alias("first_landed"))
     )
 
@@ -466,8 +465,8 @@ def approx_mau(lines: DataFrame) -> DataFrame:
     ever shuffled, then unioned per platform; NULL platform is its own group.
     """
     parsed = with_event_fields(lines.select("dt_folder", "line"))
-    ids = parsed.filter(F.col("ev.valid") & F.col("ev.user_pseudo_id").isNotNull()).select(
-        "dt_folder", F.col("ev.platform").alias("platform"), F.col("ev.user_pseudo_id").alias("user_pseudo_id")
+    ids = parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull()).select(
+        "dt_folder", F.col("ev_platform").alias("platform"), F.col("ev_user_pseudo_id").alias("user_pseudo_id")
     )
     daily = ids.groupBy("platform", "dt_folder").agg(F.hll_sketch_agg("user_pseudo_id", SKETCH_LG_K).alias("sketch"))
     return daily.groupBy("platform").agg(

@@ -35,12 +35,12 @@ HOLDOUT_PERCENT = 20
 def user_features(lines: DataFrame) -> DataFrame:
     """Activity features per id of the JSON-object lines."""
     parsed = with_event_fields(lines.select("dt_folder", "line"))
-    ev = parsed.filter(F.col("ev.valid") & F.col("ev.user_pseudo_id").isNotNull()).select(
-        F.col("ev.user_pseudo_id").alias("user_pseudo_id"),
+    ev = parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull()).select(
+        F.col("ev_user_pseudo_id").alias("user_pseudo_id"),
         "dt_folder",
-        F.lower(F.col("ev.event_name")).alias("name"),
-        F.col("ev.platform").alias("platform"),
-        F.get_json_object(F.col("ev.event_params"), "$.value").try_cast("double").alias("value"),
+        F.lower(F.col("ev_event_name")).alias("name"),
+        F.col("ev_platform").alias("platform"),
+        F.get_json_object(F.col("ev_event_params"), "$.value").try_cast("double").alias("value"),
     )
     name = F.col("name")
     feats = ev.groupBy("user_pseudo_id").agg(
@@ -83,7 +83,10 @@ def logit(model, features: list[str]):
 
 def paid_propensity(lines: DataFrame, users: DataFrame) -> tuple[DataFrame, float | None]:
     """Score every active user; returns the scores and the held-out ROC AUC."""
-    data = labelled(user_features(lines), users)
+    session.checkpoint_root(lines.sparkSession)
+    # One row per user: materialised once so fitting, evaluation and scoring
+    # do not parse the event lines again.
+    data = labelled(user_features(lines), users).checkpoint(eager=True)
     known = data.filter(F.col("is_paid_user").isNotNull()).withColumn("label", F.col("is_paid_user").cast("double"))
     train = known.filter(~F.col("held_out"))
     pipeline = Pipeline(

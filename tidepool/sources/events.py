@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import date_key, iso_day
-from tidepool.functions.events import event_fields
+from tidepool.functions.events import event_columns, parse_event_json
+from tidepool.tables import spread
 
 # Declared schema of the fields the jobs read from an event file.
 EVENT_FILE_SCHEMA = (
@@ -58,8 +59,17 @@ def require_day(lines: DataFrame, day: str) -> DataFrame:
 
 
 def with_event_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed struct ``ev`` (see :func:`tidepool.functions.events.event_fields`)."""
-    return lines.withColumn("ev", event_fields(F.col(line_col)))
+    """Add the parsed event fields as columns ``ev_<name>`` (see
+    :func:`tidepool.functions.events.event_columns`).
+
+    The line is parsed once into a hidden column and the fields are derived from
+    it in the next projection, so unused fields are pruned and the JSON parse
+    is never repeated. A narrow input is spread over the cluster first, since
+    parsing dominates.
+    """
+    parsed = spread(lines).withColumn("__event_json", parse_event_json(F.col(line_col)))
+    fields = event_columns(F.col(line_col), F.col("__event_json"))
+    return parsed.select(*lines.columns, *[c.alias(f"ev_{n}") for n, c in fields.items()])
 
 
 def active_ids(lines: DataFrame, keep_null: bool = False) -> DataFrame:
@@ -68,10 +78,10 @@ def active_ids(lines: DataFrame, keep_null: bool = False) -> DataFrame:
     With ``keep_null`` a valid line with an absent or null id contributes a NULL id.
     """
     parsed = with_event_fields(lines.select("line"))
-    parsed = parsed.filter(F.col("ev.valid"))
+    parsed = parsed.filter(F.col("ev_valid"))
     if not keep_null:
-        parsed = parsed.filter(F.col("ev.user_pseudo_id").isNotNull())
-    return parsed.select(F.col("ev.user_pseudo_id").alias("user_pseudo_id"))
+        parsed = parsed.filter(F.col("ev_user_pseudo_id").isNotNull())
+    return parsed.select(F.col("ev_user_pseudo_id").alias("user_pseudo_id"))
 
 
 def day_active_pairs(lines: DataFrame, extra: list[Column] | None = None) -> DataFrame:
@@ -82,7 +92,7 @@ def day_active_pairs(lines: DataFrame, extra: list[Column] | None = None) -> Dat
     """
     parsed = with_event_fields(lines.select("dt_folder", "line"))
     return (
-        parsed.filter(F.col("ev.valid") & F.col("ev.user_pseudo_id").isNotNull())
-        .select("dt_folder", F.col("ev.user_pseudo_id").alias("user_pseudo_id"), *(extra or []))
+        parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull())
+        .select("dt_folder", F.col("ev_user_pseudo_id").alias("user_pseudo_id"), *(extra or []))
         .distinct()
     )

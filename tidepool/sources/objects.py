@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.delimited import csv_records
 from tidepool.functions.text import split_lines, strip_bom
+from tidepool.tables import spread
 
 LANDED_SCHEMA = (
     "generation BIGINT, bucket STRING, name STRING, content_type STRING, "
@@ -52,6 +53,7 @@ def decoded(objects: DataFrame, charset: str = "UTF-8", drop_bom: bool = True) -
     For UTF-8 a body may legitimately hold U+FFFD, so validity is checked on the
     bytes; Shift_JIS cannot encode U+FFFD, so its presence marks a bad byte.
     """
+    objects = spread(objects)
     text = F.decode(F.col("body"), charset)
     if drop_bom:
         text = strip_bom(text)
