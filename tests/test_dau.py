@@ -134,3 +134,21 @@ def test_approx_within_five_percent(spark, data_root):
     for r in exact:
         day = dt.date(int(r["dt_folder"][:4]), int(r["dt_folder"][4:6]), int(r["dt_folder"][6:]))
         assert abs(approx[day]["active_users"] - r["count"]) <= 0.05 * r["count"]
+
+
+def test_weekly_active_users_within_five_percent(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    from tidepool.tables import load
+    from tidepool.sources.events import day_active_pairs
+
+    lines, users = load(spark, sf, "event_lines"), load(spark, sf, "app_users")
+    est = {r["dt"]: r["active_users_7d"] for r in D.weekly_active_users(lines, users).collect()}
+    pairs = [(r["dt_folder"], r["user_pseudo_id"]) for r in day_active_pairs(lines).collect()]
+    by_day = {}
+    for folder, uid in pairs:
+        day = dt.date(int(folder[:4]), int(folder[4:6]), int(folder[6:]))
+        by_day.setdefault(day, set()).add(uid)
+    assert set(est) == set(by_day)
+    for day in by_day:
+        exact = set().union(*[by_day.get(day - dt.timedelta(days=k), set()) for k in range(7)])
+        assert abs(est[day] - len(exact)) <= 0.05 * len(exact)
