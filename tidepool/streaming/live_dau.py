@@ -84,6 +84,10 @@ def dau_streaming_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     seen = spark.table(active).select(parse_date_key(F.col("dt_folder")).alias("dt")).distinct()
     days = load(spark, tables_dir, "event_lines").select(parse_date_key(F.col("dt_folder")).alias("dt")).distinct()
-    return spark.table(dau_table).join(seen.unionByName(days).distinct(), "dt", "left_semi").select(
-        "dt", "paid_users", "free_to_play_users"
+    # Materialised now: the dau table is shared with the other daily jobs.
+    return (
+        spark.table(dau_table)
+        .join(seen.unionByName(days).distinct(), "dt", "left_semi")
+        .select("dt", "paid_users", "free_to_play_users")
+        .checkpoint(eager=True)
     )
