@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidepool import session
 from tidepool.functions.dates import date_key, format_date_key, iso_day, parse_date_key
 from tidepool.operators.aggregates import resolved_flag, user_flag_counts
+from tidepool.operators.columns import stamp_run_date
 from tidepool.sinks.tables import (
     append_table,
     create_or_replace_table,
@@ -86,7 +87,7 @@ def dau(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
         F.coalesce(F.sum("n_true"), F.lit(0)).cast("bigint").alias("paid_users"),
         F.coalesce(F.sum("n_false"), F.lit(0)).cast("bigint").alias("free_to_play_users"),
     )
-    return total.select(_day_literal(day).alias("dt"), "paid_users", "free_to_play_users")
+    return stamp_run_date(total, day).select(*DAU_COLUMNS)
 
 
 def run_dau(spark: SparkSession, lines: DataFrame, users: DataFrame, day: str, table: str) -> DataFrame:
@@ -191,7 +192,7 @@ def load_json_to_table(spark: SparkSession, lines: DataFrame, day: str, table: s
     return spark.table(table)
 
 
-def run_dau_staged_sql(spark: SparkSession, lines: DataFrame, users: DataFrame, day: str, table: str) -> DataFrame:
+def dau_staged_sql(spark: SparkSession, lines: DataFrame, users: DataFrame, day: str, table: str) -> DataFrame:
     """Stage the folder, insert its count into ``table`` by parameterised SQL,
     and drop the staging table whether the job succeeds or fails."""
     session.checkpoint_root(spark)
@@ -213,7 +214,7 @@ def run_dau_staged_sql(spark: SparkSession, lines: DataFrame, users: DataFrame,
 def dau_staged_sql_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:
     session.configure(spark)
     table = f"{session.work_database(spark)}.dau"
-    return run_dau_staged_sql(spark, load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day, table)
+    return dau_staged_sql(spark, load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day, table)
 
 
 def load_json_to_table_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:
@@ -278,9 +279,8 @@ def dau_by_user_type(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
             )
         )
     )
-    return long.filter(F.col("users") > 0).select(
-        F.lit(iso_day(day)).alias("dt"), "is_paid_user", F.col("users").cast("bigint").alias("users")
-    )
+    counted = long.filter(F.col("users") > 0).select("is_paid_user", F.col("users").cast("bigint").alias("users"))
+    return stamp_run_date(counted, day, as_string=True).select("dt", "is_paid_user", "users")
 
 
 def dau_by_user_type_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidepool import session
 from tidepool.functions.delimited import csv_fields, csv_records
-from tidepool.operators.columns import rename_columns
+from tidepool.operators.columns import add_constant, rename_columns
 from tidepool.operators.filters import accepted_objects, arrival_decision, filter_by_content_type, filter_by_folder
 from tidepool.sinks.files import CSV_ROUNDTRIP_READ_OPTIONS, csv_line, write_csv_per_object
 from tidepool.sinks.tables import create_table, overwrite_partitions, replace_table
@@ -136,7 +136,7 @@ def enrich_records(objects: DataFrame, bucket: str, folder: str, column: str, va
     Rejected objects are filtered on metadata before any body is decoded.
     """
     accepted = decoded(accepted_objects(objects, bucket, folder))
-    return record_rows(accepted, len(COMMENT_COLUMNS), COMMENT_COLUMNS).withColumn(column, F.lit(value))
+    return add_constant(record_rows(accepted, len(COMMENT_COLUMNS), COMMENT_COLUMNS), column, value)
 
 
 def enrich_rows(objects: DataFrame, bucket: str, folder: str, column: str, value: str) -> DataFrame:

@@ -47,6 +47,12 @@ def rewrite_lines(lines: DataFrame, needle: str = NEEDLE, message: str = MESSAGE
     return lines.select(append_suffix(replace_if_contains(F.col("value"), needle, message), suffix).alias("value"))
 
 
+def copy_lines(lines: DataFrame, name: str = "copied_lines"):
+    """The lines unchanged, observed: returns the DataFrame and its Observation,
+    whose row count is reported once the first action on it completes."""
+    return observe_rows(lines.select("value"), name=name)
+
+
 def _write_and_return(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write the values as text into a new folder; return the written values,
     materialised once so the write and the caller see the same rows."""
@@ -70,8 +76,7 @@ def rewrite_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copy_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the CSV exports as raw lines, counting the lines in flight."""
-    lines = export_lines(_objects(spark, tables_dir)).select("value")
-    observed, _ = observe_rows(lines, name="copied_lines")
+    observed, _ = copy_lines(export_lines(_objects(spark, tables_dir)))
     return _write_and_return(spark, observed, "copied")
 
 

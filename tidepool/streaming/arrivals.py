@@ -97,6 +97,12 @@ def enrich_csv(spark: SparkSession, source_dir: str, out_root: str, checkpoint:
     run_available(landed_stream(spark, source_dir, file_glob), checkpoint, process)
 
 
+def enrich_csv_to_table(spark: SparkSession, source_dir: str, out_root: str, table: str, checkpoint: str, file_glob: str | None = None, **params) -> None:
+    """The CSV arrival job writing both the per-object CSVs and ``table`` (created
+    on first use, one partition per batch so a replay replaces its rows)."""
+    enrich_csv(spark, source_dir, out_root, checkpoint, table=table, file_glob=file_glob, **params)
+
+
 def _check_outside(out_root: str, source_dir: str) -> None:
     src = source_dir.rstrip("/") + "/"
     if (out_root.rstrip("/") + "/").startswith(src):
@@ -118,7 +124,7 @@ def enrich_csv_to_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_root = session.scratch_path(spark, "enriched")
     _check_outside(out_root, tables_dir)
     table = session.fresh_table(spark, "enriched_comments")
-    enrich_csv(spark, tables_dir, out_root, session.scratch_path(spark, "enrich_checkpoint"), table=table, file_glob="landed_objects.parquet")
+    enrich_csv_to_table(spark, tables_dir, out_root, table, session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
     return spark.table(table).drop("batch_id")
 
 
