@@ -130,3 +130,12 @@ def test_arrival_manifest_reasons(spark):
 
     got = {r["generation"]: (r["accepted"], r["reason"]) for r in arrival_decision(made_up_objects(spark), "app-drop-in", "in1").collect()}
     assert got == {1: (True, None), 2: (True, None), 3: (False, "folder"), 4: (False, "content_type"), 5: (True, None)}
+
+
+def test_latest_per_name_keeps_last_upload(spark):
+    from tidepool.sources.objects import latest_per_name
+
+    df = made_up_objects(spark)
+    got = sorted((r["name"], r["generation"]) for r in latest_per_name(df).collect())
+    want = sorted({(o[2], o[0]) for o in [(5, None, "in1/a.csv")] + [(g, None, n) for g, n in [(2, "in1/sub/b.csv"), (3, "in10/c.csv"), (4, "in1/d.csv"), (6, "uploads/o.csv"), (7, "uploads/p.csv")]]})
+    assert got == want

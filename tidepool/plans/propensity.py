@@ -33,7 +33,11 @@ HOLDOUT_PERCENT = 20
 
 
 def user_features(lines: DataFrame) -> DataFrame:
-    """Activity features per id of the JSON-object lines."""
+    """Activity features per id of the JSON-object lines.
+
+    Distinct days and platforms are sizes of per-user sets (bounded by the span
+    and the platform list), which keeps one aggregate instead of expanding rows.
+    """
     parsed = with_event_fields(lines.select("dt_folder", "line"))
     ev = parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull()).select(
         F.col("ev_user_pseudo_id").alias("user_pseudo_id"),
@@ -45,14 +49,14 @@ def user_features(lines: DataFrame) -> DataFrame:
     name = F.col("name")
     feats = ev.groupBy("user_pseudo_id").agg(
         F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_distinct("dt_folder").cast("double").alias("active_days"),
+        F.size(F.collect_set("dt_folder")).cast("double").alias("active_days"),
         F.count_if(name == "purchase").cast("double").alias("purchases"),
         F.coalesce(F.sum(F.when(name == "purchase", F.col("value"))), F.lit(0.0)).alias("purchase_value"),
         F.count_if(name == "session_start").cast("double").alias("sessions"),
         F.count_if(name == "ad_impression").cast("double").alias("ad_impressions"),
         F.count_if(name == "level_end").cast("double").alias("level_ends"),
         F.count_if(name == "screen_view").cast("double").alias("screen_views"),
-        F.count_distinct("platform").cast("double").alias("platforms"),
+        F.size(F.collect_set("platform")).cast("double").alias("platforms"),
     )
     return feats.withColumn("log_events", F.log1p("events"))
 

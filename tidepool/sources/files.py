@@ -51,10 +51,11 @@ def read_csv_encoded(spark: SparkSession, path: str, encoding: str = "Shift_JIS"
 def read_csv_skip_rows(spark: SparkSession, path: str, skip: int, n_fields: int, encoding: str = "UTF-8") -> DataFrame:
     """CSV files with the first ``skip`` physical lines of each file dropped.
 
-    Spark ignores a skip-rows option for CSV, so each line is numbered within its
-    file (the scan's file path and split offset order the splits of a file) and
-    the remaining lines are parsed with ``from_csv``. Lines must not break inside
-    quotes here; for such files read the bodies as objects instead.
+    Spark ignores a skip-rows option for CSV. Leading lines can only sit in a
+    file's first split (offset 0), so only that split's lines are numbered, by
+    scan order within the file; later splits pass through untouched. The
+    numbering task is bounded by one split, however large the file. Lines must
+    not break inside quotes here; for such files read the bodies as objects.
     """
     raw = (
         spark.read.option("encoding", encoding)
@@ -66,8 +67,10 @@ def read_csv_skip_rows(spark: SparkSession, path: str, skip: int, n_fields: int,
             F.monotonically_increasing_id().alias("seq"),
         )
     )
-    w = Window.partitionBy("file_path").orderBy("block", "seq")
-    numbered = raw.withColumn("line_no", F.row_number().over(w) - 1).filter(F.col("line_no") >= skip)
+    w = Window.partitionBy("file_path").orderBy("seq")
+    head = raw.filter(F.col("block") == 0).withColumn("line_no", F.row_number().over(w) - 1).filter(F.col("line_no") >= skip)
+    rest = raw.filter(F.col("block") != 0).withColumn("line_no", F.lit(None).cast("long"))
+    kept = head.unionByName(rest)
     schema = ", ".join(f"c{i + 1} STRING" for i in range(n_fields))
-    parsed = numbered.select("file_path", "line_no", F.from_csv("value", schema, CSV_READ_OPTIONS).alias("r"))
-    return parsed.select("file_path", "line_no", "r.*")
+    parsed = kept.select("file_path", "block", "line_no", F.from_csv("value", schema, CSV_READ_OPTIONS).alias("r"))
+    return parsed.select("file_path", "block", "line_no", "r.*")

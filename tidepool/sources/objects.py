@@ -7,7 +7,7 @@ exploded inside the task that holds the object, so no shuffle moves a body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.delimited import csv_records
@@ -34,15 +34,23 @@ def in_bucket(objects: DataFrame, bucket: str, prefix: str | None = None, exclud
 def latest_per_name(objects: DataFrame) -> DataFrame:
     """Keep the latest generation of each ``(bucket, name)``; a later upload replaces an earlier one.
 
-    Only metadata is shuffled to find the superseded generations (a small share
-    of all objects); the bodies are then filtered by an anti join that adaptive
-    execution turns into a broadcast when that set is small.
+    Only metadata is aggregated (two-phase, so a name uploaded many times costs
+    one row per task before the shuffle). Names uploaded more than once are a
+    small share; their superseded generations are removed from the objects by
+    an anti join that adaptive execution broadcasts when that set is small, so
+    bodies are not shuffled.
     """
     meta = objects.select("generation", "bucket", "name")
-    ranked = meta.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("bucket", "name").orderBy(F.col("generation").desc()))
+    reused = (
+        meta.groupBy("bucket", "name")
+        .agg(F.max("generation").alias("keep"), F.count(F.lit(1)).alias("uploads"))
+        .filter(F.col("uploads") > 1)
+    )
+    superseded = (
+        meta.join(reused, ["bucket", "name"])
+        .filter(F.col("generation") != F.col("keep"))
+        .select("generation")
     )
-    superseded = ranked.filter(F.col("rank") > 1).select("generation")
     return objects.join(superseded, "generation", "left_anti")
 
 
