@@ -137,5 +137,5 @@ def test_latest_per_name_keeps_last_upload(spark):
 
     df = made_up_objects(spark)
     got = sorted((r["name"], r["generation"]) for r in latest_per_name(df).collect())
-    want = sorted({(o[2], o[0]) for o in [(5, None, "in1/a.csv")] + [(g, None, n) for g, n in [(2, "in1/sub/b.csv"), (3, "in10/c.csv"), (4, "in1/d.csv"), (6, "uploads/o.csv"), (7, "uploads/p.csv")]]})
+    want = sorted([("in1/a.csv", 5), ("in1/sub/b.csv", 2), ("in10/c.csv", 3), ("in1/d.csv", 4), ("uploads/o.csv", 6), ("uploads/p.csv", 7)])
     assert got == want

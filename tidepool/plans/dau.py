@@ -321,8 +321,9 @@ def counts_per_run(lines: DataFrame, users: DataFrame, runs: DataFrame) -> DataF
     the run started, so one aggregate of the lines serves every run. The run
     list is small (one row per scheduled run), so its join is a broadcast.
     """
-    wanted = runs.select(F.col("folder").alias("dt_folder")).distinct()
-    pairs = first_landed_pairs(lines.join(wanted, "dt_folder", "left_semi"))
+    # One folder per scheduled day: a short list, used as a partition filter.
+    folders = [r["folder"] for r in runs.select("folder").distinct().collect()]
+    pairs = first_landed_pairs(lines.filter(F.col("dt_folder").isin(folders)))
     seen = pairs.join(
         runs.select("run_id", "folder", "started_at"),
         (pairs["dt_folder"] == runs["folder"]) & (pairs["first_landed"] <= runs["started_at"]),

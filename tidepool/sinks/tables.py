@@ -74,7 +74,7 @@ def overwrite_partitions(df: DataFrame, table: str, required: Iterable[str] = ()
 
 def replace_table(df: DataFrame, table: str) -> None:
     """Replace both the rows and the schema of ``table`` (created if missing)."""
-    df.write.mode("overwrite").format("parquet").option("overwriteSchema", "true").saveAsTable(table)
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
 def create_table_from(df: DataFrame, table: str) -> None:

@@ -42,11 +42,17 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
 def update_days(spark: SparkSession, batch: DataFrame, users: DataFrame, active_table: str, dau_table: str) -> None:
     """Fold one batch of lines into the active-id table and refresh its days in ``dau_table``."""
     session.checkpoint_root(spark)
-    days = batch.select("dt_folder").distinct().checkpoint(eager=True)
-    known = spark.table(active_table).join(days, "dt_folder", "left_semi")
+    # The day keys of a batch are few (one per folder); filtering the state on
+    # its partition column reads only the touched days.
+    day_keys = [r["dt_folder"] for r in batch.select("dt_folder").distinct().collect()]
+    if not day_keys:
+        return
+    days = spark.createDataFrame([(k,) for k in day_keys], "dt_folder string")
+    in_days = F.col("dt_folder").isin(day_keys)
+    known = spark.table(active_table).filter(in_days)
     fresh = day_active_pairs(batch).join(known, ["dt_folder", "user_pseudo_id"], "left_anti")
     fresh.select("user_pseudo_id", "dt_folder").checkpoint(eager=True).write.insertInto(active_table)
-    touched = spark.table(active_table).join(days, "dt_folder", "left_semi")
+    touched = spark.table(active_table).filter(in_days)
     counts = per_day_counts(touched, users)
     rows = days.join(counts, "dt_folder", "left").select(
         parse_date_key(F.col("dt_folder")).alias("dt"),
