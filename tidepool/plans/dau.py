@@ -103,10 +103,10 @@ def run_dau(spark: SparkSession, lines: DataFrame, users: DataFrame, day: str, t
     return row
 
 
-def dau_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:
+def dau_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None) -> DataFrame:
     """Daily active users of folder ``day``, appended to the ``dau`` table."""
     session.configure(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     return run_dau(spark, load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day, table)
 
 
@@ -142,11 +142,11 @@ def dau_strict(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
     return totals.select(_day_literal(day).alias("dt"), paid.alias("paid_users"), F.col("free").alias("free_to_play_users"))
 
 
-def dau_strict_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:
+def dau_strict_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None) -> DataFrame:
     """Strict daily count; the whole job fails, writing nothing, on dirty input."""
     session.configure(spark)
     session.checkpoint_root(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     row = dau_strict(load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day)
     row = row.checkpoint(eager=True)
     append_dau(spark, row, table)
@@ -211,9 +211,9 @@ def dau_staged_sql(spark: SparkSession, lines: DataFrame, users: DataFrame, day:
         spark.catalog.dropTempView(users_view)
 
 
-def dau_staged_sql_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:
+def dau_staged_sql_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None) -> DataFrame:
     session.configure(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     return dau_staged_sql(spark, load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day, table)
 
 
@@ -250,11 +250,11 @@ def dau_daily(spark: SparkSession, lines: DataFrame, users: DataFrame, start: st
     )
 
 
-def dau_daily_job(spark: SparkSession, tables_dir: str, start: str = "2024-03-01", end: str = "2024-03-31") -> DataFrame:
+def dau_daily_job(spark: SparkSession, tables_dir: str, start: str = "2024-03-01", end: str = "2024-03-31", table: str | None = None) -> DataFrame:
     """Build the dau table for a date range in one job, replacing only those dates."""
     session.configure(spark)
     session.checkpoint_root(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     rows = dau_daily(spark, load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), start, end)
     rows = rows.checkpoint(eager=True)
     replace_dau_days(spark, rows, table)
@@ -283,10 +283,10 @@ def dau_by_user_type(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
     return stamp_run_date(counted, day, as_string=True).select("dt", "is_paid_user", "users")
 
 
-def dau_by_user_type_job(spark: SparkSession, tables_dir: str, day: str = "20240315") -> DataFrame:
+def dau_by_user_type_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None) -> DataFrame:
     session.configure(spark)
     session.checkpoint_root(spark)
-    table = f"{session.work_database(spark)}.dau_by_user_type"
+    table = table or f"{session.work_database(spark)}.dau_by_user_type"
     if not table_exists(spark, table):
         create_or_replace_table(spark, table, BY_USER_TYPE_SCHEMA)
     rows = dau_by_user_type(load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day)
@@ -347,10 +347,10 @@ def dau_schedule_replay(lines: DataFrame, users: DataFrame, runs: DataFrame) ->
     return counts_per_run(lines, users, successful_runs(runs))
 
 
-def dau_schedule_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dau_schedule_replay_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     session.configure(spark)
     session.checkpoint_root(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     rows = dau_schedule_replay(
         load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), load(spark, tables_dir, "run_requests")
     ).checkpoint(eager=True)
@@ -372,10 +372,10 @@ def dau_rerun_overwrite(lines: DataFrame, users: DataFrame, runs: DataFrame) ->
     return rows.select("dt", "paid_users", "free_to_play_users", F.col("run_id").alias("last_run_id"))
 
 
-def dau_rerun_overwrite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dau_rerun_overwrite_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     session.configure(spark)
     session.checkpoint_root(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     rows = dau_rerun_overwrite(
         load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), load(spark, tables_dir, "run_requests")
     ).checkpoint(eager=True)
@@ -405,10 +405,10 @@ def dau_late_refresh(lines: DataFrame, users: DataFrame, runs: DataFrame) -> Dat
     )
 
 
-def dau_late_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dau_late_refresh_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     session.configure(spark)
     session.checkpoint_root(spark)
-    table = f"{session.work_database(spark)}.dau"
+    table = table or f"{session.work_database(spark)}.dau"
     rows = dau_late_refresh(
         load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), load(spark, tables_dir, "run_requests")
     ).checkpoint(eager=True)
