@@ -139,3 +139,74 @@ def test_latest_per_name_keeps_last_upload(spark):
     got = sorted((r["name"], r["generation"]) for r in latest_per_name(df).collect())
     want = sorted([("in1/a.csv", 5), ("in1/sub/b.csv", 2), ("in10/c.csv", 3), ("in1/d.csv", 4), ("uploads/o.csv", 6), ("uploads/p.csv", 7)])
     assert got == want
+
+
+def nz(v):
+    return v if v != "" else None
+
+
+def pad(record, n):
+    return [nz(v) for v in (list(record) + [""] * n)[:n]]
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_enrich_matches_python_csv(spark, tables_dir):
+    want = []
+    for o in objects(spark, tables_dir):
+        if o["bucket"] == "app-drop-in" and o["name"].split("/")[0] == "in1" and "csv" in (o["content_type"] or ""):
+            for i, rec in enumerate(py_records(bytes(o["body"]).decode("utf-8-sig"))[1:]):
+                want.append((o["generation"], i, *pad(rec, 13), "landed"))
+    from tidepool.streaming import arrivals
+
+    assert sorted(map(tuple, arrivals.enrich_csv_job(spark, tables_dir).collect()), key=str) == sorted(want, key=str)
+
+
+def test_transcode_matches_python_shift_jis(spark, tables_dir):
+    want = []
+    for o in objects(spark, tables_dir):
+        if o["bucket"] != "sjis-drop":
+            continue
+        try:
+            text = bytes(o["body"]).decode("shift_jis")
+        except UnicodeDecodeError:
+            continue
+        for i, rec in enumerate(py_records(text)[1:]):
+            want.append((o["generation"], i, *pad(rec, 3)))
+    from tidepool.streaming import arrivals
+
+    assert sorted(map(tuple, arrivals.transcode_and_trim_job(spark, tables_dir).collect()), key=str) == sorted(want, key=str)
+
+
+def test_master_matches_python_shift_jis(spark, tables_dir):
+    want, bad = [], False
+    for o in latest(objects(spark, tables_dir)):
+        if o["bucket"] == "etl-import" and o["name"].startswith("master/"):
+            try:
+                text = bytes(o["body"]).decode("shift_jis")
+            except UnicodeDecodeError:
+                bad = True
+                continue
+            for rec in py_records(text)[1:]:
+                r = pad(rec, 10)
+                r[0], r[3] = (int(r[0]) if r[0] else None), (int(r[3]) if r[3] else None)
+                want.append(tuple(r))
+    if bad:
+        with pytest.raises(ValueError):
+            drops.load_master_table_job(spark, tables_dir)
+    else:
+        assert sorted(map(tuple, drops.load_master_table_job(spark, tables_dir).collect()), key=str) == sorted(want, key=str)
+
+
+def test_arrival_lines_match_byte_count(spark, tables_dir):
+    def n_lines(b: bytes) -> int:
+        text = b.decode("latin-1")
+        return len(text.replace("\r\n", "\n").replace("\r", "\n").split("\n")) - (1 if text.endswith(("\n", "\r")) else 0) if text else 0
+
+    want = {(o["generation"], n_lines(bytes(o["body"]))) for o in objects(spark, tables_dir)}
+    from tidepool.streaming import arrivals
+
+    assert {(r["generation"], r["lines"]) for r in arrivals.ingest_on_arrival_job(spark, tables_dir).collect()} == want
