@@ -61,3 +61,22 @@ def test_dau_matches_brute_force(spark, ids, users):
     assert (row["paid_users"], row["free_to_play_users"]) == (paid, free)
     long = {r["is_paid_user"]: r["users"] for r in D.dau_by_user_type(ldf, udf, "20240315").collect()}
     assert sum(long.values()) == paid + free
+
+
+CLEAN_IDS = st.lists(st.sampled_from(["a", "b", "c", "d"]), min_size=1, max_size=20)
+FLAGS = st.fixed_dictionaries({k: st.booleans() for k in ["a", "b", "c", "d"]})
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(ids=CLEAN_IDS, flags=FLAGS)
+def test_variants_agree_on_clean_data(spark, ids, flags):
+    # Made-up clean day: every id known once, no NULL flag, no bad line.
+    lines = [("f", i, "20240315", dt.datetime(2024, 3, 16), '{"user_pseudo_id":"%s"}' % u) for i, u in enumerate(ids)]
+    ldf = spark.createDataFrame(lines, "object_name string, line_no long, dt_folder string, landed_at timestamp_ntz, line string")
+    udf = spark.createDataFrame(list(flags.items()), "user_pseudo_id string, is_paid_user boolean")
+    default = tuple(D.dau(ldf, udf, "20240315").collect()[0])
+    strict = tuple(D.dau_strict(ldf, udf, "20240315").collect()[0])
+    from tidepool import session
+
+    staged = tuple(D.dau_staged_sql(spark, ldf, udf, "20240315", session.fresh_table(spark, "dau")).collect()[0])
+    assert default == strict == staged

@@ -48,3 +48,35 @@ def test_live_dau_equals_batch_dau_with_late_and_repeated_files(spark, small):
     live = {r["dt"]: (r["paid_users"], r["free_to_play_users"]) for r in spark.table(table).collect()}
     daily = {r["dt"]: (r["paid_users"], r["free_to_play_users"]) for r in D.dau_daily(spark, lines, users, "2024-03-01", "2024-03-30").collect()}
     assert live == daily
+
+
+def test_enrich_to_table_exactly_once_across_restarts(spark):
+    from tidepool.plans.drops import read_enriched_csv
+
+    header = "by,score,time,title,type,url,text,parent,deleted,dead,descendants,id,ranking\n"
+
+    def drop(g, name, rows):
+        body = (header + "".join(f"u{g}{i},,{i},,comment,,\"t {i}, x\",0,,,,{g}{i},\n" for i in range(rows))).encode()
+        return (g, "app-drop-in", name, "text/csv", len(body), dt.datetime(2024, 3, 1, g), bytearray(body))
+
+    src = session.scratch_path(spark, "csv_landing")
+    out = session.scratch_path(spark, "csv_out")
+    ck = session.scratch_path(spark, "csv_ck")
+    table = session.fresh_table(spark, "enriched")
+    land(spark, src, [drop(1, "in1/a.csv", 2), drop(2, "in10/b.csv", 3)], "n1")
+    arrivals.enrich_csv_to_table(spark, src, out, table, ck)
+    land(spark, src, [drop(3, "in1/a.csv", 1)], "n2")
+    arrivals.enrich_csv_to_table(spark, src, out, table, ck)
+    arrivals.enrich_csv_to_table(spark, src, out, table, ck)
+    rows = sorted((r["generation"], r["record_no"], r["tag"]) for r in spark.table(table).collect())
+    assert rows == [(1, 0, "landed"), (1, 1, "landed"), (3, 0, "landed")]
+    back = sorted((r["generation"], r["record_no"]) for r in read_enriched_csv(spark, out).collect())
+    assert back == [(1, 0), (1, 1), (3, 0)]
+
+
+def test_output_inside_input_is_refused(spark):
+    import pytest
+
+    src = session.scratch_path(spark, "watched")
+    with pytest.raises(ValueError):
+        arrivals.transcode_and_trim(spark, src, f"{src}/out", session.scratch_path(spark, "ck"))
