@@ -75,13 +75,12 @@ def record_rows(objects: DataFrame, n_fields: int, names: list[str] | None = Non
     """
     keep = keep or ["generation"]
     names = names or [f"c{i + 1}" for i in range(n_fields)]
-    recs = csv_records(F.col("text"))
     hnames = [f"h{i + 1}" for i in range(n_fields)]
-    exploded = objects.select(
-        *keep,
-        csv_fields(F.element_at(recs, 1), n_fields, hnames).alias("hdr"),
-        F.posexplode(recs).alias("record_index", "record"),
-    )
+    # The record array and the header are built once per object, before the
+    # explode, so each record row carries only the small header, never the body.
+    split = objects.select(*keep, csv_records(F.col("text")).alias("__records"))
+    headed = split.select(*keep, csv_fields(F.element_at("__records", 1), n_fields, hnames).alias("hdr"), "__records")
+    exploded = headed.select(*keep, "hdr", F.posexplode("__records").alias("record_index", "record"))
     return exploded.select(
         *keep,
         F.col("record_index").cast("bigint").alias("record_index"),

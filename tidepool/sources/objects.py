@@ -61,15 +61,14 @@ def decoded(objects: DataFrame, charset: str = "UTF-8", drop_bom: bool = True) -
     For UTF-8 a body may legitimately hold U+FFFD, so validity is checked on the
     bytes; Shift_JIS cannot encode U+FFFD, so its presence marks a bad byte.
     """
-    objects = spread(objects)
-    text = F.decode(F.col("body"), charset)
+    objects = spread(objects).withColumn("text", F.decode(F.col("body"), charset))
     if drop_bom:
-        text = strip_bom(text)
+        objects = objects.withColumn("text", strip_bom(F.col("text")))
     if charset.upper().replace("-", "") == "UTF8":
         ok = F.is_valid_utf8(F.col("body").cast("string"))
     else:
-        ok = ~F.contains(text, F.lit(REPLACEMENT_CHAR))
-    return objects.withColumn("text", text).withColumn("decodable", ok)
+        ok = ~F.contains(F.col("text"), F.lit(REPLACEMENT_CHAR))
+    return objects.withColumn("decodable", ok)
 
 
 def object_lines(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
