@@ -80,3 +80,33 @@ def test_variants_agree_on_clean_data(spark, ids, flags):
 
     staged = tuple(D.dau_staged_sql(spark, ldf, udf, "20240315", session.fresh_table(spark, "dau")).collect()[0])
     assert default == strict == staged
+
+
+def test_bucketed_user_counts_skip_the_user_shuffle(spark, small):
+    from tidepool import session
+
+    lines, users = load(spark, small, "event_lines"), load(spark, small, "app_users")
+    table = session.fresh_table(spark, "user_counts")
+    D.build_user_counts(spark, users, table)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with_table = D.dau(lines, None, "20240315", user_counts=spark.table(table))
+        assert tuple(with_table.collect()[0]) == tuple(D.dau(lines, users, "20240315").collect()[0])
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            with_table.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree = out.getvalue().split("== Initial Plan ==")[0].splitlines()
+    scan = next(i for i, line in enumerate(tree) if "FileScan" in line and table.split(".")[-1] in line)
+    depth = len(tree[scan]) - len(tree[scan].lstrip(" :+-"))
+    path = []
+    for line in reversed(tree[:scan]):
+        d = len(line) - len(line.lstrip(" :+-"))
+        if d < depth:
+            path.append(line.strip(" :+-"))
+            depth = d
+            if line.strip(" :+-").startswith("*") and "SortMergeJoin" in line:
+                break
+    assert any("SortMergeJoin" in p for p in path), path
+    assert not any("Exchange" in p for p in path[: [i for i, p in enumerate(path) if "SortMergeJoin" in p][0]]), path

@@ -79,18 +79,48 @@ def per_day_counts(pairs: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def dau(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
-    """One row ``(dt, paid_users, free_to_play_users)`` for one day folder."""
-    pairs = day_active_pairs(day_lines(lines, day))
-    counts = user_flag_counts(users)
-    total = pairs.join(counts, "user_pseudo_id").agg(
+def build_user_counts(spark: SparkSession, users: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Materialise the user table reduced to one row per id (paid, free, NULL and
+    total rows), bucketed and sorted by id.
+
+    Daily jobs that pass ``spark.table(table)`` as ``user_counts`` join to it
+    without shuffling or re-aggregating the user side; only the day's distinct
+    ids move. Spark keeps the buckets only when there are at least
+    ``spark.sql.shuffle.partitions`` of them, which is the default count.
+    Rebuild the table when the user table changes.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        user_flag_counts(users)
+        .write.mode("overwrite")
+        .format("parquet")
+        .bucketBy(buckets, "user_pseudo_id")
+        .sortBy("user_pseudo_id")
+        .saveAsTable(table)
+    )
+
+
+def dau(lines: DataFrame, users: DataFrame | None, day: str, user_counts: DataFrame | None = None) -> DataFrame:
+    """One row ``(dt, paid_users, free_to_play_users)`` for one day folder.
+
+    ``user_counts`` (from :func:`build_user_counts`) replaces the per-run
+    reduction of ``users``.
+    """
+    parsed = with_event_fields(day_lines(lines, day).select("line"))
+    ids = (
+        parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull())
+        .select(F.col("ev_user_pseudo_id").alias("user_pseudo_id"))
+        .distinct()
+    )
+    counts = user_counts if user_counts is not None else user_flag_counts(users)
+    total = ids.join(counts, "user_pseudo_id").agg(
         F.coalesce(F.sum("n_true"), F.lit(0)).cast("bigint").alias("paid_users"),
         F.coalesce(F.sum("n_false"), F.lit(0)).cast("bigint").alias("free_to_play_users"),
     )
     return stamp_run_date(total, day).select(*DAU_COLUMNS)
 
 
-def run_dau(spark: SparkSession, lines: DataFrame, users: DataFrame, day: str, table: str) -> DataFrame:
+def run_dau(spark: SparkSession, lines: DataFrame, users: DataFrame | None, day: str, table: str, user_counts: DataFrame | None = None) -> DataFrame:
     """Count one day and append the row to ``table``; a missing folder raises.
 
     The one-row result is checkpointed so the write and the caller read the same
@@ -98,16 +128,22 @@ def run_dau(spark: SparkSession, lines: DataFrame, users: DataFrame, day: str, t
     """
     session.checkpoint_root(spark)
     require_day(lines, day)
-    row = dau(lines, users, day).checkpoint(eager=True)
+    row = dau(lines, users, day, user_counts).checkpoint(eager=True)
     append_dau(spark, row, table)
     return row
 
 
-def dau_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None) -> DataFrame:
-    """Daily active users of folder ``day``, appended to the ``dau`` table."""
+def dau_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None, user_counts_table: str | None = None) -> DataFrame:
+    """Daily active users of folder ``day``, appended to the ``dau`` table.
+
+    With ``user_counts_table`` (built by :func:`build_user_counts`) the user
+    side is read pre-aggregated and bucketed instead of reduced in this run.
+    """
     session.configure(spark)
     table = table or f"{session.work_database(spark)}.dau"
-    return run_dau(spark, load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day, table)
+    counts = spark.table(user_counts_table) if user_counts_table else None
+    users = None if counts is not None else load(spark, tables_dir, "app_users")
+    return run_dau(spark, load(spark, tables_dir, "event_lines"), users, day, table, counts)
 
 
 # --- strict variant -------------------------------------------------------------------------
