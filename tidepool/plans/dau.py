@@ -521,19 +521,21 @@ def weekly_active_users(lines: DataFrame, users: DataFrame, window_days: int = 7
 
     Each day's sketch is sent to the ``window_days`` days whose window holds it
     (an explode of a fixed offset list, not a join), then the sketches of each
-    window are unioned. Ids are sketched once per day and never re-counted.
+    window are unioned in one aggregate. Ids are sketched once per day and
+    never re-counted.
     """
     daily = daily_sketches(lines, users).select(
         parse_date_key(F.col("dt_folder")).alias("day"), "active_sketch"
     )
-    present = daily.select(F.col("day").alias("dt"))
     spread_days = daily.select(
         F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))).alias("offset"), "day", "active_sketch"
-    ).select(F.date_add("day", F.col("offset")).alias("dt"), "active_sketch")
+    ).select(F.date_add("day", F.col("offset")).alias("dt"), "offset", "active_sketch")
     windows = spread_days.groupBy("dt").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("active_sketch")).cast("double").alias("active_users_7d")
+        F.hll_sketch_estimate(F.hll_union_agg("active_sketch")).cast("double").alias("active_users_7d"),
+        F.bool_or(F.col("offset") == 0).alias("present"),
     )
-    return windows.join(present, "dt", "left_semi")
+    # Only days with a folder of their own are reported (offset 0 is the day itself).
+    return windows.filter("present").select("dt", "active_users_7d")
 
 
 def weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

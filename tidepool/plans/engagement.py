@@ -20,16 +20,22 @@ def retention(lines: DataFrame) -> DataFrame:
     """Per first-activity day (cohort): its users and how many were active again
     one and seven day folders later.
 
-    Pairs are reduced by id to the first day (two-phase aggregate), then joined
-    back on id; both sides are small per id (at most one row per day).
+    One pass: distinct (day, id) pairs, then per id the set of its active days
+    (at most one entry per day of the span, so bounded), from which the cohort
+    day and the day-1 and day-7 returns are read; then a count per cohort.
     """
     pairs = day_active_pairs(lines).select("user_pseudo_id", parse_date_key(F.col("dt_folder")).alias("dt"))
-    first = pairs.groupBy("user_pseudo_id").agg(F.min("dt").alias("cohort_dt"))
-    gaps = pairs.join(first, "user_pseudo_id").select("cohort_dt", F.datediff("dt", "cohort_dt").alias("gap"))
-    counts = gaps.groupBy("cohort_dt").agg(
-        F.count_if(F.col("gap") == 0).alias("cohort_users"),
-        F.count_if(F.col("gap") == 1).alias("d1_users"),
-        F.count_if(F.col("gap") == 7).alias("d7_users"),
+    per_user = pairs.groupBy("user_pseudo_id").agg(F.collect_set("dt").alias("days"))
+    cohort = F.array_min("days")
+    flags = per_user.select(
+        cohort.alias("cohort_dt"),
+        F.array_contains("days", F.date_add(cohort, 1)).alias("d1"),
+        F.array_contains("days", F.date_add(cohort, 7)).alias("d7"),
+    )
+    counts = flags.groupBy("cohort_dt").agg(
+        F.count(F.lit(1)).alias("cohort_users"),
+        F.count_if("d1").alias("d1_users"),
+        F.count_if("d7").alias("d7_users"),
     )
     return counts.select(
         "cohort_dt",
