@@ -100,3 +100,19 @@ def test_date_keys(spark):
         except Exception:
             continue
         raise AssertionError(f"{bad!r} should raise")
+
+
+def test_lenient_decode_stays_inside_the_object_reader(spark):
+    import datetime as dt
+
+    from tidepool.sources.objects import LANDED_SCHEMA, decoded
+
+    # Made-up object whose last byte is not valid Shift-JIS.
+    df = spark.createDataFrame([(1, "b", "n", "t", 3, dt.datetime(2024, 3, 1), bytearray(b"ok\x81"))], LANDED_SCHEMA)
+    row = decoded(df, charset="Shift_JIS").collect()[0]
+    assert row["decodable"] is False
+    try:
+        df.select(F.decode("body", "Shift_JIS")).collect()
+    except Exception:
+        return
+    raise AssertionError("decode outside the reader should keep failing on bad bytes")

@@ -5,17 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Shift_JIS is only accepted by decode() and the CSV
-# reader with the legacy charset flag; with the legacy coding-error flag an
-# undecodable byte becomes U+FFFD instead of failing the task, which lets a job
-# set one bad object aside rather than lose the whole batch.
+# reader with the legacy charset flag.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +29,32 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# With this flag an undecodable byte becomes U+FFFD instead of failing the task,
+# which lets a job set one bad object aside rather than lose the whole batch.
+LENIENT_DECODE = {"spark.sql.legacy.codingErrorAction": "true"}
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings while DataFrames are built, then restore the old values.
+
+    Settings that Spark reads when it analyses an expression (such as the
+    coding-error flag of ``decode``) stay baked into DataFrames built inside the
+    block; the caller's other queries keep the session's own behaviour.
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.delimited import csv_records
 from tidepool.functions.text import split_lines, strip_bom
+from tidepool.session import LENIENT_DECODE, scoped_conf
 from tidepool.tables import spread
 
 LANDED_SCHEMA = (
@@ -57,11 +58,14 @@ def latest_per_name(objects: DataFrame) -> DataFrame:
 def decoded(objects: DataFrame, charset: str = "UTF-8", drop_bom: bool = True) -> DataFrame:
     """Add ``text`` (the body decoded) and ``decodable`` (no byte failed to decode).
 
-    Needs :func:`tidepool.session.configure` (undecodable bytes become U+FFFD).
-    For UTF-8 a body may legitimately hold U+FFFD, so validity is checked on the
+    Undecodable bytes become U+FFFD in this expression only (the lenient
+    setting is scoped to building it); other charsets than UTF-8 need
+    :func:`tidepool.session.configure`. For UTF-8 a body may legitimately hold U+FFFD, so validity is checked on the
     bytes; Shift_JIS cannot encode U+FFFD, so its presence marks a bad byte.
     """
-    objects = spread(objects).withColumn("text", F.decode(F.col("body"), charset))
+    spark = objects.sparkSession
+    with scoped_conf(spark, LENIENT_DECODE):
+        objects = spread(objects).withColumn("text", F.decode(F.col("body"), charset))
     if drop_bom:
         objects = objects.withColumn("text", strip_bom(F.col("text")))
     if charset.upper().replace("-", "") == "UTF8":
