@@ -2,8 +2,10 @@
 
 A line is usable when it is exactly one JSON object. Spark's JSON parser marks
 syntax errors in a corrupt-record column, but it accepts a blank line as an
-all-NULL record and stops reading after the first value, so the object shape
-(first and last non-blank characters are braces) is checked as well.
+all-NULL record and stops reading after the first value. So two more checks
+apply: the first non-blank character is a brace, and the line wrapped in
+brackets is a JSON array of exactly one element, which rejects anything after
+the object (a second object, a stray brace, junk).
 
 Top-level fields are parsed as strings, which accept any JSON value (a number
 keeps its digits, an object its JSON text), so a field of an unexpected type
@@ -35,7 +37,6 @@ JSON_OPTIONS = {
 
 # JSON white space: space, tab, line feed, carriage return.
 _LEADING_BRACE = r"^[ \t\r\n]*\{"
-_TRAILING_BRACE = r"\}[ \t\r\n]*$"
 
 
 def is_blank(line: Column) -> Column:
@@ -44,14 +45,10 @@ def is_blank(line: Column) -> Column:
 
 
 def object_shaped(line: Column) -> Column:
-    """First and last non-blank characters are braces (fast path for the common case)."""
-    starts = F.when(line.startswith("{"), F.lit(True)).otherwise(
-        F.regexp_like(line, F.lit(_LEADING_BRACE))
-    )
-    ends = F.when(line.endswith("}"), F.lit(True)).otherwise(
-        F.regexp_like(line, F.lit(_TRAILING_BRACE))
-    )
-    return F.coalesce(starts & ends, F.lit(False))
+    """One JSON value that starts with a brace and has nothing after it."""
+    starts = F.when(line.startswith("{"), F.lit(True)).otherwise(F.regexp_like(line, F.lit(_LEADING_BRACE)))
+    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(starts & single, F.lit(False))
 
 
 def parse_event_json(line: Column) -> Column:
