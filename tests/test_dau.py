@@ -123,17 +123,30 @@ def test_dau_job_appends_and_raises_on_missing_folder(spark, small):
         D.dau_job(spark, small, day="20240401")
 
 
-def test_approx_within_five_percent(spark, data_root):
-    sf = f"{data_root}/sf0.01"
-    from tidepool.tables import load
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_within_five_percent(spark, data_root, sf):
     from tidepool.sources.events import day_active_pairs
+    from tidepool.tables import load
 
-    lines, users = load(spark, sf, "event_lines"), load(spark, sf, "app_users")
+    tables = f"{data_root}/{sf}"
+    lines, users = load(spark, tables, "event_lines"), load(spark, tables, "app_users")
     approx = {r["dt"]: r for r in D.approx_dau(lines, users).collect()}
-    exact = day_active_pairs(lines).groupBy("dt_folder").count().collect()
-    for r in exact:
+    flags = {}
+    for r in users.collect():
+        if r["user_pseudo_id"] is not None and r["is_paid_user"] is not None:
+            flags.setdefault(r["user_pseudo_id"], set()).add(r["is_paid_user"])
+    exact = {}
+    for r in day_active_pairs(lines).collect():
         day = dt.date(int(r["dt_folder"][:4]), int(r["dt_folder"][4:6]), int(r["dt_folder"][6:]))
-        assert abs(approx[day]["active_users"] - r["count"]) <= 0.05 * r["count"]
+        e = exact.setdefault(day, [0, 0, 0])
+        e[0] += 1
+        e[1] += True in flags.get(r["user_pseudo_id"], ())
+        e[2] += False in flags.get(r["user_pseudo_id"], ())
+    assert set(approx) == set(exact)
+    for day, (active, paid, free) in exact.items():
+        got = approx[day]
+        for estimate, value in ((got["active_users"], active), (got["paid_users"], paid), (got["free_users"], free)):
+            assert abs(estimate - value) <= 0.05 * value
 
 
 def test_weekly_active_users_within_five_percent(spark, data_root):
