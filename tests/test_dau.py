@@ -165,3 +165,23 @@ def test_weekly_active_users_within_five_percent(spark, data_root):
     for day in by_day:
         exact = set().union(*[by_day.get(day - dt.timedelta(days=k), set()) for k in range(7)])
         assert abs(est[day] - len(exact)) <= 0.05 * len(exact)
+
+
+def test_approx_mau_within_five_percent(spark, data_root):
+    import json
+
+    from tidepool.tables import load
+
+    lines = load(spark, f"{data_root}/sf0.01", "event_lines")
+    exact = {}
+    for r in lines.select("line").collect():
+        try:
+            obj = json.loads(r["line"])
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and obj.get("user_pseudo_id") is not None:
+            exact.setdefault(obj.get("platform"), set()).add(str(obj["user_pseudo_id"]))
+    got = {r["platform"]: r["active_users"] for r in D.approx_mau(lines).collect()}
+    assert set(got) == set(exact)
+    for platform, ids in exact.items():
+        assert abs(got[platform] - len(ids)) <= 0.05 * len(ids)
