@@ -1,4 +1,4 @@
-"""Engagement beyond the daily count: cohort retention and purchase revenue.
+"""Engagement beyond the daily count: platforms, cohort retention and purchase revenue.
 
 Both reuse the daily building blocks: distinct (day folder, id) pairs for
 retention, and purchase lines de-duplicated by their text within a folder
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool import session
 from tidepool.functions.dates import parse_date_key
+from tidepool.operators.aggregates import user_flag_counts
 from tidepool.sources.events import day_active_pairs, with_event_fields
 from tidepool.tables import load
 
@@ -74,3 +75,25 @@ def purchase_revenue_daily(lines: DataFrame) -> DataFrame:
 def purchase_revenue_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     return purchase_revenue_daily(load(spark, tables_dir, "event_lines"))
+
+
+def dau_by_platform(lines: DataFrame, users: DataFrame) -> DataFrame:
+    """Per day folder and platform: active ids and their paid and free user rows.
+
+    An id active on two platforms in a day counts on each (NULL platform is its
+    own group); as in the daily count, each id joins every user row with an
+    equal id, true flags paid, false free, NULL in neither.
+    """
+    pairs = day_active_pairs(lines, extra=[F.col("ev_platform").alias("platform")])
+    counts = user_flag_counts(users)
+    joined = pairs.join(counts, "user_pseudo_id", "left")
+    return joined.groupBy("dt_folder", "platform").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.coalesce(F.sum("n_true"), F.lit(0)).cast("bigint").alias("paid_users"),
+        F.coalesce(F.sum("n_false"), F.lit(0)).cast("bigint").alias("free_to_play_users"),
+    ).select(parse_date_key(F.col("dt_folder")).alias("dt"), "platform", "active_users", "paid_users", "free_to_play_users")
+
+
+def dau_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return dau_by_platform(load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"))
