@@ -29,6 +29,7 @@ from tidepool.sinks.tables import (
     create_or_replace_table,
     create_table,
     drop_table,
+    insert_into,
     insert_select,
     overwrite_partitions,
     require_not_null,
@@ -57,7 +58,7 @@ def _table_layout(df: DataFrame) -> DataFrame:
 def append_dau(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Append DAU rows (creating the table), rejecting a NULL in any column."""
     ensure_dau_table(spark, table)
-    require_not_null(_table_layout(rows), DAU_COLUMNS).write.insertInto(table)
+    insert_into(require_not_null(_table_layout(rows), DAU_COLUMNS), table)
 
 
 def replace_dau_days(spark: SparkSession, rows: DataFrame, table: str) -> None:

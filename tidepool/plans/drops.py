@@ -20,7 +20,7 @@ from tidepool.functions.delimited import csv_fields, csv_records
 from tidepool.operators.columns import add_constant, rename_columns
 from tidepool.operators.filters import accepted_objects, arrival_decision, filter_by_content_type, filter_by_folder
 from tidepool.sinks.files import CSV_ROUNDTRIP_READ_OPTIONS, csv_line, write_csv_per_object
-from tidepool.sinks.tables import create_table, overwrite_partitions, replace_table
+from tidepool.sinks.tables import create_table, insert_into, overwrite_partitions, replace_table
 from tidepool.sources.objects import decoded, in_bucket, latest_per_name
 from tidepool.tables import load
 
@@ -340,7 +340,7 @@ def transfer_csv_to_table(spark: SparkSession, objects: DataFrame, table: str, s
             c = c.try_cast(field.dataType)
         typed.append(c.alias(field.name))
     rows = raw.select(*typed)
-    rows.write.insertInto(table)
+    insert_into(rows, table)
     return spark.table(table)
 
 

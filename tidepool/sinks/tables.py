@@ -30,6 +30,27 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def rebalanced(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with a rebalance hint on ``table``'s partition columns.
+
+    Without it every task writes a file for every partition value it holds
+    (tasks times days small files). With it adaptive execution groups rows by
+    partition, packs small partitions into one task and splits a large one, so
+    a day holding a third of the rows is still written by many tasks.
+    """
+    cols = partition_columns(df.sparkSession, table)
+    return df.hint("rebalance", *cols) if cols else df
+
+
+def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """``INSERT INTO`` (by position) an existing table, rebalanced on its partitions."""
+    rebalanced(df, table).write.insertInto(table, overwrite=overwrite)
+
+
 def create_table(spark: SparkSession, table: str, schema: str, partitioned_by: list[str] | None = None, if_not_exists: bool = True) -> None:
     """``CREATE TABLE`` with a declared schema (Parquet)."""
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
@@ -64,7 +85,7 @@ def overwrite_partitions(df: DataFrame, table: str, required: Iterable[str] = ()
     # insertInto ignores the per-write option, so the session setting is scoped to this write.
     spark.conf.set(key, "dynamic")
     try:
-        guarded.write.insertInto(table, overwrite=True)
+        insert_into(guarded, table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidepool import session
 from tidepool.functions.dates import parse_date_key
 from tidepool.plans.dau import per_day_counts, replace_dau_days
-from tidepool.sinks.tables import create_table
+from tidepool.sinks.tables import create_table, insert_into
 from tidepool.sources.events import day_active_pairs
 from tidepool.streaming.arrivals import run_available
 from tidepool.tables import load
@@ -51,7 +51,9 @@ def update_days(spark: SparkSession, batch: DataFrame, users: DataFrame, active_
     in_days = F.col("dt_folder").isin(day_keys)
     known = spark.table(active_table).filter(in_days)
     fresh = day_active_pairs(batch).join(known, ["dt_folder", "user_pseudo_id"], "left_anti")
-    fresh.select("user_pseudo_id", "dt_folder").checkpoint(eager=True).write.insertInto(active_table)
+    # An append may read the table it appends to; a replayed batch finds its
+    # pairs already present and adds nothing.
+    insert_into(fresh.select("user_pseudo_id", "dt_folder"), active_table)
     touched = spark.table(active_table).filter(in_days)
     counts = per_day_counts(touched, users)
     rows = days.join(counts, "dt_folder", "left").select(
