@@ -1,3 +1,5 @@
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import format_date_key, parse_date_key
@@ -120,3 +122,22 @@ def test_lenient_decode_stays_inside_the_object_reader(spark):
     except Exception:
         return
     raise AssertionError("decode outside the reader should keep failing on bad bytes")
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\r\n\\é表')), max_size=6)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.lists(FIELD, min_size=3, max_size=3), min_size=1, max_size=6), terminator=st.sampled_from(["\n", "\r\n"]))
+def test_csv_split_matches_python_csv(spark, rows, terminator):
+    import csv
+    import io
+
+    # Made-up CSV text written by Python's csv module (quotes only where needed).
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator=terminator).writerows(rows)
+    text = buf.getvalue()
+    expected = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    df = spark.createDataFrame([(text,)], "t string").select(F.posexplode(csv_records(F.col("t"))).alias("i", "r"))
+    got = df.orderBy("i").select(csv_fields(F.col("r"), 3).alias("f")).collect()
+    assert [[v if v is not None else "" for v in row["f"]] for row in got] == [(r + ["", "", ""])[:3] for r in expected]
