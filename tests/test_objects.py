@@ -210,3 +210,19 @@ def test_arrival_lines_match_byte_count(spark, tables_dir):
     from tidepool.streaming import arrivals
 
     assert {(r["generation"], r["lines"]) for r in arrivals.ingest_on_arrival_job(spark, tables_dir).collect()} == want
+
+
+def test_per_object_files_keep_header_and_order_across_tasks(spark):
+    # Made-up exports: 40 objects whose records carry their own position in `id`.
+    header = "by,score,time,title,type,url,text,parent,deleted,dead,descendants,id,ranking\n"
+    rows = []
+    for g in range(40):
+        body = header + "".join(f'u,,{i},,c,,"line {i}\nnext",0,,,,{i},\n' for i in range(g % 9))
+        data = body.encode()
+        rows.append((1000 + g, "app-drop-in", f"in1/o{g}.csv", "text/csv", len(data), dt.datetime(2024, 3, 1), bytearray(data)))
+    objs = spark.createDataFrame(rows, LANDED_SCHEMA).repartition(7)
+    out = session.scratch_path(spark, "order")
+    drops.process_enrich_batch(objs, 3, out)
+    back = drops.read_enriched_csv(spark, out).collect()
+    assert len(back) == sum(g % 9 for g in range(40))
+    assert all(int(r["id"]) == r["record_no"] and r["text"] == f"line {r['record_no']}\nnext" for r in back)
