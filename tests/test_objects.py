@@ -226,3 +226,47 @@ def test_per_object_files_keep_header_and_order_across_tasks(spark):
     back = drops.read_enriched_csv(spark, out).collect()
     assert len(back) == sum(g % 9 for g in range(40))
     assert all(int(r["id"]) == r["record_no"] and r["text"] == f"line {r['record_no']}\nnext" for r in back)
+
+
+def master_chunk(g, lines):
+    # Made-up customer-master chunk in Shift-JIS.
+    header = "顧客 Id,名前,性別,年齢,誕生日,婚姻,血液型,都道府県,キャリア,カレーの食べ方\r\n"
+    body = (header + "".join(f"{cid},{name},男,30,2000/1/1,未婚,A,東京都,au,混ぜる\r\n" for cid, name in lines)).encode("shift_jis")
+    return (g, "etl-import", f"master/m{g}.csv", "text/csv", len(body), dt.datetime(2024, 3, g), bytearray(body))
+
+
+def test_master_upsert_latest_wins_and_is_idempotent(spark):
+    table = session.fresh_table(spark, "master")
+    first = spark.createDataFrame([master_chunk(1, [(1, "表一"), (2, "二"), (2, "二b")])], LANDED_SCHEMA)
+    second = spark.createDataFrame([master_chunk(2, [(2, "ソ二"), (3, "能三")])], LANDED_SCHEMA)
+    drops.master_upsert(spark, first, table)
+    drops.master_upsert(spark, second, table)
+    state = sorted((r["customer_id"], r["name"], r["source_generation"]) for r in spark.table(table).collect())
+    assert state == [(1, "表一", 1), (2, "ソ二", 2), (3, "能三", 2)]
+    drops.master_upsert(spark, first, table)
+    assert sorted((r["customer_id"], r["name"], r["source_generation"]) for r in spark.table(table).collect()) == state
+
+
+def test_master_upsert_matches_python(spark, tables_dir):
+    best = {}
+    bad = False
+    for o in objects(spark, tables_dir):
+        if o["bucket"] == "etl-import" and o["name"].startswith("master/"):
+            try:
+                text = bytes(o["body"]).decode("shift_jis")
+            except UnicodeDecodeError:
+                bad = True
+                continue
+            for i, rec in enumerate(py_records(text)[1:]):
+                r = pad(rec, 10)
+                if not r[0]:
+                    continue
+                key = (o["generation"], i)
+                if int(r[0]) not in best or key > best[int(r[0])][0]:
+                    best[int(r[0])] = (key, r[1])
+    if bad:
+        with pytest.raises(ValueError):
+            drops.master_upsert_job(spark, tables_dir)
+        return
+    got = {r["customer_id"]: r["name"] for r in drops.master_upsert_job(spark, tables_dir).collect()}
+    assert got == {k: v[1] for k, v in best.items()}

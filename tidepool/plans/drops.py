@@ -386,3 +386,78 @@ def write_csv_indexed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("generation", "idx", F.col("id").try_cast("bigint").alias("id"), "text")
 
 
+
+
+# --- master upsert -------------------------------------------------------------------------------
+
+MASTER_UPSERT_SCHEMA = (
+    "customer_id BIGINT, name STRING, sex STRING, age BIGINT, birth_day STRING, married_flag STRING, "
+    "blood STRING, prefecture STRING, career STRING, eating STRING, source_generation BIGINT, source_record BIGINT"
+)
+
+
+def master_updates(objects: DataFrame, bucket: str = "etl-import", prefix: str = "master/") -> DataFrame:
+    """One row per customer id from every master chunk: the row of the chunk
+    with the highest generation, the last such record within that chunk.
+
+    Raises ``ValueError`` when a chunk has bytes that do not decode. Rows without
+    a customer id have no key to merge on and are left out. The choice is a
+    two-phase ``max_by``, so an id repeated across many chunks costs one row
+    per task before the shuffle.
+    """
+    chunks = decoded(in_bucket(objects, bucket, prefix=prefix), charset="Shift_JIS")
+    bad = chunks.filter(~F.col("decodable")).select("name").limit(1).collect()
+    if bad:
+        raise ValueError(f"master chunk {bad[0]['name']} has bytes that do not decode as Shift-JIS")
+    names = [f"c{i}" for i in range(len(MASTER_RENAMES))]
+    rows = records(chunks, len(names), names)
+    typed = rows.select(
+        "generation",
+        "record_no",
+        *[
+            (F.col(c).try_cast("bigint") if english in ("customer_id", "age") else F.col(c)).alias(english)
+            for c, english in zip(names, MASTER_COLUMNS)
+        ],
+    ).filter(F.col("customer_id").isNotNull())
+    order = F.struct("generation", "record_no")
+    latest = typed.groupBy("customer_id").agg(
+        F.max_by(F.struct(*MASTER_COLUMNS[1:], "generation", "record_no"), order).alias("row")
+    )
+    return latest.select(
+        "customer_id",
+        *[F.col("row")[c].alias(c) for c in MASTER_COLUMNS[1:]],
+        F.col("row.generation").alias("source_generation"),
+        F.col("row.record_no").alias("source_record"),
+    )
+
+
+def master_upsert(spark: SparkSession, objects: DataFrame, table: str) -> DataFrame:
+    """Merge the chunks into ``table`` by customer id and return its new contents.
+
+    A row is replaced only by one from a later chunk (or a later record of the
+    same chunk), so applying chunks again, or in any order, gives the same
+    table. The merged state is checkpointed before it replaces the table,
+    since a Parquet table cannot be overwritten while it is read.
+    """
+    session.checkpoint_root(spark)
+    create_table(spark, table, MASTER_UPSERT_SCHEMA)
+    updates = master_updates(objects)
+    current = spark.table(table)
+    keep = current.join(updates.select("customer_id", "source_generation", "source_record").alias("u"), "customer_id", "left")
+    newer = F.struct(F.col("u.source_generation"), F.col("u.source_record")) > F.struct(
+        current["source_generation"], current["source_record"]
+    )
+    unchanged = keep.filter(F.col("u.source_generation").isNull() | ~newer).select(current["*"])
+    replaced = updates.join(current.select("customer_id", "source_generation", "source_record").alias("c"), "customer_id", "left")
+    wins = replaced.filter(
+        F.col("c.source_generation").isNull()
+        | (F.struct(updates["source_generation"], updates["source_record"]) > F.struct(F.col("c.source_generation"), F.col("c.source_record")))
+    ).select(updates["*"])
+    merged = unchanged.unionByName(wins).checkpoint(eager=True)
+    insert_into(merged, table, overwrite=True)
+    return spark.table(table)
+
+
+def master_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every master chunk into a fresh master table."""
+    return master_upsert(spark, _objects(spark, tables_dir), session.fresh_table(spark, "customer_master_merged"))
