@@ -66,7 +66,10 @@ def event_columns(line: Column, parsed: Column) -> dict[str, Column]:
     of ``app_info``, ``geo`` and ``event_params``. Every field is NULL on an
     invalid line, so partial parses of truncated lines never leak through.
     """
-    valid = object_shaped(line) & parsed[CORRUPT].isNull()
+    # One CASE on the parse result: the shape checks run only for lines that
+    # parsed, and the optimizer cannot split them off and push them below the
+    # step that spreads a narrow scan over the cluster.
+    valid = F.when(parsed[CORRUPT].isNull(), object_shaped(line)).otherwise(F.lit(False))
     uid = parsed["user_pseudo_id"]
 
     def keep(c: Column) -> Column:

@@ -62,14 +62,17 @@ def with_event_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed event fields as columns ``ev_<name>`` (see
     :func:`tidepool.functions.events.event_columns`).
 
-    The line is parsed once into a hidden column and the fields are derived from
-    it in the next projection, so unused fields are pruned and the JSON parse
-    is never repeated. A narrow input is spread over the cluster first, since
-    parsing dominates.
+    The line is parsed once into a hidden column after a narrow input has been
+    spread over the cluster (parsing dominates), and the fields are derived
+    from it; filters on the fields stay above the parse.
     """
     parsed = spread(lines).withColumn("__event_json", parse_event_json(F.col(line_col)))
     fields = event_columns(F.col(line_col), F.col("__event_json"))
-    return parsed.select(*lines.columns, *[c.alias(f"ev_{n}") for n, c in fields.items()])
+    # The fields come out of a one-row generator: a filter on them cannot be
+    # pushed below it, so it never drags the JSON parse down into the narrow
+    # scan (where it would run a second time, in a single task).
+    row = F.array(F.struct(*[c.alias(f"ev_{n}") for n, c in fields.items()]))
+    return parsed.select(*lines.columns, F.inline(row))
 
 
 def active_ids(lines: DataFrame, keep_null: bool = False) -> DataFrame:
