@@ -80,7 +80,11 @@ def record_rows(objects: DataFrame, n_fields: int, names: list[str] | None = Non
     # explode, so each record row carries only the small header, never the body.
     split = objects.select(*keep, csv_records(F.col("text")).alias("__records"))
     headed = split.select(*keep, csv_fields(F.element_at("__records", 1), n_fields, hnames).alias("hdr"), "__records")
-    exploded = headed.select(*keep, "hdr", F.posexplode("__records").alias("record_index", "record"))
+    # The outer form infers no "array not empty" filter (which would copy the
+    # record split below the explode); an empty object's NULL row is dropped.
+    exploded = headed.select(*keep, "hdr", F.posexplode_outer("__records").alias("record_index", "record")).filter(
+        F.col("record_index").isNotNull()
+    )
     return exploded.select(
         *keep,
         F.col("record_index").cast("bigint").alias("record_index"),

@@ -65,22 +65,25 @@ def decoded(objects: DataFrame, charset: str = "UTF-8", drop_bom: bool = True) -
     """
     spark = objects.sparkSession
     with scoped_conf(spark, LENIENT_DECODE):
-        objects = spread(objects).withColumn("text", F.decode(F.col("body"), charset))
-    if drop_bom:
-        objects = objects.withColumn("text", strip_bom(F.col("text")))
+        base = spread(objects).withColumn("__raw_text", F.decode(F.col("body"), charset))
+    text = strip_bom(F.col("__raw_text")) if drop_bom else F.col("__raw_text")
     if charset.upper().replace("-", "") == "UTF8":
         ok = F.is_valid_utf8(F.col("body").cast("string"))
     else:
-        ok = ~F.contains(F.col("text"), F.lit(REPLACEMENT_CHAR))
-    return objects.withColumn("decodable", ok)
+        ok = ~F.contains(F.col("__raw_text"), F.lit(REPLACEMENT_CHAR))
+    # Text and flag come out of a one-row generator, so a filter on them stays
+    # above the decode instead of pulling it into the narrow scan.
+    row = F.array(F.struct(text.alias("text"), ok.alias("decodable")))
+    return base.select(*objects.columns, F.inline(row))
 
 
 def object_lines(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per line of each decoded object: ``keep`` columns, ``line_no``, ``value``."""
     keep = keep or ["generation"]
-    return objects.select(*keep, F.posexplode(split_lines(F.col("text"))).alias("line_no", "value")).withColumn(
-        "line_no", F.col("line_no").cast("bigint")
-    )
+    # The outer form infers no "array not empty" filter, which would copy the
+    # split below the explode; the one NULL row of an empty object is dropped.
+    lines = objects.select(*keep, F.posexplode_outer(split_lines(F.col("text"))).alias("line_no", "value"))
+    return lines.filter(F.col("line_no").isNotNull()).withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
 def object_records(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -89,6 +92,5 @@ def object_records(objects: DataFrame, keep: list[str] | None = None) -> DataFra
     ``record_index`` is 0-based and counts the header; the header is ``record_index = 0``.
     """
     keep = keep or ["generation"]
-    return objects.select(*keep, F.posexplode(csv_records(F.col("text"))).alias("record_index", "record")).withColumn(
-        "record_index", F.col("record_index").cast("bigint")
-    )
+    recs = objects.select(*keep, F.posexplode_outer(csv_records(F.col("text"))).alias("record_index", "record"))
+    return recs.filter(F.col("record_index").isNotNull()).withColumn("record_index", F.col("record_index").cast("bigint"))
