@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.texts import single_spaced, stored, text_view
+from tidepool.llm.texts import single_spaced, small_batches, stored, text_view
 
 # A cut follows a byte when the hash of the 32 bytes that end there has its top
 # CUT_BITS bits clear, so chunks are about 4 KB long.
@@ -56,7 +56,7 @@ def cut_points(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         raw, offsets = single_spaced(*text_view(batch.column("text")))
         ends = cut_points(raw, offsets)
         data = raw.tobytes()

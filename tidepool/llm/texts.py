@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,25 @@ def text_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] :], offsets - offsets[0]
 
 
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 8 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text, one longer row at the least."""
+    for batch in batches:
+        _, offsets = text_view(batch.column(column))
+        at = 0
+        while at < batch.num_rows:
+            end = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
+            end = max(end, at + 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def lowered(raw: np.ndarray) -> np.ndarray:
+    """A to Z in lower case; every other byte as it is."""
+    return raw + ((raw >= 65) & (raw <= 90)) * np.uint8(32)
+
+
 def single_spaced(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace every run of white space within a row by one space."""
     space = IS_SPACE[raw]
