@@ -237,6 +237,16 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with the document of the smallest id of each near-duplicate group, all columns kept.
+
+    Ids must be unique and not null.
+    """
+    groups = near_duplicates(docs, shingle, distance, id_col)
+    kept = groups.where(F.col(id_col) == F.col("component_id")).select("component_id")
+    return docs.join(kept, docs[id_col] == kept["component_id"], "left_semi")
+
+
 def near_duplicates_job(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
@@ -207,20 +208,18 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``<id_col>`` and ``score`` per row; null text counts as empty."""
+    def score(self, text_col: str = "text") -> Column:
+        """Chance, 0 to 1, that a text is toxic; null text counts as empty."""
         terms, weights, intercept = self.terms, self.weights, self.intercept
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.pandas_udf("double")
+        def chance(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = TermIndex(terms)
-            for batch, found in _mapped(batches, lambda text: weights[index.of(text)].sum()):
-                margins = np.clip(np.array(found, float) + intercept, -500, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(1 / (1 + np.exp(-margins)))], names=["id", "score"]
-                )
+            for texts in parts:
+                margins = np.array([weights[index.of(t)].sum() for t in texts], float) + intercept
+                yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
 
-        rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        return rows.mapInArrow(run, "id long, score double").withColumnRenamed("id", id_col)
+        return chance(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -290,7 +289,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ignored. No rows give no rows.
     """
     model = learn_toxicity(docs, labels.where(~held_out()))
-    return model.score(docs).select(
+    return docs.select("doc_id", model.score().alias("score")).select(
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         "score",
