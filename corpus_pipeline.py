@@ -16,7 +16,7 @@ from tidepool.llm.mixing import mix_sources
 from tidepool.llm.simhash import drop_near_duplicates
 from tidepool.llm.texts import stored
 from tidepool.llm.token_counts import model_bytes
-from tidepool.llm.toxicity import learn_toxicity
+from tidepool.llm.toxicity import held_out, learn_toxicity
 
 # Small sources are read at most this often; the largest is read once.
 MOST_PASSES = 2.0
@@ -24,7 +24,8 @@ MOST_PASSES = 2.0
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    model = learn_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    model = learn_toxicity(docs, labels.where(~held_out()))
     return docs.withColumn("_toxic", model.score()).where("_toxic < 0.5").drop("_toxic")
 
 
