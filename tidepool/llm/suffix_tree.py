@@ -30,7 +30,7 @@ LEAST_SHARE = 2e-5
 # Bits by which a context must change the next byte's distribution to be kept.
 LEAST_DIVERGENCE = 0.01
 
-BLOCK_BYTES = 16 << 20  # text scored in one group
+BLOCK_BYTES = 8 << 20  # text scored in one group
 LANES = 1 << 14
 MOST_WORDS = 1_000_000  # distinct words that a task counts before it passes them on
 
@@ -143,7 +143,7 @@ class SuffixAutomaton:
         ``DEPTH`` bytes only, so each lane starts that much earlier to find its own.
         """
         length = -(-len(stream) // LANES)
-        coded = np.full(DEPTH + length * LANES, self.symbol_of[END], np.int64)
+        coded = np.full(DEPTH + length * LANES, self.symbol_of[END], np.uint16)
         coded[DEPTH : DEPTH + len(stream)] = self.symbol_of[stream]
         lanes = np.arange(LANES) * length
         state = np.full(LANES, self.start)
@@ -248,7 +248,7 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         frequency = np.log10(counts.column("n").to_numpy() + 1.0).tolist()
         logs = dict(zip(counts.column("word").to_pylist(), frequency, strict=True))
         ids, learned, n_tokens, n_known, base, scores = [], [], [], [], [], []
-        for batch in small_batches(texts.to_batches()):
+        for batch in small_batches(texts.to_batches(), size=2 << 20):
             own = [words + [b"\n"] for words in texts_as_words(batch.column("text"))]
             found = [[logs[w] for w in words if w in logs] for words in own]
             n_tokens += map(len, own)
