@@ -25,7 +25,7 @@ from tidepool.llm.blind_trie import sorted_rows
 from tidepool.llm.texts import small_batches, stored, text_view
 
 LENGTH = 200
-GRAM = 64  # bytes that are hashed at each place
+GRAM = 32  # bytes that are hashed at each place
 BEFORE = LENGTH - GRAM  # an anchor's string starts this much earlier at most
 NONE = np.uint64(2**64 - 1)
 
