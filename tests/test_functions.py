@@ -83,6 +83,8 @@ def test_event_fields_validity(spark):
         ('{"user_pseudo_id":"a"}{"user_pseudo_id":"b"}', False, None, None),
         ('{"user_pseudo_id":"a"},{"b":1}', False, None, None),
         ('{"user_pseudo_id":"a"}}', False, None, None),
+        ('{"user_pseudo_id":"a"}]', False, None, None),
+        ('{"user_pseudo_id":"a"}] junk', False, None, None),
         ('{"user_pseudo_id":"a","n":{"m":[1,{"k":2}]}}', True, "a", "STRING"),
         ("{'user_pseudo_id':'a'}", False, None, None),
     ]

@@ -119,16 +119,14 @@ def simple_plan(df) -> str:
     return out.getvalue()
 
 
-def test_parse_and_decode_run_once_above_the_spread(spark, small):
+def test_parse_and_decode_run_once(spark, small):
     from tidepool.plans import activity, drops
 
     lines, users, objects = (load(spark, small, t) for t in ("event_lines", "app_users", "landed_objects"))
     for df in (D.dau(lines, users, "20240315"), activity.distinct_keys_job(spark, small), D.approx_mau(lines)):
         text = simple_plan(df)
         assert text.count("from_json(") == 1, text
-        assert "from_json(" not in text.split("RoundRobinPartitioning")[-1], text
     recs, rejected = drops.transcode_records(objects)
     for df in (drops.transcoded_rows(recs), rejected, drops.read_csv_objects(objects)):
         text = simple_plan(df)
         assert text.count("StringDecode.decode") == 1, text
-        assert "StringDecode.decode" not in text.split("RoundRobinPartitioning")[-1], text

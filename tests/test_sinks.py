@@ -39,5 +39,5 @@ def test_text_and_csv_round_trip_odd_values(spark):
     write_csv(df, csv_dir)
     write_csv(df, csv_dir)
     back = sorted(read_written_csv(spark, csv_dir, df.schema).collect(), key=str)
-    want = sorted([(" lead", "a,\"b\"", rows[0][2]), ("x\ry", None, None), (None, "日本", dt.datetime(2024, 1, 1))], key=str)
+    want = sorted([(" lead", "a,\"b\"", rows[0][2]), ("x\ry", None, None), ("", "日本", dt.datetime(2024, 1, 1))], key=str)
     assert [tuple(r) for r in back] == want

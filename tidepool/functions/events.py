@@ -3,9 +3,9 @@
 A line is usable when it is exactly one JSON object. Spark's JSON parser marks
 syntax errors in a corrupt-record column, but it accepts a blank line as an
 all-NULL record and stops reading after the first value. So two more checks
-apply: the first non-blank character is a brace, and the line wrapped in
-brackets is a JSON array of exactly one element, which rejects anything after
-the object (a second object, a stray brace, junk).
+apply: the first non-blank character is a brace, and the line is one value both
+as the element of an array and as a field of an object, which together reject
+anything after it (a second object, a stray brace or bracket, junk).
 
 Top-level fields are parsed as strings, which accept any JSON value (a number
 keeps its digits, an object its JSON text), so a field of an unexpected type
@@ -47,8 +47,10 @@ def is_blank(line: Column) -> Column:
 def object_shaped(line: Column) -> Column:
     """One JSON value that starts with a brace and has nothing after it."""
     starts = F.when(line.startswith("{"), F.lit(True)).otherwise(F.regexp_like(line, F.lit(_LEADING_BRACE)))
-    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    return F.coalesce(starts & single, F.lit(False))
+    # Either check alone accepts a bracket of its own kind after the object.
+    in_list = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), line, F.lit("}")))) == 1
+    return F.coalesce(starts & in_list & in_object, F.lit(False))
 
 
 def parse_event_json(line: Column) -> Column:
@@ -67,8 +69,7 @@ def event_columns(line: Column, parsed: Column) -> dict[str, Column]:
     invalid line, so partial parses of truncated lines never leak through.
     """
     # One CASE on the parse result: the shape checks run only for lines that
-    # parsed, and the optimizer cannot split them off and push them below the
-    # step that spreads a narrow scan over the cluster.
+    # parsed, and the optimizer cannot split them off.
     valid = F.when(parsed[CORRUPT].isNull(), object_shaped(line)).otherwise(F.lit(False))
     uid = parsed["user_pseudo_id"]
 

@@ -30,7 +30,6 @@ from tidepool.sinks.tables import (
     create_table,
     drop_table,
     insert_into,
-    insert_select,
     overwrite_partitions,
     require_not_null,
     table_exists,
@@ -194,14 +193,17 @@ def dau_strict_job(spark: SparkSession, tables_dir: str, day: str = "20240315",
 
 STAGED_COLUMNS = "event_date STRING, event_timestamp BIGINT, event_name STRING, user_pseudo_id STRING, platform STRING"
 
-# Count of the staged day: distinct ids joined to every user row with an equal id.
-STAGED_DAU_SELECT = """
-SELECT count_if(u.is_paid_user) AS paid_users,
-       count_if(NOT u.is_paid_user) AS free_to_play_users,
-       CAST(:day AS DATE) AS dt
-FROM (SELECT DISTINCT user_pseudo_id FROM IDENTIFIER(:staging) WHERE user_pseudo_id IS NOT NULL) e
-JOIN IDENTIFIER(:users) u ON e.user_pseudo_id = u.user_pseudo_id
+# Paid and free user rows of the ids in a table or view of ids. A user's rows are
+# summed first, so each id meets one row.
+ACTIVE_USER_COUNTS = """
+WITH per_user AS (
+  SELECT user_pseudo_id, sum(int(is_paid_user)) AS paid, count(is_paid_user) AS flagged
+  FROM IDENTIFIER(:users) GROUP BY user_pseudo_id
+)
+SELECT coalesce(sum(paid), 0) AS paid_users, coalesce(sum(flagged - coalesce(paid, 0)), 0) AS free_to_play_users
+FROM per_user WHERE user_pseudo_id IN (SELECT user_pseudo_id FROM IDENTIFIER(:active))
 """
+STAGED_DAU_SELECT = f"SELECT paid_users, free_to_play_users, CAST(:day AS DATE) AS dt FROM ({ACTIVE_USER_COUNTS})"
 
 
 def stage_day(lines: DataFrame, day: str) -> DataFrame:
@@ -220,7 +222,9 @@ def stage_day(lines: DataFrame, day: str) -> DataFrame:
 
 def load_json_to_table(spark: SparkSession, lines: DataFrame, day: str, table: str) -> DataFrame:
     """Bulk-load one folder into a new staging table; on a malformed line the
-    load raises and no table is left behind."""
+    load raises and no table is left behind. A table that exists is left alone."""
+    if table_exists(spark, table):
+        raise ValueError(f"table {table} exists already")
     try:
         stage_day(lines, day).write.format("parquet").mode("errorifexists").saveAsTable(table)
     except Exception:
@@ -233,15 +237,16 @@ def dau_staged_sql(spark: SparkSession, lines: DataFrame, users: DataFrame, day:
     """Stage the folder, insert its count into ``table`` by parameterised SQL,
     and drop the staging table whether the job succeeds or fails."""
     session.checkpoint_root(spark)
+    require_day(lines, day)
     ensure_dau_table(spark, table)
     staging = session.fresh_table(spark, "events_staging")
     users_view = f"app_users_{uuid.uuid4().hex[:12]}"
     users.createOrReplaceTempView(users_view)
-    args = {"day": iso_day(day), "staging": staging, "users": users_view}
+    args = {"day": iso_day(day), "active": staging, "users": users_view}
     try:
         load_json_to_table(spark, lines, day, staging)
         row = spark.sql(STAGED_DAU_SELECT, args=args).checkpoint(eager=True)
-        insert_select(spark, table, STAGED_DAU_SELECT, args)
+        append_dau(spark, row, table)
         return row.select(*DAU_COLUMNS)
     finally:
         drop_table(spark, staging, if_exists=True)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool import session
-from tidepool.functions.delimited import csv_fields, csv_records
+from tidepool.functions.delimited import csv_records, csv_values, let
 from tidepool.operators.columns import add_constant, rename_columns
 from tidepool.operators.filters import accepted_objects, arrival_decision, filter_by_content_type, filter_by_folder
 from tidepool.sinks.files import CSV_ROUNDTRIP_READ_OPTIONS, csv_line, write_csv_per_object
@@ -66,41 +66,52 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "landed_objects")
 
 
-def record_rows(objects: DataFrame, n_fields: int, names: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+def record_rows(
+    objects: DataFrame,
+    names: list[str],
+    keep: list[str] | None = None,
+    by_header: bool = False,
+    skip: int = 0,
+) -> DataFrame:
     """Every CSV record of each decoded object, header included, in one row-local step.
 
-    Columns: ``keep``, ``record_index`` (0 = header), ``r`` (the record's first
-    ``n_fields`` fields under ``names``) and ``hdr`` (the object's header fields
-    ``h1..hN``, parsed once per object and carried to each of its records).
+    Columns: ``keep``, ``record_index`` (0 = header), ``r`` (fields under ``names``) and
+    ``hdr`` (the first record's fields, built once per object). Fields are taken by
+    position or, with ``by_header``, from the column whose header is the name; one
+    that the object lacks is NULL. ``skip`` leading records, blank ones included, are
+    left out first.
     """
     keep = keep or ["generation"]
-    names = names or [f"c{i + 1}" for i in range(n_fields)]
-    hnames = [f"h{i + 1}" for i in range(n_fields)]
-    # The record array and the header are built once per object, before the
-    # explode, so each record row carries only the small header, never the body.
-    split = objects.select(*keep, csv_records(F.col("text")).alias("__records"))
-    headed = split.select(*keep, csv_fields(F.element_at("__records", 1), n_fields, hnames).alias("hdr"), "__records")
-    # The outer form infers no "array not empty" filter (which would copy the
-    # record split below the explode); an empty object's NULL row is dropped.
-    exploded = headed.select(*keep, "hdr", F.posexplode_outer("__records").alias("record_index", "record")).filter(
-        F.col("record_index").isNotNull()
-    )
+    found = csv_records(F.col("text"), keep_blank=True)
+    if skip:
+        found = let(found, lambda all_: F.slice(all_, skip + 1, F.greatest(F.size(all_), F.lit(1))))
+    parsed = F.transform(F.filter(found, lambda record: record != ""), csv_values)
+    # One generated row per object: its records are parsed once, before the explode,
+    # and the body stays behind. The outer form infers no "array not empty" filter
+    # (which would copy the parse); an empty object's NULL row is dropped.
+    per_object = objects.select(*keep, F.explode_outer(F.array(parsed)).alias("__records"))
+    exploded = per_object.select(
+        *keep, F.get("__records", F.lit(0)).alias("hdr"), F.posexplode_outer("__records").alias("record_index", "v")
+    ).filter(F.col("record_index").isNotNull())
+
+    def field(i: int, name: str) -> Column:
+        place = (F.array_position("hdr", name) - 1).cast("int") if by_header else F.lit(i)
+        return F.get("v", place).alias(name)
+
     return exploded.select(
         *keep,
         F.col("record_index").cast("bigint").alias("record_index"),
-        csv_fields(F.col("record"), n_fields, names).alias("r"),
+        F.struct(*[field(i, name) for i, name in enumerate(names)]).alias("r"),
         "hdr",
     )
 
 
-def records(objects: DataFrame, n_fields: int, names: list[str] | None = None, skip: int = 1, keep: list[str] | None = None) -> DataFrame:
-    """Data records of decoded objects: ``keep`` columns, ``record_no`` (0-based
-    after the ``skip`` leading records) and the first ``n_fields`` fields as text."""
-    keep = keep or ["generation"]
-    names = names or [f"c{i + 1}" for i in range(n_fields)]
-    rows = record_rows(objects, n_fields, names, keep).filter(F.col("record_index") >= skip)
+def records(objects: DataFrame, names: list[str]) -> DataFrame:
+    """Data records of decoded objects: ``generation``, ``record_no`` (0-based after
+    the header) and the fields under the headers ``names``, as text."""
+    rows = record_rows(objects, names, by_header=True).filter(F.col("record_index") >= 1)
     return rows.select(
-        *keep, (F.col("record_index") - skip).alias("record_no"), *[F.col("r").getField(n).alias(n) for n in names]
+        "generation", (F.col("record_index") - 1).alias("record_no"), *[F.col("r").getField(n).alias(n) for n in names]
     )
 
 
@@ -126,7 +137,7 @@ def typed_comments(rows: DataFrame) -> DataFrame:
 
 def read_csv_objects(objects: DataFrame) -> DataFrame:
     """Typed rows of every latest comment export."""
-    return typed_comments(records(comment_objects(objects), len(COMMENT_COLUMNS), COMMENT_COLUMNS))
+    return typed_comments(records(comment_objects(objects), COMMENT_COLUMNS))
 
 
 def read_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +150,7 @@ def enrich_records(objects: DataFrame, bucket: str, folder: str, column: str, va
     Rejected objects are filtered on metadata before any body is decoded.
     """
     accepted = decoded(accepted_objects(objects, bucket, folder))
-    return add_constant(record_rows(accepted, len(COMMENT_COLUMNS), COMMENT_COLUMNS), column, value)
+    return add_constant(record_rows(accepted, COMMENT_COLUMNS, by_header=True), column, value)
 
 
 def enrich_rows(objects: DataFrame, bucket: str, folder: str, column: str, value: str) -> DataFrame:
@@ -238,7 +249,7 @@ def transcode_records(objects: DataFrame, bucket: str = "sjis-drop", width: int
     objs = decoded(in_bucket(objects, bucket), charset="Shift_JIS")
     rejected = objs.filter(~F.col("decodable")).select("generation", "bucket", "name", F.lit("undecodable").alias("reason"))
     names = [f"col{i + 1}" for i in range(width)]
-    return record_rows(objs.filter(F.col("decodable")), width, names), rejected
+    return record_rows(objs.filter(F.col("decodable")), names), rejected
 
 
 def transcoded_rows(recs: DataFrame, width: int = 3) -> DataFrame:
@@ -253,11 +264,12 @@ def transcoded_rows(recs: DataFrame, width: int = 3) -> DataFrame:
 def render_transcoded(recs: DataFrame, width: int = 3) -> DataFrame:
     """CSV lines per object: an empty name then the kept header names, then
     ``index,col1..`` per record; columns the object lacks are left out."""
-    hnames = [F.col("hdr").getField(f"h{i + 1}") for i in range(width)]
-    n = F.size(F.filter(F.array(*hnames), lambda h: h.isNotNull()))
+    hnames = [F.get("hdr", F.lit(i)) for i in range(width)]
+    n = F.least(F.size("hdr"), F.lit(width))
 
     def fields(cols: list) -> Column:
-        return F.array_join(F.slice(F.array(*[csv_line(c.alias("v")) for c in cols]), 1, n), ",")
+        rendered = [F.when(c.isNull(), "").otherwise(csv_line(c.alias("v"))) for c in cols]
+        return F.array_join(F.slice(F.array(*rendered), 1, n), ",")
 
     values = [F.col("r").getField(f"col{i + 1}") for i in range(width)]
     line = F.when(F.col("record_index") == 0, F.concat(F.lit(","), fields(hnames))).otherwise(
@@ -298,8 +310,7 @@ def master_rows(objects: DataFrame, bucket: str = "etl-import", prefix: str = "m
     if bad:
         raise ValueError(f"master chunk {bad[0]['name']} has bytes that do not decode as Shift-JIS")
     japanese = list(MASTER_RENAMES)
-    rows = records(chunks, len(japanese), [f"c{i}" for i in range(len(japanese))])
-    named = rename_columns(rows.select(*[f"c{i}" for i in range(len(japanese))]).toDF(*japanese), MASTER_RENAMES)
+    named = rename_columns(records(chunks, japanese), MASTER_RENAMES)
     return named.select(
         *[F.col(c).try_cast("bigint").alias(c) if c in ("customer_id", "age") else F.col(c) for c in MASTER_COLUMNS]
     )
@@ -322,7 +333,9 @@ def skipped_rows(objects: DataFrame, skip: int, n_fields: int, bucket: str = "et
     """Records of each latest transfer object after its first ``skip`` records, as
     ``c1..cN`` text."""
     objs = decoded(latest_per_name(in_bucket(objects, bucket, prefix=prefix)))
-    return records(objs, n_fields, skip=skip)
+    names = [f"c{i + 1}" for i in range(n_fields)]
+    rows = record_rows(objs, names, skip=skip)
+    return rows.select("generation", F.col("record_index").alias("record_no"), *[F.col("r").getField(n).alias(n) for n in names])
 
 
 def read_csv_skip_rows_job(spark: SparkSession, tables_dir: str, skip: int = 2) -> DataFrame:
@@ -376,7 +389,7 @@ def filter_by_content_type_job(spark: SparkSession, tables_dir: str) -> DataFram
 def write_csv_indexed(objects: DataFrame, out: str) -> None:
     """Write each comment export as its own CSV with a leading unnamed column
     holding each record's 0-based position in the object."""
-    recs = record_rows(comment_objects(objects), len(COMMENT_COLUMNS), COMMENT_COLUMNS)
+    recs = record_rows(comment_objects(objects), COMMENT_COLUMNS, by_header=True)
     fields = [(F.col("record_index") - 1).alias("idx")] + [F.col("r").getField(c).alias(c) for c in COMMENT_COLUMNS]
     write_csv_per_object(render_records(recs, ["", *COMMENT_COLUMNS], fields), out)
 
@@ -413,14 +426,13 @@ def master_updates(objects: DataFrame, bucket: str = "etl-import", prefix: str =
     bad = chunks.filter(~F.col("decodable")).select("name").limit(1).collect()
     if bad:
         raise ValueError(f"master chunk {bad[0]['name']} has bytes that do not decode as Shift-JIS")
-    names = [f"c{i}" for i in range(len(MASTER_RENAMES))]
-    rows = records(chunks, len(names), names)
+    rows = rename_columns(records(chunks, list(MASTER_RENAMES)), MASTER_RENAMES)
     typed = rows.select(
         "generation",
         "record_no",
         *[
-            (F.col(c).try_cast("bigint") if english in ("customer_id", "age") else F.col(c)).alias(english)
-            for c, english in zip(names, MASTER_COLUMNS)
+            F.col(c).try_cast("bigint").alias(c) if c in ("customer_id", "age") else F.col(c)
+            for c in MASTER_COLUMNS
         ],
     ).filter(F.col("customer_id").isNotNull())
     order = F.struct("generation", "record_no")

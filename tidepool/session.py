@@ -58,8 +58,8 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder is
-    created and registered; on a cluster the configured shared folder is used.
+    A local session without one gets a fresh folder. On a cluster executors share no
+    local folder, so a missing setting raises ``ValueError``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,6 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -36,7 +36,9 @@ CSV_ROUNDTRIP_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # A value no file holds: an unquoted empty field is NULL all the same, and a
+    # quoted one stays an empty string.
+    "nullValue": "\u0000",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "mode": "FAILFAST",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.dates import date_key, iso_day
 from tidepool.functions.events import event_columns, parse_event_json
-from tidepool.tables import spread
 
 # Declared schema of the fields the jobs read from an event file.
 EVENT_FILE_SCHEMA = (
@@ -62,15 +61,13 @@ def with_event_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed event fields as columns ``ev_<name>`` (see
     :func:`tidepool.functions.events.event_columns`).
 
-    The line is parsed once into a hidden column after a narrow input has been
-    spread over the cluster (parsing dominates), and the fields are derived
-    from it; filters on the fields stay above the parse.
+    The line is parsed once into a hidden column and the fields are derived from
+    it; filters on the fields stay above the parse.
     """
-    parsed = spread(lines).withColumn("__event_json", parse_event_json(F.col(line_col)))
+    parsed = lines.withColumn("__event_json", parse_event_json(F.col(line_col)))
     fields = event_columns(F.col(line_col), F.col("__event_json"))
     # The fields come out of a one-row generator: a filter on them cannot be
-    # pushed below it, so it never drags the JSON parse down into the narrow
-    # scan (where it would run a second time, in a single task).
+    # pushed below it, so the JSON parse never runs a second time for them.
     row = F.array(F.struct(*[c.alias(f"ev_{n}") for n, c in fields.items()]))
     return parsed.select(*lines.columns, F.inline(row))
 

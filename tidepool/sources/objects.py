@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.delimited import csv_records
 from tidepool.functions.text import split_lines, strip_bom
 from tidepool.session import LENIENT_DECODE, scoped_conf
-from tidepool.tables import spread
 
 LANDED_SCHEMA = (
     "generation BIGINT, bucket STRING, name STRING, content_type STRING, "
@@ -65,7 +63,7 @@ def decoded(objects: DataFrame, charset: str = "UTF-8", drop_bom: bool = True) -
     """
     spark = objects.sparkSession
     with scoped_conf(spark, LENIENT_DECODE):
-        base = spread(objects).withColumn("__raw_text", F.decode(F.col("body"), charset))
+        base = objects.withColumn("__raw_text", F.decode(F.col("body"), charset))
     text = strip_bom(F.col("__raw_text")) if drop_bom else F.col("__raw_text")
     if charset.upper().replace("-", "") == "UTF8":
         ok = F.is_valid_utf8(F.col("body").cast("string"))
@@ -85,12 +83,3 @@ def object_lines(objects: DataFrame, keep: list[str] | None = None) -> DataFrame
     lines = objects.select(*keep, F.posexplode_outer(split_lines(F.col("text"))).alias("line_no", "value"))
     return lines.filter(F.col("line_no").isNotNull()).withColumn("line_no", F.col("line_no").cast("bigint"))
 
-
-def object_records(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per CSV record of each decoded object: ``keep``, ``record_index``, ``record``.
-
-    ``record_index`` is 0-based and counts the header; the header is ``record_index = 0``.
-    """
-    keep = keep or ["generation"]
-    recs = objects.select(*keep, F.posexplode_outer(csv_records(F.col("text"))).alias("record_index", "record"))
-    return recs.filter(F.col("record_index").isNotNull()).withColumn("record_index", F.col("record_index").cast("bigint"))

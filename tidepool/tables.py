@@ -18,16 +18,3 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a catalog table by name."""
     return spark.table(name)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
-
-    A scan of one unsplittable file or row group is a single task; before a
-    CPU-heavy step (JSON or CSV parsing) it is spread so every core works. A
-    scan that is already wide, as on a large table, is returned unchanged and
-    no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
