@@ -172,7 +172,7 @@ def build_automaton(contexts: np.ndarray) -> SuffixAutomaton:
     width = len(seen) + 1  # the last symbol is any byte never seen
     kept = {b"": np.full(width, 1 / 256)}
     edges = np.flatnonzero(np.r_[True, np.any(contexts[1:, :2] != contexts[:-1, :2], axis=1)]) if len(contexts) else []
-    for first, last in zip(edges, [*edges[1:], len(contexts)], strict=True):
+    for first, last in zip(edges, [*edges[1:], len(contexts)], strict=False):
         depth, packed = contexts[first, :2].tolist()
         name = packed.to_bytes(depth, "big")
         shorter = next(kept[name[i:]] for i in range(min(1, depth), depth + 1) if name[i:] in kept)
