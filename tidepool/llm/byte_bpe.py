@@ -1,18 +1,20 @@
 """Byte-level BPE: texts to token ids by merge rank, and back to bytes.
 
-Merges of one pre-token are scheduled by a queue with one bucket of positions per
-rank. A bitmap over the ranks, with two smaller bitmaps above it, finds the lowest
-rank that waits in three find-first-set steps, so a pre-token of a million bytes
-costs a few steps per merge instead of a scan of all pairs.
+Merges are scheduled by a queue with one bucket of positions per
+rank. A bitmap over the ranks, with a smaller bitmap above it, finds the lowest rank
+that waits in two find-first-set steps, so a pre-token of a million bytes costs a few
+steps per merge instead of a scan of all pairs.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-import heapq
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.texts import small_batches
 from tidepool.llm.token_counts import model_bytes
 
 # How texts fall into pre-tokens: English contractions, then letters, digits or other
@@ -30,45 +33,53 @@ SPLIT = regex.compile(
 
 # Pre-tokens a worker remembers before it starts afresh; it bounds memory, not results.
 REMEMBERED = 500_000
-WORD = 64
+
+# The queue's bitmap of ranks is kept in groups of 256 bits.
+GROUP_BITS = 8
+GROUP_MASK = (1 << GROUP_BITS) - 1
+
+PARTING = b"\xff"  # stands between pre-tokens that are merged together
 
 
 class RankQueue:
-    """Positions waiting per rank; ``pop`` gives the lowest rank's leftmost position."""
+    """Positions waiting per rank, found by a bitmap of the ranks that have any."""
+
+    def __init__(self, rank_at: list[int | None]):
+        """Queue every position that has a rank."""
+        self.buckets: defaultdict[int, list[int]] = defaultdict(list)
+        self.groups: defaultdict[int, int] = defaultdict(int)  # a bit per waiting rank
+        self.top = 0  # a bit per group that has waiting ranks
+        buckets = self.buckets
+        for at, rank in enumerate(rank_at):
+            if rank is not None:
+                buckets[rank].append(at)
+        for rank in buckets:
+            self._mark(rank)
 
-    def __init__(self, ranks: int):
-        self.levels = []
-        while not self.levels or len(self.levels[-1]) > 1:
-            ranks = -(-ranks // WORD)
-            self.levels.append([0] * ranks)
-        self.buckets: dict[int, list[int]] = {}
+    def _mark(self, rank: int) -> None:
+        group = rank >> GROUP_BITS
+        self.groups[group] |= 1 << (rank & GROUP_MASK)
+        self.top |= 1 << group
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.setdefault(rank, [])
-        if not bucket:
-            at = rank
-            for words in self.levels:
-                at, bit = divmod(at, WORD)
-                words[at] |= 1 << bit
-        heapq.heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.levels[-1][0]:
-            return None
-        rank = 0
-        for words in reversed(self.levels):
-            word = words[rank]
-            rank = rank * WORD + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            at = rank
-            for words in self.levels:
-                at, bit = divmod(at, WORD)
-                words[at] &= ~(1 << bit)
-                if words[at]:
-                    break
-        return rank, position
+        if rank not in self.buckets:
+            self._mark(rank)
+        heappush(self.buckets[rank], position)
+
+    def lowest(self) -> tuple[int, list[int]]:
+        """The lowest rank that waits and its positions, a heap."""
+        group = (self.top & -self.top).bit_length() - 1
+        ranks = self.groups[group]
+        rank = (group << GROUP_BITS) + (ranks & -ranks).bit_length() - 1
+        return rank, self.buckets[rank]
+
+    def drop(self, rank: int) -> None:
+        """Forget a rank whose positions are used up."""
+        del self.buckets[rank]
+        group = rank >> GROUP_BITS
+        self.groups[group] ^= 1 << (rank & GROUP_MASK)
+        if not self.groups[group]:
+            self.top ^= 1 << group
 
 
 class BytePairCodec(dict):
@@ -76,57 +87,75 @@ class BytePairCodec(dict):
 
     def __init__(self, rank_file: bytes):
         pairs = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.span = max(self.tokens) + 1
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = self.merge(pre_token.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= REMEMBERED:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.byte_ranks = [ranks.get(bytes([byte])) for byte in range(256)]
+        # UTF-8 never holds the byte that parts pre-tokens, so no text needs a token with it.
+        self.ranks = {token: rank for token, rank in ranks.items() if PARTING not in token}
+        self.pair_ranks = {tuple(token): rank for token, rank in self.ranks.items() if len(token) == 2}
+
+    def learn(self, pre_tokens: set[str]) -> None:
+        """Find the ids of those pre-tokens that are not known yet."""
+        if len(self) > REMEMBERED:
             self.clear()
-        self[pre_token] = packed
-        return packed
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token: merge the lowest-ranked pair, leftmost first, until none is left."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        n = len(piece)
+        merged = []
+        for word in pre_tokens:
+            if word not in self:
+                rank = self.ranks.get(word.encode())
+                if rank is None:
+                    merged.append(word)
+                else:
+                    self[word] = struct.pack("<I", rank)
+        pieces = [word.encode() for word in merged]
+        ids, start = self.merge(PARTING.join(pieces)), 0
+        for word, piece in zip(merged, pieces, strict=True):
+            own = [i for i in ids[start : start + len(piece)] if i is not None]
+            self[word] = struct.pack(f"<{len(own)}I", *own)
+            start += len(piece) + 1
+
+    def merge(self, data: bytes) -> list[int | None]:
+        """The id of the token that starts at each byte; None where none starts.
+
+        The lowest-ranked pair is merged first, the leftmost of equal ones, until none
+        is left. Pre-tokens parted by ``PARTING`` never merge, so one queue serves many.
+        """
+        n, rank_of = len(data), self.ranks.get
+        ids = [*map(self.byte_ranks.__getitem__, data)]
         # A linked list of parts: a part starts at its position and ends where the next starts.
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        rank_at: list[int | None] = [None] * n
-        queue = RankQueue(self.span)
-
-        def offer(at: int) -> None:
-            """Queue the pair that starts at ``at``; an older entry there becomes stale."""
-            middle = after[at]
-            rank_at[at] = rank = self.ranks.get(piece[at : after[middle]]) if middle < n else None
-            if rank is not None:
-                queue.push(rank, at)
-
-        for at in range(n - 1):
-            offer(at)
-        while entry := queue.pop():
-            rank, at = entry
-            if rank_at[at] != rank:
-                continue  # stale: the pair at this position has changed since
-            gone = after[at]
-            rank_at[gone] = None
-            after[at] = after[gone]
-            if after[at] < n:
-                before[after[at]] = at
-            offer(at)
-            if before[at] >= 0:
-                offer(before[at])
-        ids, at = [], 0
-        while at < n:
-            ids.append(self.ranks[piece[at : after[at]]])
-            at = after[at]
+        # The rank of the pair that starts at each part; other entries of the queue are stale.
+        rank_at = [*map(self.pair_ranks.get, zip(data, data[1:], strict=False)), None]
+        queue = RankQueue(rank_at)
+        while queue.top:
+            rank, waiting = queue.lowest()
+            lower = False
+            while waiting and not lower:
+                at = heappop(waiting)
+                if rank_at[at] != rank:
+                    continue
+                ids[at] = rank
+                gone, left = after[at], before[at]
+                after[at] = end = after[gone]
+                ids[gone] = rank_at[gone] = rank_at[at] = None
+                if end < n:
+                    before[end] = at
+                    rank_at[at] = new = rank_of(data[at : after[end]])
+                    if new is not None:
+                        queue.push(new, at)
+                        lower = new < rank
+                if left >= 0:
+                    rank_at[left] = new = rank_of(data[left:end])
+                    if new is not None:
+                        queue.push(new, left)
+                        lower = lower or new < rank
+            if not waiting:
+                queue.drop(rank)
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [SPLIT.findall(text) for text in texts]
+        self.learn(set(chain.from_iterable(split)))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def decode(self, packed: bytes) -> bytes:
         ids = memoryview(packed).cast("I")
@@ -156,8 +185,8 @@ def encode_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file)
-        for batch in batches:
-            packed = [codec.encode(t.as_py()) for t in pc.fill_null(batch.column("text"), "")]
+        for batch in small_batches(batches, size=1 << 20):
+            packed = codec.encode(pc.fill_null(batch.column("text"), "").to_pylist())
             columns = [batch.column("id"), pa.array(packed, pa.binary())]
             if decode:
                 columns.append(pa.array(map(codec.decode, packed), pa.binary()))
