@@ -133,13 +133,13 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, texts):
 
     ranks = token_counts.model_bytes("byte_bpe_50k.tiktoken")
     codec = byte_bpe.BytePairCodec(ranks)
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=codec.ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks={token: rank for rank, token in codec.tokens.items()}, special_tokens={})
     for row in byte_bpe.encode_texts(docs, ranks, decode=True).collect():
         text = texts[row["doc_id"]]
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
     for odd in ("<|endoftext|>", "ab" * 2000, "\x1c\x85 　x", "It's  10€"):
-        assert list(memoryview(codec.encode(odd)).cast("I")) == library.encode_ordinary(odd)
+        assert list(memoryview(codec.encode([odd])[0]).cast("I")) == library.encode_ordinary(odd)
 
 
 def test_repeats_are_removed_to_the_byte(docs, texts, no_docs):
