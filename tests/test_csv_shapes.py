@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidepool import session
 from tidepool.functions.delimited import csv_records
 from tidepool.plans import drops
 from tidepool.sources.objects import LANDED_SCHEMA
@@ -61,3 +63,14 @@ def test_building_a_csv_query_runs_no_job(spark, small):
     jobs = status.getJobIdsForGroup("build-only")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not jobs
+
+
+def test_unreadable_typed_values_raise_and_append_nothing(spark):
+    table = session.fresh_table(spark, "typed")
+    spark.sql(f"CREATE TABLE {table} (k STRING, v BIGINT) USING parquet")
+    good = landed(spark, "etl-import", "transfer/a.csv", "title\nk,v\na,1\nb,\n")
+    assert drops.transfer_csv_to_table(spark, good, table).count() == 2
+    bad = landed(spark, "etl-import", "transfer/a.csv", "title\nk,v\na,1\nb,one\n")
+    with pytest.raises(Exception, match="v is not a bigint: one"):
+        drops.transfer_csv_to_table(spark, bad, table)
+    assert spark.table(table).count() == 2

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool import session
+from tidepool.plans import activity, dau
 from tidepool.sinks.tables import create_or_replace_table
-from tidepool.sources.events import read_event_day_files
+from tidepool.sources.events import event_day_file_lines, read_event_day_files
 from tidepool.sources.files import read_csv, read_csv_encoded, read_csv_skip_rows, read_lines
 
 
@@ -70,3 +71,36 @@ def test_create_or_replace_resets_table(spark):
     spark.createDataFrame([("2024-03-15", True, 3)], "dt string, is_paid_user boolean, users long").write.insertInto(table)
     create_or_replace_table(spark, table, "dt STRING NOT NULL, is_paid_user BOOLEAN NOT NULL, users BIGINT NOT NULL")
     assert spark.table(table).count() == 0
+
+
+def test_daily_users_from_day_files(spark):
+    root = local_dir(spark, "events")
+    os.makedirs(f"{root}/20240315")
+    # Made-up events of two users, one of them paid.
+    with gzip.open(f"{root}/20240315/e_0.json.gz", "wt") as f:
+        f.write('{"user_pseudo_id":"a"}\n{"user_pseudo_id":"b"}\n{"user_pseudo_id":"a"}\n')
+    users = spark.createDataFrame([("a", True), ("b", False), ("c", True)], "user_pseudo_id string, is_paid_user boolean")
+    row = dau.dau(event_day_file_lines(spark, root, "20240315"), users, "20240315").first()
+    assert (row["paid_users"], row["free_to_play_users"]) == (1, 1)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        event_day_file_lines(spark, root, "20240316").collect()
+
+
+def test_quarantine_rerun_replaces_days(spark):
+    def lines(*rows):
+        rows = [("o", i, day, None, line) for i, (day, line) in enumerate(rows)]
+        return spark.createDataFrame(rows, "object_name string, line_no long, dt_folder string, landed_at timestamp, line string")
+
+    events, rejected = (session.fresh_table(spark, name) for name in ("events", "rejected"))
+    good = '{"user_pseudo_id":"a","event_name":"x","event_timestamp":"1","event_date":"20240315"}'
+    activity.run_event_line_quarantine(spark, lines(("20240315", good), ("20240316", "junk"), ("20240317", "junk")), events, rejected)
+    before = spark.table(events).count()
+    activity.run_event_line_quarantine(spark, lines(("20240315", "junk"), ("20240316", good)), events, rejected)
+    days = lambda table: sorted(r["dt_folder"] for r in spark.table(table).select("dt_folder").collect())
+    assert before == 1
+    assert (days(events), days(rejected)) == (["20240316"], ["20240315", "20240317"])
+
+
+def test_a_named_database_lasts(spark):
+    with session.scoped_conf(spark, {"spark.tidepool.database": "default"}):
+        assert session.work_database(spark) == "default"

@@ -344,18 +344,22 @@ def read_csv_skip_rows_job(spark: SparkSession, tables_dir: str, skip: int = 2)
 
 def transfer_csv_to_table(spark: SparkSession, objects: DataFrame, table: str, skip: int = 2) -> DataFrame:
     """Load transfer CSVs into an existing ``table``: fields mapped by position to
-    its declared columns and typed from its schema, then appended."""
+    its declared columns and typed from its schema, then appended.
+
+    A value that its column's type cannot hold raises, and nothing is appended.
+    """
     target = spark.table(table).schema
     raw = skipped_rows(objects, skip, len(target.fields))
     typed = []
     for i, field in enumerate(target.fields):
-        c = F.col(f"c{i + 1}")
+        c = text = F.col(f"c{i + 1}")
         kind = field.dataType.simpleString()
         if kind.startswith("timestamp"):
             c = F.try_to_timestamp(c, F.lit(TRANSFER_TIMESTAMP_FORMAT)).cast(field.dataType)
         elif kind != "string":
             c = c.try_cast(field.dataType)
-        typed.append(c.alias(field.name))
+        unreadable = F.raise_error(F.concat(F.lit(f"{field.name} is not a {kind}: "), text))
+        typed.append(F.when(text.isNull() | c.isNotNull(), c).otherwise(unreadable).alias(field.name))
     rows = raw.select(*typed)
     insert_into(rows, table)
     return spark.table(table)

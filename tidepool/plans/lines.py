@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool import session
 from tidepool.functions.text import append_suffix, replace_if_contains
 from tidepool.operators.udfs import flat_map_rows, map_rows, observe_rows
-from tidepool.sinks.files import write_lines
+from tidepool.sinks.files import read_written_lines, write_lines
 from tidepool.sources.objects import decoded, in_bucket, latest_per_name, object_lines
 from tidepool.tables import load
 
@@ -54,12 +54,10 @@ def copy_lines(lines: DataFrame, name: str = "copied_lines"):
 
 
 def _write_and_return(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write the values as text into a new folder; return the written values,
-    materialised once so the write and the caller see the same rows."""
-    session.checkpoint_root(spark)
-    out = df.checkpoint(eager=True)
-    write_lines(out, session.scratch_path(spark, purpose))
-    return out
+    """Write the values as text into a new folder; return what the folder holds."""
+    path = session.scratch_path(spark, purpose)
+    write_lines(df, path)
+    return read_written_lines(spark, path)
 
 
 def read_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

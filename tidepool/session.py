@@ -86,8 +86,13 @@ def work_database(spark: SparkSession) -> str:
 
     Managed tables written by the jobs (dau, staging tables, quarantine, ...) go
     here, so reruns within one application share them and separate applications
-    never collide with files left in a default warehouse folder.
+    never collide with files left in a default warehouse folder. To keep tables from
+    one application to the next, name a database in ``spark.tidepool.database``.
     """
+    lasting = spark.conf.get("spark.tidepool.database", None)
+    if lasting:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {lasting}")
+        return lasting
     app = re.sub(r"[^0-9a-zA-Z]", "_", spark.sparkContext.applicationId).lower()
     name = f"tidepool_{app}"
     location = f"{checkpoint_root(spark)}/warehouse"

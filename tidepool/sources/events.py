@@ -41,6 +41,16 @@ def read_event_day_files(spark: SparkSession, root: str, day: str, mode: str = "
     )
 
 
+def event_day_file_lines(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The raw lines of one day folder's files, ``(dt_folder, line)``, as the counting jobs take them.
+
+    A missing folder raises ``PATH_NOT_FOUND``.
+    """
+    key = date_key(day)
+    lines = spark.read.text(f"{root.rstrip('/')}/{key}/*.json.gz")
+    return lines.select(F.lit(key).alias("dt_folder"), F.col("value").alias("line"))
+
+
 def day_lines(lines: DataFrame, day: str) -> DataFrame:
     """Lines of one day folder; the equality filter reaches the Parquet scan."""
     return lines.filter(F.col("dt_folder") == F.lit(date_key(day)))
