@@ -14,6 +14,7 @@ length holds one. Equal strings hold the same anchor at the same place.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,9 @@ GRAM = 32  # bytes that are hashed at each place
 BEFORE = LENGTH - GRAM  # an anchor's string starts this much earlier at most
 NONE = np.uint64(2**64 - 1)
 
+# Surroundings a task remembers before it starts afresh; it bounds memory, not results.
+REMEMBERED = 500_000
+
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """Least or largest of ``width`` values from each place on; shorter by ``width`` - 1."""
@@ -73,7 +77,12 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that any string over an anchor can hold, zero-filled to one length."""
+    """The bytes that any string over an anchor can hold, zero-filled to one length.
+
+    Equal surroundings leave a task with their bytes twice, which shows that they
+    repeat; further ones carry only the digest.
+    """
+    seen: Counter[bytes] = Counter()
     for batch in batches:
         for row, text, found in zip(*(batch.column(c) for c in ("row", "text", "found")), strict=True):
             if not found.is_valid:
@@ -85,7 +94,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 before, after = data[max(0, at - BEFORE) : at], data[at : at + LENGTH]
                 whole = before.rjust(BEFORE, b"\0") + after.ljust(LENGTH, b"\0")
                 digest = hashlib.blake2b(whole + bytes([len(before), len(after)]), digest_size=16).digest()
-                out.append((row.as_py(), at, place["key"], digest, len(before), len(after), whole))
+                seen[digest] += 1
+                shown = whole if seen[digest] <= 2 else None
+                out.append((row.as_py(), at, place["key"], digest, len(before), len(after), shown))
+            if len(seen) > REMEMBERED:
+                seen.clear()
             for i in range(0, len(out), 20_000):
                 columns = zip(*out[i : i + 20_000], strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -193,7 +206,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = "row long, at long, key long, digest binary, before int, after int, bytes binary"
     around = rows.join(places, "row").select("row", "text", "found").mapInArrow(_surroundings, schema)
     around = stored(around, "surroundings")
-    distinct = around.groupBy("key", "digest", "before", "after", "bytes").agg(F.count("*").alias("times"))
+    shown = around.where("bytes IS NOT NULL")
+    distinct = shown.groupBy("key", "digest", "before", "after", "bytes").agg(F.count("*").alias("times"))
     reach = distinct.repartition("key").mapInArrow(_solve, "digest binary, left long, right long")
     spans = (
         around.select("row", "at", "digest")
@@ -201,7 +215,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy("row")
         .agg(F.collect_set(F.struct((F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))).alias("spans"))
     )
-    kept = rows.join(spans, "row", "left").select("id", "text", "spans")
+    kept = rows.join(stored(spans, "spans"), "row", "left").select("id", "text", "spans")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return kept.select(F.col("id").cast("long").alias("id"), "text", "spans").mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
 

@@ -16,6 +16,9 @@ from tidepool import session
 SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
 
+# Spark deletes a query's shuffle files when it ends, not when the driver next collects garbage.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def text_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows back to back, and the n + 1 row offsets; null is empty."""
@@ -62,8 +65,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     The copy cuts the lineage, survives lost executors and lets several later
-    steps read only the columns they need.
+    steps read only the columns they need. Shuffle files that led to it are deleted.
     """
-    path = session.scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = session.scratch_path(spark, purpose)
+    with session.scoped_conf(spark, DROP_SHUFFLES):
+        df.write.parquet(path)
+    return spark.read.parquet(path)
