@@ -200,6 +200,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     found = stored(rows.mapInArrow(_find_anchors, "row long, at long, key long"), "anchors")
     twice = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    twice = stored(twice, "keys")  # a table of its own lets Spark split the join at a frequent key
     places = (
         found.join(twice, "key").groupBy("row").agg(F.collect_list(F.struct("at", "key")).alias("found"))
     )
@@ -209,6 +210,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shown = around.where("bytes IS NOT NULL")
     distinct = shown.groupBy("key", "digest", "before", "after", "bytes").agg(F.count("*").alias("times"))
     reach = distinct.repartition("key").mapInArrow(_solve, "digest binary, left long, right long")
+    reach = stored(reach, "reach")
     spans = (
         around.select("row", "at", "digest")
         .join(reach, "digest")
