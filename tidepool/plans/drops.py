@@ -14,6 +14,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool import session
 from tidepool.functions.delimited import csv_records, csv_values, let
@@ -342,13 +343,12 @@ def read_csv_skip_rows_job(spark: SparkSession, tables_dir: str, skip: int = 2)
     return skipped_rows(_objects(spark, tables_dir), skip, 22)
 
 
-def transfer_csv_to_table(spark: SparkSession, objects: DataFrame, table: str, skip: int = 2) -> DataFrame:
-    """Load transfer CSVs into an existing ``table``: fields mapped by position to
-    its declared columns and typed from its schema, then appended.
+def transfer_rows(objects: DataFrame, schema: StructType | str = TRANSFER_SCHEMA, skip: int = 2) -> DataFrame:
+    """Transfer records with their ``generation`` and ``record_no``, fields typed by position.
 
-    A value that its column's type cannot hold raises, and nothing is appended.
+    A value that its column's type cannot hold raises.
     """
-    target = spark.table(table).schema
+    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     raw = skipped_rows(objects, skip, len(target.fields))
     typed = []
     for i, field in enumerate(target.fields):
@@ -360,7 +360,17 @@ def transfer_csv_to_table(spark: SparkSession, objects: DataFrame, table: str, s
             c = c.try_cast(field.dataType)
         unreadable = F.raise_error(F.concat(F.lit(f"{field.name} is not a {kind}: "), text))
         typed.append(F.when(text.isNull() | c.isNotNull(), c).otherwise(unreadable).alias(field.name))
-    rows = raw.select(*typed)
+    return raw.select("generation", "record_no", *typed)
+
+
+def transfer_csv_to_table(spark: SparkSession, objects: DataFrame, table: str, skip: int = 2) -> DataFrame:
+    """Load transfer CSVs into an existing ``table``: fields mapped by position to
+    its declared columns and typed from its schema, then appended.
+
+    A value that its column's type cannot hold raises, and nothing is appended.
+    """
+    target = spark.table(table).schema
+    rows = transfer_rows(objects, target, skip).select(*target.names)
     insert_into(rows, table)
     return spark.table(table)
 

@@ -97,3 +97,40 @@ def dau_by_platform(lines: DataFrame, users: DataFrame) -> DataFrame:
 def dau_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     return dau_by_platform(load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"))
+
+
+def onboarding_funnel(lines: DataFrame) -> DataFrame:
+    """Per first-open day: new users, those who finished the tutorial, and those who then bought.
+
+    Steps count in order of their event time, on whatever later day they fall. Repeated
+    events are merged before any join, so each user's first open meets few rows.
+    """
+    parsed = with_event_fields(lines.select("dt_folder", "line"))
+    name = F.col("ev_event_name")
+    events = (
+        parsed.where(F.col("ev_valid") & name.isin("first_open", "tutorial_complete", "purchase"))
+        .where("ev_user_pseudo_id IS NOT NULL AND ev_event_timestamp IS NOT NULL")
+        .groupBy(F.col("ev_user_pseudo_id").alias("user"), name.alias("name"), F.col("ev_event_timestamp").alias("at"))
+        .agg(F.min("dt_folder").alias("dt_folder"))
+    )
+    opened = events.where("name = 'first_open'").groupBy("user").agg(F.min(F.struct("at", "dt_folder")).alias("open"))
+    later = (
+        events.where("name <> 'first_open'")
+        .join(opened, "user")
+        .where("at >= open.at")
+        .groupBy("user")
+        .agg(
+            F.min(F.when(F.col("name") == "tutorial_complete", F.col("at"))).alias("finished"),
+            F.max(F.when(F.col("name") == "purchase", F.col("at"))).alias("bought"),
+        )
+    )
+    return opened.join(later, "user", "left").groupBy(parse_date_key(F.col("open.dt_folder")).alias("dt")).agg(
+        F.count("*").alias("opened"),
+        F.count("finished").alias("finished_tutorial"),
+        F.count_if(F.col("bought") >= F.col("finished")).alias("purchased"),
+    )
+
+
+def onboarding_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return onboarding_funnel(load(spark, tables_dir, "event_lines"))

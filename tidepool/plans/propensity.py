@@ -69,6 +69,18 @@ def labelled(features: DataFrame, users: DataFrame) -> DataFrame:
     return features.join(flags, "user_pseudo_id", "left").withColumn("held_out", bucket < HOLDOUT_PERCENT)
 
 
+def fit_logistic(train: DataFrame, features: list[str]):
+    """A logistic regression of ``label`` on scaled ``features``."""
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=features, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        ]
+    )
+    return pipeline.fit(train)
+
+
 def logit(model, features: list[str]):
     """The fitted pipeline's log-odds as a built-in Column expression.
 
@@ -93,14 +105,7 @@ def paid_propensity(lines: DataFrame, users: DataFrame) -> tuple[DataFrame, floa
     data = labelled(user_features(lines), users).checkpoint(eager=True)
     known = data.filter(F.col("is_paid_user").isNotNull()).withColumn("label", F.col("is_paid_user").cast("double"))
     train = known.filter(~F.col("held_out"))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
-    )
-    model = pipeline.fit(train)
+    model = fit_logistic(train, FEATURES)
     z = logit(model, FEATURES)
     test = known.filter(F.col("held_out")).withColumn("score", z)
     auc = None
