@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool import session
 from tidepool.plans import dau as D
 
 DAY = "20240315"
@@ -116,6 +117,16 @@ def test_schedule_replay_counts_only_landed_lines(spark):
     assert [(r["late_files"], r["paid_users"], r["free_to_play_users"]) for r in late] == [(1, 1, 1)]
 
 
+def test_appended_rows_of_a_day_keep_the_run_order(spark):
+    table = session.fresh_table(spark, "dau_order")
+    day = dt.date(2024, 3, 15)
+    rows = [(day, n, 0, (n * 7) % 20) for n in range(20)]
+    runs = spark.createDataFrame(rows, "dt date, paid_users long, free_to_play_users long, started int").repartition(5)
+    D.append_dau(spark, runs, table, order="started")
+    written = [r["paid_users"] for r in spark.table(table).collect()]
+    assert written == [r[1] for r in sorted(rows, key=lambda r: r[3])]
+
+
 def test_dau_job_appends_and_raises_on_missing_folder(spark, small):
     first = D.dau_job(spark, small).collect()
     assert len(first) == 1 and first[0]["dt"] == dt.date(2024, 3, 15)

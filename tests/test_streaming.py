@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool import session
@@ -32,6 +33,20 @@ def test_ingest_exactly_once_across_restarts(spark):
     assert got == [(1, 2), (2, 0), (3, 2), (4, 2)]
 
 
+def test_arrival_jobs_resume(spark, small):
+    places = [session.scratch_path(spark, purpose) for purpose in ("out", "resume")]
+    first = arrivals.ingest_on_arrival_job(spark, small, *places).count()
+    assert arrivals.ingest_on_arrival_job(spark, small, *places).count() == first > 0
+    places = [session.scratch_path(spark, purpose) for purpose in ("out", "resume")]
+    first = arrivals.enrich_csv_job(spark, small, *places).count()
+    assert arrivals.enrich_csv_job(spark, small, *places).count() == first > 0
+
+
+def test_output_inside_the_watched_folder_is_refused(spark, small):
+    with pytest.raises(ValueError):
+        arrivals.enrich_csv(spark, small, f"{small}/out", session.scratch_path(spark, "refused"))
+
+
 def test_live_dau_equals_batch_dau_with_late_and_repeated_files(spark, small):
     lines = load(spark, small, "event_lines")
     users = load(spark, small, "app_users")

@@ -29,8 +29,8 @@ from tidepool.sinks.tables import (
     create_or_replace_table,
     create_table,
     drop_table,
-    insert_into,
     overwrite_partitions,
+    rebalanced,
     require_not_null,
     table_exists,
 )
@@ -54,10 +54,16 @@ def _table_layout(df: DataFrame) -> DataFrame:
     return df.select("paid_users", "free_to_play_users", "dt")
 
 
-def append_dau(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Append DAU rows (creating the table), rejecting a NULL in any column."""
+def append_dau(spark: SparkSession, rows: DataFrame, table: str, order: str | None = None) -> None:
+    """Append DAU rows (creating the table), rejecting a NULL in any column.
+
+    Rows of one day are written in the order of the column ``order``, if given.
+    """
     ensure_dau_table(spark, table)
-    insert_into(require_not_null(_table_layout(rows), DAU_COLUMNS), table)
+    rows = require_not_null(rebalanced(rows, table), DAU_COLUMNS)
+    if order:
+        rows = rows.sortWithinPartitions("dt", order)
+    _table_layout(rows).write.insertInto(table)
 
 
 def replace_dau_days(spark: SparkSession, rows: DataFrame, table: str) -> None:
@@ -396,7 +402,7 @@ def dau_schedule_replay_job(spark: SparkSession, tables_dir: str, table: str | N
     rows = dau_schedule_replay(
         load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), load(spark, tables_dir, "run_requests")
     ).checkpoint(eager=True)
-    append_dau(spark, rows.orderBy("started_at"), table)
+    append_dau(spark, rows, table, order="started_at")
     return rows.select("run_id", "dt", "paid_users", "free_to_play_users")
 
 

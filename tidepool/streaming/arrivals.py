@@ -74,20 +74,25 @@ def ingest_on_arrival(spark: SparkSession, source_dir: str, out: str, checkpoint
     return spark.read.parquet(out)
 
 
-def ingest_on_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the arrival summary over the notifications in ``tables_dir``."""
+def ingest_on_arrival_job(spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run the arrival summary over the notifications in ``tables_dir``.
+
+    Call it again with the same ``out`` and ``checkpoint`` to add only what arrived since;
+    without them every call starts afresh. The other arrival jobs work alike.
+    """
     session.configure(spark)
     return ingest_on_arrival(
         spark,
         tables_dir,
-        session.scratch_path(spark, "arrivals"),
-        session.scratch_path(spark, "arrivals_checkpoint"),
+        out or session.scratch_path(spark, "arrivals"),
+        checkpoint or session.scratch_path(spark, "arrivals_checkpoint"),
         file_glob="landed_objects.parquet",
     )
 
 
 def enrich_csv(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str, table: str | None = None, file_glob: str | None = None, **params) -> None:
     """CSV arrival job: enrich every accepted object into ``out_root`` (and ``table``)."""
+    _check_outside(out_root, source_dir)
     if table is not None:
         create_table(spark, table, enriched_table_schema(params.get("column", "tag")), partitioned_by=["batch_id"])
 
@@ -109,22 +114,26 @@ def _check_outside(out_root: str, source_dir: str) -> None:
         raise ValueError("output must not be written inside the watched input location")
 
 
-def enrich_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_csv_job(spark: SparkSession, tables_dir: str, out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Enrich the accepted comment exports; returns the CSV output read back."""
     session.configure(spark)
-    out_root = session.scratch_path(spark, "enriched")
-    _check_outside(out_root, tables_dir)
-    enrich_csv(spark, tables_dir, out_root, session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
+    out_root = out_root or session.scratch_path(spark, "enriched")
+    enrich_csv(spark, tables_dir, out_root, checkpoint or session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
     return read_enriched_csv(spark, out_root)
 
 
-def enrich_csv_to_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_csv_to_table_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str | None = None,
+    table: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
     """The enrich job writing both the CSVs and a table; returns the table's rows."""
     session.configure(spark)
-    out_root = session.scratch_path(spark, "enriched")
-    _check_outside(out_root, tables_dir)
-    table = session.fresh_table(spark, "enriched_comments")
-    enrich_csv_to_table(spark, tables_dir, out_root, table, session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
+    out_root = out_root or session.scratch_path(spark, "enriched")
+    table = table or session.fresh_table(spark, "enriched_comments")
+    enrich_csv_to_table(spark, tables_dir, out_root, table, checkpoint or session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
     return spark.table(table).drop("batch_id")
 
 
@@ -143,12 +152,12 @@ def transcode_and_trim(spark: SparkSession, source_dir: str, out_root: str, chec
     run_available(landed_stream(spark, source_dir, file_glob), checkpoint, process)
 
 
-def transcode_and_trim_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transcode_and_trim_job(spark: SparkSession, tables_dir: str, out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Transcode the Shift-JIS drops; returns the written CSVs read back."""
     session.configure(spark)
-    out_root = session.scratch_path(spark, "transcoded")
+    out_root = out_root or session.scratch_path(spark, "transcoded")
     quarantine = session.fresh_table(spark, "undecodable_objects")
-    transcode_and_trim(spark, tables_dir, out_root, session.scratch_path(spark, "transcode_checkpoint"), quarantine, file_glob="landed_objects.parquet")
+    transcode_and_trim(spark, tables_dir, out_root, checkpoint or session.scratch_path(spark, "transcode_checkpoint"), quarantine, file_glob="landed_objects.parquet")
     return read_transcoded_csv(spark, out_root)
 
 
