@@ -142,10 +142,11 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, texts):
         assert list(memoryview(codec.encode([odd])[0]).cast("I")) == library.encode_ordinary(odd)
 
 
-def test_repeats_are_removed_to_the_byte(docs, texts, no_docs):
+def without_repeats(texts):
+    """What ``remove_repeats`` must return, by comparing every string of 200 bytes."""
     data = {i: t.encode() for i, t in texts.items()}
     seen = Counter(t[i : i + 200] for t in data.values() for i in range(len(t) - 199))
-    got = by_id(repeats.remove_repeats(docs))
+    want = {}
     for i, t in data.items():
         gone = np.zeros(len(t) + 1, bool)
         for at in range(len(t) - 199):
@@ -153,10 +154,26 @@ def test_repeats_are_removed_to_the_byte(docs, texts, no_docs):
                 gone[at : at + 200] = True
         kept = bytes(b for b, g in zip(t, gone, strict=False) if not g)
         runs = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
-        assert tuple(got[i]) == (i, len(t), int(gone.sum()), runs, kept)
+        want[i] = (i, len(t), int(gone.sum()), runs, kept)
+    return want
+
+
+def test_repeats_are_removed_to_the_byte(docs, texts, no_docs):
+    got = by_id(repeats.remove_repeats(docs))
+    assert {i: tuple(row) for i, row in got.items()} == without_repeats(texts)
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_of_rows_that_each_scan_orders_anew(docs, texts):
+    def reordered(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    moving = docs.select("doc_id", "text").coalesce(1).mapInArrow(reordered, "doc_id long, text string")
+    got = by_id(repeats.remove_repeats(moving))
+    assert {i: tuple(row) for i, row in got.items()} == without_repeats(texts)
+
+
 def test_deep_shallow_sort():
     rng = np.random.default_rng(1)
     rows = rng.integers(0, 2, (300, 96)).astype(np.uint8)

@@ -194,10 +194,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     * Repeated rows are texts of their own, so both lose what they share.
     * Other columns are ignored. No rows give no rows.
     """
-    # The same scan numbers its rows alike each time it is read.
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         F.monotonically_increasing_id().alias("row"), "id", "text"
     )
+    # Another scan may split or order the rows differently and so number them anew.
+    rows = stored(rows, "texts")
     found = stored(rows.mapInArrow(_find_anchors, "row long, at long, key long"), "anchors")
     twice = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     twice = stored(twice, "keys")  # a table of its own lets Spark split the join at a frequent key
