@@ -174,6 +174,27 @@ def test_repeats_of_rows_that_each_scan_orders_anew(docs, texts):
     assert {i: tuple(row) for i, row in got.items()} == without_repeats(texts)
 
 
+def test_repeats_at_an_anchor_with_too_many_surroundings_for_a_task(spark, docs, texts, monkeypatch):
+    rng = random.Random(11)
+    line = "a line that very many documents hold, each with other text around it"
+    more = [" ".join(str(rng.random()) for _ in range(20)) for _ in range(60)]
+    crowd = {100 + i: f"{t} {line} {more[i // 2]}" for i, t in enumerate(more)}
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(list(crowd.items()), "doc_id long, text string"))
+
+    most = []
+    solve = repeats.distinct_surroundings
+
+    def watched(shown):
+        most.append(shown.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
+        return solve(shown)
+
+    monkeypatch.setattr(repeats, "CROWD", 10)
+    monkeypatch.setattr(repeats, "distinct_surroundings", watched)
+    got = by_id(repeats.remove_repeats(both))
+    assert {i: tuple(row) for i, row in got.items()} == without_repeats(texts | crowd)
+    assert most[0] <= 10 < most[1]  # the sorted part first, then the counted one
+
+
 def test_deep_shallow_sort():
     rng = np.random.default_rng(1)
     rows = rng.integers(0, 2, (300, 96)).astype(np.uint8)

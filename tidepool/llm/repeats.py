@@ -9,6 +9,7 @@ length holds one. Equal strings hold the same anchor at the same place.
 2. Around each of these the text is cut out, and equal surroundings become one.
 3. Suffixes and reversed prefixes at equal anchors are sorted (multikey sort, then
    blind tries); two strings are equal when they lie in one run of both orders.
+   An anchor with too many surroundings for one task has its strings counted by digest.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ NONE = np.uint64(2**64 - 1)
 
 # Surroundings a task remembers before it starts afresh; it bounds memory, not results.
 REMEMBERED = 500_000
+# Surroundings of one anchor that a task may sort; more are counted over all tasks.
+CROWD = 50_000
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -161,6 +164,47 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of every string of ``LENGTH`` bytes over an anchor.
+
+    It covers the anchor's place too: a string that holds two anchors is met at both,
+    which must not count as a repeat.
+    """
+    for batch in batches:
+        for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
+            strings, lefts, rows = [], [], []
+            spans = zip(*(part.column(c).to_pylist() for c in ("bytes", "before", "after")), strict=True)
+            for i, (whole, before, after) in enumerate(spans):
+                for left in range(max(0, LENGTH - after), before + 1):
+                    string = whole[BEFORE - left : BEFORE - left + LENGTH] + bytes([left])
+                    strings.append(hashlib.blake2b(string, digest_size=16).digest())
+                    lefts.append(left)
+                    rows.append(i)
+            own = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(strings, pa.binary()), pa.array(lefts, pa.int64()), *(part.column(c).take(own) for c in ("digest", "times"))],
+                names=["string", "left", "digest", "times"],
+            )
+
+
+def distinct_surroundings(shown: DataFrame) -> DataFrame:
+    return shown.groupBy("key", "digest", "before", "after", "bytes").agg(F.count("*").alias("times"))
+
+
+def crowded_reach(distinct: DataFrame) -> DataFrame:
+    """(digest, left, right) as ``repeated_reach`` finds them, with no anchor's rows in one task."""
+    strings = distinct.select("digest", "before", "after", "bytes", "times").mapInArrow(
+        _strings, "string binary, left long, digest binary, times long"
+    )
+    repeated = strings.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select("string")
+    repeated = stored(repeated, "strings")  # lets Spark split the join at a frequent string
+    return (
+        strings.join(repeated, "string")
+        .groupBy("digest")
+        .agg(F.max("left").alias("left"), F.max(LENGTH - F.col("left")).alias("right"))
+    )
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -209,9 +253,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     around = rows.join(places, "row").select("row", "text", "found").mapInArrow(_surroundings, schema)
     around = stored(around, "surroundings")
     shown = around.where("bytes IS NOT NULL")
-    distinct = shown.groupBy("key", "digest", "before", "after", "bytes").agg(F.count("*").alias("times"))
-    reach = distinct.repartition("key").mapInArrow(_solve, "digest binary, left long, right long")
+    crowds = shown.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key")
+    crowds = stored(crowds, "crowds")
+    crowded = not crowds.isEmpty()
+    few = distinct_surroundings(shown.join(crowds, "key", "left_anti") if crowded else shown)
+    reach = few.repartition("key").mapInArrow(_solve, "digest binary, left long, right long")
     reach = stored(reach, "reach")
+    if crowded:
+        many = distinct_surroundings(shown.join(crowds, "key", "left_semi"))
+        reach = reach.union(stored(crowded_reach(many), "crowded-reach"))
     spans = (
         around.select("row", "at", "digest")
         .join(reach, "digest")
