@@ -242,8 +242,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.monotonically_increasing_id().alias("row"), "id", "text"
     )
     # Another scan may split or order the rows differently and so number them anew.
-    rows = stored(rows, "texts")
-    found = stored(rows.mapInArrow(_find_anchors, "row long, at long, key long"), "anchors")
+    rows = stored(rows, "texts", "zstd")
+    found = stored(rows.mapInArrow(_find_anchors, "row long, at long, key long"), "anchors", "zstd")
     twice = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     twice = stored(twice, "keys")  # a table of its own lets Spark split the join at a frequent key
     places = (
@@ -251,7 +251,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     schema = "row long, at long, key long, digest binary, before int, after int, bytes binary"
     around = rows.join(places, "row").select("row", "text", "found").mapInArrow(_surroundings, schema)
-    around = stored(around, "surroundings")
+    around = stored(around, "surroundings", "zstd")
     shown = around.where("bytes IS NOT NULL")
     crowds = shown.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key")
     crowds = stored(crowds, "crowds")

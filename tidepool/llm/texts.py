@@ -61,14 +61,15 @@ def single_spaced(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return out, moved
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     The copy cuts the lineage, survives lost executors and lets several later
     steps read only the columns they need. Shuffle files that led to it are deleted.
+    ``compression`` names a Parquet codec; the session's own is the default.
     """
     spark = df.sparkSession
     path = session.scratch_path(spark, purpose)
     with session.scoped_conf(spark, DROP_SHUFFLES):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
