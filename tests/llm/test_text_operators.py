@@ -218,6 +218,20 @@ def test_fingerprints_of_half_edited_texts(docs, no_docs):
     assert syncmers.with_fingerprint(no_docs, "text", "a").count() == 0
 
 
+def test_likeness_sees_short_shared_passages_and_their_order(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    a, b, passage = text(2000), text(2000), text(40)
+    rows = [(0, f"{a} {b}", f"{b} {a}"), (1, f"{a} {passage}", f"{passage} {b}"), (2, a, a), (3, "", None), (4, a, b), (5, f"{a} {a}", a)]
+    pairs = spark.createDataFrame(rows, "doc_id long, one string, other string")
+    both = syncmers.with_fingerprint(syncmers.with_fingerprint(pairs, "one", "x"), "other", "y")
+    near = {i: r["near"] for i, r in by_id(both.select("doc_id", syncmers.likeness(F.col("x"), F.col("y")).alias("near"))).items()}
+    assert near[0] == pytest.approx(1 / 3, abs=0.02)  # one of two halves is in order
+    assert 0.004 < near[1] < 0.02
+    assert (near[2], near[3], near[4]) == (1, 1, 0)
+    assert near[5] == pytest.approx(0.5, abs=0.01)
+
+
 def test_suffix_tree_is_a_distribution_and_counts_words(docs, texts, no_docs):
     got = by_id(suffix_tree.suffix_tree_scores(docs, F.col("doc_id") % 4 != 0))
     words = {i: re.findall("[^ \t-\r]+", t.replace("O", "o")) + ["\n"] for i, t in texts.items()}
