@@ -14,21 +14,16 @@ before two words count as near.
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
+import string
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.texts import small_batches, stored
-
-# Distinct words a task counts before it passes its counts on.
-COUNTED = 500_000
+from tidepool.llm.texts import stored
 
 # How a cut of a word is meant: nothing skipped, or one letter. Of a run of equal letters
 # any could be the missing one, so only the last stands for it.
@@ -38,24 +33,11 @@ FORWARD_ROOT, BACKWARD_ROOT = 1, 2
 
 def count_words(docs: DataFrame, least_length: int = 7, text_col: str = "text") -> DataFrame:
     """``word`` and ``n``: maximal runs of Latin letters (A to Z in lower case) and their numbers."""
-    run = re.compile(f"[a-zÀ-ÿ]{{{least_length},}}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-        for batch in small_batches(batches):
-            for text in pc.ascii_lower(pc.drop_null(batch.column("text"))):
-                counts.update(run.findall(text.as_py()))
-            if len(counts) > COUNTED:
-                yield counted()
-                counts.clear()
-        yield counted()
-
-    texts = docs.select(F.col(text_col).alias("text"))
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    runs = F.regexp_extract_all(text_col, F.lit(f"[A-Za-z\u00c0-\u00ff]{{{least_length},}}"), F.lit(0))
+    counted = docs.select(F.explode(runs).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
+    # Case is settled among the distinct runs, which are far fewer.
+    lower = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    return counted.groupBy(lower.alias("word")).agg(F.sum("n").alias("n"))
 
 
 def _child(node: int, letter: int) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,8 +29,10 @@ from tidepool.llm.rans import Block, Coder, scaled_frequencies
 from tidepool.llm.texts import DROP_SHUFFLES, small_batches, stored
 from tidepool.llm.token_counts import model_bytes
 
-# Words a worker remembers before it starts afresh; it bounds memory, not results.
-REMEMBERED = 1_000_000
+# Words, and pieces of words, that a worker remembers before it starts afresh; they bound
+# memory, not results.
+WORDS_REMEMBERED = 300_000
+PIECES_REMEMBERED = 700_000
 # A run is closed once it holds this many ids.
 RUN_IDS = 1 << 21
 
@@ -42,6 +45,10 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = dict(zip(sorted(set(range(256)) - set(PRINTABLE)), range(256, 512), strict=False))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class WordIds:
     """Token ids of whole texts, with each distinct word encoded once.
 
@@ -54,18 +61,23 @@ class WordIds:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) if special else r"(?!)")
         self.end_id = end_id
-        self._forget()
+        self.pieces: dict[str, bytes] = {}
+        self._forget_words()
 
-    def _forget(self) -> None:
+    def _forget_words(self) -> None:
         """Start with code 0, which stands for nothing, and code 1, the end."""
         self.codes: dict[str, int] = {}
-        self.pieces: dict[str, list[int]] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ids[0] = self.end_id
         self.ends = [0, 1]
 
-    def _add(self, ids: list[int]) -> int:
+    def _whole(self, text: str) -> bytes:
+        """Packed ids of any text."""
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _add(self, packed: bytes) -> int:
         """The code of a new entry."""
+        ids = np.frombuffer(packed, np.uint32)
         end = self.ends[-1] + len(ids)
         if end > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros(max(end, len(self.ids)), np.uint32)))
@@ -73,18 +85,18 @@ class WordIds:
         self.ends.append(end)
         return len(self.ends) - 1
 
-    def _ids_of(self, text: str) -> list[int]:
-        """Ids of a word with the space before it."""
+    def _ids_of(self, text: str) -> bytes:
+        """Packed ids of a word with the space before it."""
         if self.special.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
+            return self._whole(text)
         found = []
         for piece in SPLIT.findall(text):
             ids = self.pieces.get(piece)
             if ids is None:
                 letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.pieces[piece] = ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
-            found += ids
-        return found
+                self.pieces[piece] = ids = _packed([token.id for token in self.tokenizer.model.tokenize(letters)])
+            found.append(ids)
+        return b"".join(found)
 
     def _codes_of(self, words: list[str]) -> np.ndarray:
         """Codes of distinct words after a space; 0 for one that can't be parted from the space."""
@@ -96,8 +108,10 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each text's followed by the end id, and their numbers."""
-        if len(self.codes) > REMEMBERED:
-            self._forget()
+        if len(self.codes) > WORDS_REMEMBERED:
+            self._forget_words()
+        if len(self.pieces) > PIECES_REMEMBERED:
+            self.pieces.clear()
         parts = pc.split_pattern(texts, " ")
         words = parts.flatten().dictionary_encode()
         codes = self._codes_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
@@ -108,8 +122,7 @@ class WordIds:
         for i, first in enumerate(firsts.tolist()):
             if i in whole:
                 codes[first : first + sizes[i]] = 0
-                text = texts[i].as_py()
-                codes[first] = self._add(self.tokenizer.encode(text, add_special_tokens=False).ids)
+                codes[first] = self._add(self._whole(texts[i].as_py()))
             else:
                 word = words.dictionary[words.indices[first].as_py()].as_py()
                 codes[first] = self._add(self._ids_of(word))
@@ -140,7 +153,7 @@ def _runs_of_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
             row = [shard, place, start, list(chain.from_iterable(doc_ids)), np.concatenate(lengths), packed]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=2 << 20):
             found, counts = words.encode(pc.fill_null(batch.column("text"), ""))
             doc_ids.append(batch.column("id").to_pylist())
             lengths.append(counts)
