@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,12 +28,12 @@ from tidepool.llm.rans import Block, Coder, scaled_frequencies
 from tidepool.llm.texts import DROP_SHUFFLES, small_batches, stored
 from tidepool.llm.token_counts import model_bytes
 
-# Words, and pieces of words, that a worker remembers before it starts afresh; they bound
-# memory, not results.
-WORDS_REMEMBERED = 300_000
-PIECES_REMEMBERED = 700_000
+# Parts of words a worker remembers before it starts afresh; it bounds memory, not results.
+REMEMBERED = 500_000
+# The letters that begin a word, with the space before it, and the rest.
+WORD_PARTS = r"^(?P<letters>(?: \p{L}+)?)(?P<rest>(?s:.*))$"
 # A run is closed once it holds this many ids.
-RUN_IDS = 1 << 21
+RUN_IDS = 1 << 20
 
 BLOCK_TYPE = "struct<n_ids: int, states: binary, starts: binary, words: binary, checksum: long>"
 RUN_FIELDS = "shard int, place long, start long, doc_ids array<long>, lengths array<long>"
@@ -45,15 +44,11 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = dict(zip(sorted(set(range(256)) - set(PRINTABLE)), range(256, 512), strict=False))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
-
-
 class WordIds:
-    """Token ids of whole texts, with each distinct word encoded once.
+    """Token ids of whole texts, with each distinct part of a word encoded once.
 
-    No token reaches across a space that a word follows. So texts are cut before such
-    spaces; a text with other spaces is encoded whole.
+    No token reaches across a space that a word follows, nor from the letters that begin a
+    word into the rest. So texts are cut there; a text with other spaces is encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -61,77 +56,71 @@ class WordIds:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) if special else r"(?!)")
         self.end_id = end_id
-        self.pieces: dict[str, bytes] = {}
-        self._forget_words()
-
-    def _forget_words(self) -> None:
-        """Start with code 0, which stands for nothing, and code 1, the end."""
-        self.codes: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ids[0] = self.end_id
-        self.ends = [0, 1]
-
-    def _whole(self, text: str) -> bytes:
-        """Packed ids of any text."""
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _add(self, packed: bytes) -> int:
-        """The code of a new entry."""
-        ids = np.frombuffer(packed, np.uint32)
-        end = self.ends[-1] + len(ids)
-        if end > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros(max(end, len(self.ids)), np.uint32)))
-        self.ids[self.ends[-1] : end] = ids
-        self.ends.append(end)
-        return len(self.ends) - 1
-
-    def _ids_of(self, text: str) -> bytes:
-        """Packed ids of a word with the space before it."""
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with code 0, which has no ids, and code 1, the end."""
+        self.codes = {"": 0}
+        self.ids = np.array([self.end_id], np.uint32)
+        self.ends = np.array([0, 1], np.int32)
+
+    def _add(self, found: list[list[int]]) -> np.ndarray:
+        """Codes of new entries with these ids."""
+        new = np.cumsum([len(ids) for ids in found], dtype=np.int32) + self.ends[-1]
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        self.ends = np.concatenate((self.ends, new))
+        return np.arange(len(self.ends) - len(new), len(self.ends))
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of(self, text: str) -> list[int]:
+        """Ids of a part of a word."""
         if self.special.search(text):
             return self._whole(text)
-        found = []
+        found, tokens = [], self.tokenizer.model.tokenize
         for piece in SPLIT.findall(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.pieces[piece] = ids = _packed([token.id for token in self.tokenizer.model.tokenize(letters)])
-            found.append(ids)
-        return b"".join(found)
-
-    def _codes_of(self, words: list[str]) -> np.ndarray:
-        """Codes of distinct words after a space; 0 for one that can't be parted from the space."""
-        codes = self.codes
-        for word in words:
-            if word not in codes:
-                codes[word] = self._add(self._ids_of(f" {word}")) if word and not word[0].isspace() else 0
-        return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+            found += [token.id for token in tokens(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        return found
+
+    def _codes_of(self, parts: pa.Array) -> np.ndarray:
+        """The code of each part."""
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        new = [part for part in distinct if part not in self.codes]
+        self.codes.update(zip(new, self._add([*map(self._ids_of, new)]).tolist(), strict=True))
+        return np.fromiter(map(self.codes.__getitem__, distinct), np.int32, len(distinct))[parts.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each text's followed by the end id, and their numbers."""
-        if len(self.codes) > WORDS_REMEMBERED:
-            self._forget_words()
-        if len(self.pieces) > PIECES_REMEMBERED:
-            self.pieces.clear()
-        parts = pc.split_pattern(texts, " ")
-        words = parts.flatten().dictionary_encode()
-        codes = self._codes_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        sizes = pc.list_value_length(parts).to_numpy().astype(np.int64)
-        firsts = np.cumsum(sizes) - sizes
-        codes[firsts] = 1  # anything but 0
-        whole = set(np.flatnonzero(np.logical_or.reduceat(codes == 0, firsts)).tolist()) if len(texts) else set()
-        for i, first in enumerate(firsts.tolist()):
-            if i in whole:
-                codes[first : first + sizes[i]] = 0
-                codes[first] = self._add(self._whole(texts[i].as_py()))
-            else:
-                word = words.dictionary[words.indices[first].as_py()].as_py()
-                codes[first] = self._add(self._ids_of(word))
-        codes = np.insert(codes, firsts + sizes, 1)
-        ends = np.array(self.ends)
-        lengths = np.diff(ends, prepend=0)[codes]
-        upto = np.cumsum(lengths)
-        ids = self.ids[np.repeat(ends[codes] - upto, lengths) + np.arange(upto[-1] if len(upto) else 0)]
-        return ids, np.diff(upto[np.cumsum(sizes + 1) - 1], prepend=0)
+        if not len(texts):
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
+        if len(self.codes) > REMEMBERED:
+            self._forget()
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        at = words.indices.to_numpy()
+        parts = pc.extract_regex(pc.binary_join_element_wise(" ", distinct, ""), WORD_PARTS)
+        codes = np.column_stack([self._codes_of(part)[at] for part in parts.flatten()])
+        # A word that is empty or starts with white space can't be parted from what is before it.
+        joined = pc.or_(pc.equal(distinct, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(distinct, 0, 1)))
+        joined = joined.to_numpy(zero_copy_only=False)[at]
+        sizes = pc.list_value_length(split).to_numpy()
+        ends = np.cumsum(sizes)
+        firsts = ends - sizes
+        joined[firsts] = False
+        whole = np.logical_or.reduceat(joined, firsts)
+        for i in np.flatnonzero(whole).tolist():
+            codes[firsts[i] : ends[i]] = 0
+        openings = distinct.take(pa.array(at[firsts])).to_pylist()  # these have no space before them
+        found = [self._whole(texts[i].as_py()) if whole[i] else self._ids_of(opening) for i, opening in enumerate(openings)]
+        codes[firsts, 0], codes[firsts, 1] = self._add(found), 0
+        codes = np.insert(codes.reshape(-1), 2 * ends, 1)
+        lengths = np.diff(self.ends, prepend=0)[codes]
+        upto = np.cumsum(lengths, dtype=np.int64)
+        ids = self.ids[np.repeat(self.ends[codes] - upto, lengths) + np.arange(upto[-1])]
+        return ids, np.diff(upto[2 * ends + np.arange(len(ends))], prepend=0)
 
 
 @functools.lru_cache(maxsize=2)
@@ -153,7 +142,7 @@ def _runs_of_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
             row = [shard, place, start, list(chain.from_iterable(doc_ids)), np.concatenate(lengths), packed]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
 
-        for batch in small_batches(batches, size=2 << 20):
+        for batch in small_batches(batches, size=4 << 20):
             found, counts = words.encode(pc.fill_null(batch.column("text"), ""))
             doc_ids.append(batch.column("id").to_pylist())
             lengths.append(counts)
@@ -225,6 +214,7 @@ def write_token_files(
         total += n
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _words.cache_clear()  # a worker that has encoded texts needs the memory now
         coder = Coder(frequencies)
         for batch in batches:
             for i in range(batch.num_rows):
