@@ -29,7 +29,7 @@ from tidepool.llm.texts import DROP_SHUFFLES, small_batches, stored
 from tidepool.llm.token_counts import model_bytes
 
 # Parts of words a worker remembers before it starts afresh; it bounds memory, not results.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 # The letters that begin a word, with the space before it, and the rest.
 WORD_PARTS = r"^(?P<letters>(?: \p{L}+)?)(?P<rest>(?s:.*))$"
 # A run is closed once it holds this many ids.
@@ -42,6 +42,7 @@ RUN_FIELDS = "shard int, place long, start long, doc_ids array<long>, lengths ar
 # themselves, the others in turn from U+0100.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = dict(zip(sorted(set(range(256)) - set(PRINTABLE)), range(256, 512), strict=False))
+SPACE_LETTER = chr(BYTE_LETTERS[32])
 
 
 class WordIds:
@@ -76,9 +77,12 @@ class WordIds:
 
     def _ids_of(self, text: str) -> list[int]:
         """Ids of a part of a word."""
+        tokens = self.tokenizer.model.tokenize
+        if text[:1] == " " and text.isascii() and text[1:].isalpha():  # one piece; only its space is written otherwise
+            return [token.id for token in tokens(SPACE_LETTER + text[1:])]
         if self.special.search(text):
             return self._whole(text)
-        found, tokens = [], self.tokenizer.model.tokenize
+        found = []
         for piece in SPLIT.findall(text):
             found += [token.id for token in tokens(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]
         return found
@@ -142,7 +146,7 @@ def _runs_of_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
             row = [shard, place, start, list(chain.from_iterable(doc_ids)), np.concatenate(lengths), packed]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
 
-        for batch in small_batches(batches, size=4 << 20):
+        for batch in small_batches(batches, size=3 << 20):
             found, counts = words.encode(pc.fill_null(batch.column("text"), ""))
             doc_ids.append(batch.column("id").to_pylist())
             lengths.append(counts)
