@@ -6,7 +6,7 @@ codegen on the executors with no Python in the data path.
 
 from tidepool.functions.dates import format_date_key, parse_date_key
 from tidepool.functions.delimited import csv_fields, csv_records
-from tidepool.functions.events import event_columns, event_fields, event_id, json_field, parse_event_json
+from tidepool.functions.events import event_columns, event_fields, parse_event_json, valid_event
 from tidepool.functions.text import (
     append_suffix,
     count_lines,
@@ -22,12 +22,11 @@ __all__ = [
     "csv_records",
     "event_columns",
     "event_fields",
-    "event_id",
     "format_date_key",
-    "json_field",
     "parse_date_key",
     "parse_event_json",
     "replace_if_contains",
     "split_lines",
     "strip_bom",
+    "valid_event",
 ]

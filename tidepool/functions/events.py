@@ -58,8 +58,17 @@ def parse_event_json(line: Column) -> Column:
     return F.from_json(line, EVENT_JSON_SCHEMA, JSON_OPTIONS)
 
 
-def event_columns(line: Column, parsed: Column) -> dict[str, Column]:
-    """Typed top-level fields of an event line, given ``parsed = parse_event_json(line)``.
+def valid_event(line: Column, parsed: Column) -> Column:
+    """Whether a line is one JSON object, given ``parsed = parse_event_json(line)``."""
+    # One CASE on the parse result: the shape checks run only for lines that
+    # parsed, and the optimizer cannot split them off.
+    return F.when(parsed[CORRUPT].isNull(), object_shaped(line)).otherwise(F.lit(False))
+
+
+def event_columns(line: Column, parsed: Column, valid: Column) -> dict[str, Column]:
+    """Typed top-level fields of an event line, given its parse and :func:`valid_event`.
+
+    Every field names ``valid``, so pass a column that holds it, not the expression.
 
     ``valid`` (the line is one JSON object), ``blank``, ``user_pseudo_id`` (text,
     a number as its digits, NULL when absent or null), ``user_id_type``
@@ -68,9 +77,6 @@ def event_columns(line: Column, parsed: Column) -> dict[str, Column]:
     of ``app_info``, ``geo`` and ``event_params``. Every field is NULL on an
     invalid line, so partial parses of truncated lines never leak through.
     """
-    # One CASE on the parse result: the shape checks run only for lines that
-    # parsed, and the optimizer cannot split them off.
-    valid = F.when(parsed[CORRUPT].isNull(), object_shaped(line)).otherwise(F.lit(False))
     uid = parsed["user_pseudo_id"]
 
     def keep(c: Column) -> Column:
@@ -93,18 +99,5 @@ def event_columns(line: Column, parsed: Column) -> dict[str, Column]:
 
 def event_fields(line: Column) -> Column:
     """:func:`event_columns` as one struct Column, for use inside expressions."""
-    return F.struct(*[c.alias(n) for n, c in event_columns(line, parse_event_json(line)).items()])
-
-
-def event_id(line: Column) -> Column:
-    """The line's top-level ``user_pseudo_id`` as text; NULL for invalid lines."""
-    return event_fields(line)["user_pseudo_id"]
-
-
-def json_field(line: Column, name: str) -> Column:
-    """One top-level field of a JSON-object line as text (lenient reader).
-
-    Strings come back unescaped, numbers as their digits, absent or null as NULL.
-    Use :func:`event_fields` where malformed lines must be told apart.
-    """
-    return F.get_json_object(line, f"$.{name}")
+    parsed = parse_event_json(line)
+    return F.struct(*[c.alias(n) for n, c in event_columns(line, parsed, valid_event(line, parsed)).items()])

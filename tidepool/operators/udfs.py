@@ -19,7 +19,7 @@ from typing import Any, Protocol
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -101,12 +101,50 @@ def combine(df: DataFrame, column: str, fn: CombineFn, output_schema: str) -> Da
     return partials.repartition(1).mapInArrow(merge, output_schema)
 
 
+def executor_log() -> logging.Logger:
+    """The log of a Python worker: INFO lines on the executor's standard error."""
+    out = logging.getLogger("tidepool.executor")
+    if not out.handlers:
+        out.addHandler(logging.StreamHandler())
+        out.setLevel(logging.INFO)
+        out.propagate = False
+    return out
+
+
+def log_rows(df: DataFrame, name: str, emit: Callable[[str], None] | None = None) -> None:
+    """Log every row of ``df`` on the executor that holds it; none reaches the driver.
+
+    ``emit`` takes the messages in place of :func:`executor_log`.
+    """
+
+    def write(rows: Iterator[Row]) -> None:
+        out = emit or executor_log().info
+        for row in rows:
+            out(f"{name}: {row.asDict()}")
+
+    df.foreachPartition(write)
+
+
+def run_observed(df: DataFrame, action: Callable[[DataFrame], Any], name: str = "rows_seen", report: Callable[[int], None] | None = None) -> Any:
+    """``action(df)``, with the number of rows that passed reported once it is done.
+
+    Every call reports its own run, also of the same ``df``; a run that fails reports
+    nothing. ``report`` is by default a log line at INFO. The rows are counted in flight.
+    An ``action`` that runs several Spark actions reports the first.
+    """
+    seen = Observation(name)
+    result = action(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    (report or (lambda n: log.info("%s: %d rows", name, n)))(int(seen.get["rows"]))
+    return result
+
+
 def observe_rows(df: DataFrame, name: str = "rows_seen", report: Callable[[int], None] | None = None) -> tuple[DataFrame, Observation]:
     """Count rows in flight without changing them or adding a pass over the data.
 
     Returns the observed DataFrame and its :class:`Observation`; once the first
-    action on it completes, ``report`` (default: log at INFO) receives the count,
-    once per completed run.
+    action on it completes, ``report`` (default: log at INFO) receives the count.
+    Spark fills an observation once, so later actions on the same DataFrame report
+    nothing: use :func:`run_observed` for those.
     """
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))

@@ -26,11 +26,11 @@ from tidepool.operators.aggregates import resolved_flag, user_flag_counts
 from tidepool.operators.columns import stamp_run_date
 from tidepool.sinks.tables import (
     append_table,
-    create_or_replace_table,
     create_table,
     drop_table,
     overwrite_partitions,
     rebalanced,
+    replacing_writer,
     require_not_null,
     table_exists,
 )
@@ -72,14 +72,15 @@ def replace_dau_days(spark: SparkSession, rows: DataFrame, table: str) -> None:
     overwrite_partitions(_table_layout(rows), table, required=DAU_COLUMNS)
 
 
-def per_day_counts(pairs: DataFrame, users: DataFrame) -> DataFrame:
+def per_day_counts(pairs: DataFrame, user_counts: DataFrame) -> DataFrame:
     """``(dt_folder, paid_users, free_to_play_users)`` from distinct (day, id) pairs.
 
-    Days whose ids match no user row are absent; callers add zero rows.
+    ``user_counts`` has one row per id, from ``user_flag_counts`` or
+    :func:`build_user_counts`. Days whose ids match no user row are absent; callers add
+    zero rows.
     """
-    counts = user_flag_counts(users)
     return (
-        pairs.join(counts, "user_pseudo_id")
+        pairs.join(user_counts, "user_pseudo_id")
         .groupBy("dt_folder")
         .agg(F.sum("n_true").alias("paid_users"), F.sum("n_false").alias("free_to_play_users"))
     )
@@ -97,9 +98,7 @@ def build_user_counts(spark: SparkSession, users: DataFrame, table: str, buckets
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        user_flag_counts(users)
-        .write.mode("overwrite")
-        .format("parquet")
+        replacing_writer(user_flag_counts(users), table)
         .bucketBy(buckets, "user_pseudo_id")
         .sortBy("user_pseudo_id")
         .saveAsTable(table)
@@ -185,11 +184,12 @@ def dau_strict(lines: DataFrame, users: DataFrame, day: str) -> DataFrame:
 
 
 def dau_strict_job(spark: SparkSession, tables_dir: str, day: str = "20240315", table: str | None = None) -> DataFrame:
-    """Strict daily count; the whole job fails, writing nothing, on dirty input."""
+    """Strict daily count; the whole job fails, writing nothing, on dirty input or a missing folder."""
     session.configure(spark)
     session.checkpoint_root(spark)
     table = table or f"{session.work_database(spark)}.dau"
-    row = dau_strict(load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day)
+    lines = require_day(load(spark, tables_dir, "event_lines"), day)
+    row = dau_strict(lines, load(spark, tables_dir, "app_users"), day)
     row = row.checkpoint(eager=True)
     append_dau(spark, row, table)
     return row
@@ -227,10 +227,11 @@ def stage_day(lines: DataFrame, day: str) -> DataFrame:
 
 
 def load_json_to_table(spark: SparkSession, lines: DataFrame, day: str, table: str) -> DataFrame:
-    """Bulk-load one folder into a new staging table; on a malformed line the
-    load raises and no table is left behind. A table that exists is left alone."""
+    """Bulk-load one folder into a new staging table; on a malformed line or a missing
+    folder the load raises and no table is left behind. A table that exists is left alone."""
     if table_exists(spark, table):
         raise ValueError(f"table {table} exists already")
+    require_day(lines, day)
     try:
         stage_day(lines, day).write.format("parquet").mode("errorifexists").saveAsTable(table)
     except Exception:
@@ -243,8 +244,6 @@ def dau_staged_sql(spark: SparkSession, lines: DataFrame, users: DataFrame, day:
     """Stage the folder, insert its count into ``table`` by parameterised SQL,
     and drop the staging table whether the job succeeds or fails."""
     session.checkpoint_root(spark)
-    require_day(lines, day)
-    ensure_dau_table(spark, table)
     staging = session.fresh_table(spark, "events_staging")
     users_view = f"app_users_{uuid.uuid4().hex[:12]}"
     users.createOrReplaceTempView(users_view)
@@ -286,7 +285,7 @@ def dau_daily(spark: SparkSession, lines: DataFrame, users: DataFrame, start: st
     for days without a folder or without matched users."""
     lo, hi = date_key(start), date_key(end)
     selected = lines.filter(F.col("dt_folder").between(lo, hi))
-    counts = per_day_counts(day_active_pairs(selected), users).withColumn("dt", parse_date_key(F.col("dt_folder")))
+    counts = per_day_counts(day_active_pairs(selected), user_flag_counts(users)).withColumn("dt", parse_date_key(F.col("dt_folder")))
     return (
         calendar(spark, start, end)
         .join(counts.drop("dt_folder"), "dt", "left")
@@ -335,8 +334,7 @@ def dau_by_user_type_job(spark: SparkSession, tables_dir: str, day: str = "20240
     session.configure(spark)
     session.checkpoint_root(spark)
     table = table or f"{session.work_database(spark)}.dau_by_user_type"
-    if not table_exists(spark, table):
-        create_or_replace_table(spark, table, BY_USER_TYPE_SCHEMA)
+    create_table(spark, table, BY_USER_TYPE_SCHEMA)
     rows = dau_by_user_type(load(spark, tables_dir, "event_lines"), load(spark, tables_dir, "app_users"), day)
     rows = rows.checkpoint(eager=True)
     append_table(rows, table, required=["dt", "is_paid_user", "users"])
@@ -444,7 +442,7 @@ def dau_late_refresh(lines: DataFrame, users: DataFrame, runs: DataFrame) -> Dat
         .agg(F.count_distinct("object_name").alias("late_files"))
     )
     stale_lines = scoped.join(late.select("dt_folder"), "dt_folder", "left_semi")
-    counts = per_day_counts(day_active_pairs(stale_lines), users)
+    counts = per_day_counts(day_active_pairs(stale_lines), user_flag_counts(users))
     return late.join(counts, "dt_folder", "left").select(
         F.col("logical_date").alias("dt"),
         F.col("late_files").cast("bigint").alias("late_files"),

@@ -9,8 +9,6 @@ unchanged by the batch jobs and inside streaming micro-batches.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,13 +18,12 @@ from tidepool import session
 from tidepool.functions.delimited import csv_records, csv_values, let
 from tidepool.operators.columns import add_constant, rename_columns
 from tidepool.operators.filters import accepted_objects, arrival_decision, filter_by_content_type, filter_by_folder
+from tidepool.operators.udfs import log_rows
 from tidepool.sinks.files import CSV_ROUNDTRIP_READ_OPTIONS, csv_line, write_csv_per_object
 from tidepool.sinks.tables import create_table, insert_into, overwrite_partitions, replace_table
 from tidepool.sources.objects import decoded, in_bucket, latest_per_name
 from tidepool.tables import load
 
-log = logging.getLogger(__name__)
-
 # Header of the comment exports dropped in the app bucket.
 COMMENT_COLUMNS = [
     "by", "score", "time", "title", "type", "url", "text",
@@ -73,6 +70,7 @@ def record_rows(
     keep: list[str] | None = None,
     by_header: bool = False,
     skip: int = 0,
+    cr_ends: bool = True,
 ) -> DataFrame:
     """Every CSV record of each decoded object, header included, in one row-local step.
 
@@ -80,10 +78,10 @@ def record_rows(
     ``hdr`` (the first record's fields, built once per object). Fields are taken by
     position or, with ``by_header``, from the column whose header is the name; one
     that the object lacks is NULL. ``skip`` leading records, blank ones included, are
-    left out first.
+    left out first. ``cr_ends``: a carriage return alone ends a record.
     """
     keep = keep or ["generation"]
-    found = csv_records(F.col("text"), keep_blank=True)
+    found = csv_records(F.col("text"), keep_blank=True, cr_ends=cr_ends)
     if skip:
         found = let(found, lambda all_: F.slice(all_, skip + 1, F.greatest(F.size(all_), F.lit(1))))
     parsed = F.transform(F.filter(found, lambda record: record != ""), csv_values)
@@ -107,10 +105,10 @@ def record_rows(
     )
 
 
-def records(objects: DataFrame, names: list[str]) -> DataFrame:
+def records(objects: DataFrame, names: list[str], cr_ends: bool = True) -> DataFrame:
     """Data records of decoded objects: ``generation``, ``record_no`` (0-based after
     the header) and the fields under the headers ``names``, as text."""
-    rows = record_rows(objects, names, by_header=True).filter(F.col("record_index") >= 1)
+    rows = record_rows(objects, names, by_header=True, cr_ends=cr_ends).filter(F.col("record_index") >= 1)
     return rows.select(
         "generation", (F.col("record_index") - 1).alias("record_no"), *[F.col("r").getField(n).alias(n) for n in names]
     )
@@ -178,14 +176,6 @@ def render_records(recs: DataFrame, header: list[str], fields: list) -> DataFram
     return recs.select("generation", F.col("record_index").alias("line_index"), line.alias("line"))
 
 
-def log_first_rows(rows: DataFrame, n: int = 5, key: str = "generation") -> None:
-    """Log the first ``n`` records of each object (they are numbered already, so no sort)."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    for row in rows.filter(F.col("record_no") < n).collect():
-        log.info("object %s record %s: %s", row[key], row["record_no"], row.asDict())
-
-
 def process_enrich_batch(
     batch: DataFrame,
     batch_id: int,
@@ -195,9 +185,13 @@ def process_enrich_batch(
     folder: str = "in1",
     column: str = "tag",
     value: str = "landed",
+    logged: int = 5,
 ) -> None:
     """One micro-batch of the CSV arrival job.
 
+    The first ``logged`` records of each object go to the log of the executor that
+    holds them.
+
     Writes each accepted object as a UTF-8 CSV under ``out_root/batch_id=<id>``
     and, with ``table``, appends the same rows to it in partition
     ``batch_id=<id>``. Both writes replace their batch's output, so a replayed
@@ -209,7 +203,7 @@ def process_enrich_batch(
         rendered = render_records(recs, [*COMMENT_COLUMNS, column], fields)
         write_csv_per_object(rendered, f"{out_root}/batch_id={batch_id}")
         rows = _enriched_data(recs, column)
-        log_first_rows(rows)
+        log_rows(rows.filter(F.col("record_no") < logged), "landed record")
         if table is not None:
             overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
     finally:
@@ -250,7 +244,7 @@ def transcode_records(objects: DataFrame, bucket: str = "sjis-drop", width: int
     objs = decoded(in_bucket(objects, bucket), charset="Shift_JIS")
     rejected = objs.filter(~F.col("decodable")).select("generation", "bucket", "name", F.lit("undecodable").alias("reason"))
     names = [f"col{i + 1}" for i in range(width)]
-    return record_rows(objs.filter(F.col("decodable")), names), rejected
+    return record_rows(objs.filter(F.col("decodable")), names, cr_ends=False), rejected
 
 
 def transcoded_rows(recs: DataFrame, width: int = 3) -> DataFrame:
@@ -311,7 +305,7 @@ def master_rows(objects: DataFrame, bucket: str = "etl-import", prefix: str = "m
     if bad:
         raise ValueError(f"master chunk {bad[0]['name']} has bytes that do not decode as Shift-JIS")
     japanese = list(MASTER_RENAMES)
-    named = rename_columns(records(chunks, japanese), MASTER_RENAMES)
+    named = rename_columns(records(chunks, japanese, cr_ends=False), MASTER_RENAMES)
     return named.select(
         *[F.col(c).try_cast("bigint").alias(c) if c in ("customer_id", "age") else F.col(c) for c in MASTER_COLUMNS]
     )
@@ -440,7 +434,7 @@ def master_updates(objects: DataFrame, bucket: str = "etl-import", prefix: str =
     bad = chunks.filter(~F.col("decodable")).select("name").limit(1).collect()
     if bad:
         raise ValueError(f"master chunk {bad[0]['name']} has bytes that do not decode as Shift-JIS")
-    rows = rename_columns(records(chunks, list(MASTER_RENAMES)), MASTER_RENAMES)
+    rows = rename_columns(records(chunks, list(MASTER_RENAMES), cr_ends=False), MASTER_RENAMES)
     typed = rows.select(
         "generation",
         "record_no",
@@ -471,7 +465,8 @@ def master_upsert(spark: SparkSession, objects: DataFrame, table: str) -> DataFr
     """
     session.checkpoint_root(spark)
     create_table(spark, table, MASTER_UPSERT_SCHEMA)
-    updates = master_updates(objects)
+    # Two joins use the updates; stored, the bodies are parsed once.
+    updates = master_updates(objects).checkpoint(eager=True)
     current = spark.table(table)
     keep = current.join(updates.select("customer_id", "source_generation", "source_record").alias("u"), "customer_id", "left")
     newer = F.struct(F.col("u.source_generation"), F.col("u.source_record")) > F.struct(

@@ -103,8 +103,10 @@ def onboarding_funnel(lines: DataFrame) -> DataFrame:
     """Per first-open day: new users, those who finished the tutorial, and those who then bought.
 
     Steps count in order of their event time, on whatever later day they fall. Repeated
-    events are merged before any join, so each user's first open meets few rows.
+    events are merged before any join, so each user's first open meets few rows. The
+    merged events are stored, so the lines are parsed once.
     """
+    session.checkpoint_root(lines.sparkSession)
     parsed = with_event_fields(lines.select("dt_folder", "line"))
     name = F.col("ev_event_name")
     events = (
@@ -112,6 +114,7 @@ def onboarding_funnel(lines: DataFrame) -> DataFrame:
         .where("ev_user_pseudo_id IS NOT NULL AND ev_event_timestamp IS NOT NULL")
         .groupBy(F.col("ev_user_pseudo_id").alias("user"), name.alias("name"), F.col("ev_event_timestamp").alias("at"))
         .agg(F.min("dt_folder").alias("dt_folder"))
+        .checkpoint(eager=True)
     )
     opened = events.where("name = 'first_open'").groupBy("user").agg(F.min(F.struct("at", "dt_folder")).alias("open"))
     later = (

@@ -61,8 +61,10 @@ def session_lengths(files: DataFrame) -> DataFrame:
     """Per day and platform: sessions and their mean, median, 90th percentile and longest length in seconds.
 
     A session lasts from its first ``session_start`` to its last ``user_engagement``.
-    Percentiles are exact: running counts over the distinct lengths.
+    Percentiles are exact: the whole second that holds one is found from the counts per
+    second, and only the lengths within that second are ranked.
     """
+    session.checkpoint_root(files.sparkSession)
     parsed = with_event_fields(event_file_lines(files).select("dt_folder", "line"))
     name, at = F.col("ev_event_name"), F.col("ev_event_timestamp")
     events = parsed.where(F.col("ev_valid") & name.isin("session_start", "user_engagement")).select(
@@ -84,21 +86,41 @@ def session_lengths(files: DataFrame) -> DataFrame:
         .where("start IS NOT NULL")
         .select("dt_folder", "platform", F.greatest(F.coalesce(F.col("end") - F.col("start"), F.lit(0)), F.lit(0)).alias("length"))
     )
+    lengths = sessions.groupBy("dt_folder", "platform", "length").agg(F.count("*").alias("n")).checkpoint(eager=True)
     group = Window.partitionBy("dt_folder", "platform")
-    lengths = (
-        sessions.groupBy("dt_folder", "platform", "length")
-        .agg(F.count("*").alias("n"))
-        .withColumn("up_to", F.sum("n").over(group.orderBy("length")))
+    seconds = (
+        lengths.groupBy("dt_folder", "platform", F.expr("length div 1000000").alias("second"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col("length") * F.col("n")).alias("time"), F.max("length").alias("longest"))
+        .withColumn("up_to", F.sum("n").over(group.orderBy("second")))
         .withColumn("total", F.sum("n").over(group))
     )
-    seconds = F.col("length") / 1e6
-    reached = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, seconds))
-    return lengths.groupBy(parse_date_key(F.col("dt_folder")).alias("dt"), "platform").agg(
+    holding = seconds.select("*", F.explode(F.array(F.lit(50), F.lit(90))).alias("percent")).where(
+        "up_to * 100 >= total * percent AND (up_to - n) * 100 < total * percent"
+    )
+    same_second = "l.dt_folder = h.dt_folder AND l.platform <=> h.platform AND l.length div 1000000 = h.second"
+    ranked = lengths.alias("l").join(holding.alias("h"), F.expr(same_second)).select(
+        "h.dt_folder", "h.platform", "percent", "total", "length", (F.col("h.up_to") - F.col("h.n")).alias("before"), "l.n"
+    )
+    within = F.sum("n").over(Window.partitionBy("dt_folder", "platform", "percent").orderBy("length"))
+    reached = ranked.withColumn("up_to", F.col("before") + within).where("up_to * 100 >= total * percent")
+    percentile = lambda percent: F.min(F.when(F.col("percent") == percent, F.col("length") / 1e6))
+    percentiles = reached.groupBy("dt_folder", "platform").agg(
+        percentile(50).alias("p50_seconds"), percentile(90).alias("p90_seconds")
+    )
+    totals = seconds.groupBy("dt_folder", "platform").agg(
         F.sum("n").alias("sessions"),
-        (F.sum(F.col("length") * F.col("n")) / F.sum("n") / 1e6).alias("mean_seconds"),
-        reached(50).alias("p50_seconds"),
-        reached(90).alias("p90_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        (F.sum("time") / F.sum("n") / 1e6).alias("mean_seconds"),
+        (F.max("longest") / 1e6).alias("max_seconds"),
+    )
+    joined = totals.alias("t").join(percentiles.alias("p"), F.expr("t.dt_folder = p.dt_folder AND t.platform <=> p.platform"))
+    return joined.select(
+        parse_date_key(F.col("t.dt_folder")).alias("dt"),
+        "t.platform",
+        "sessions",
+        "mean_seconds",
+        "p50_seconds",
+        "p90_seconds",
+        "max_seconds",
     )
 
 

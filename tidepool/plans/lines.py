@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool import session
 from tidepool.functions.text import append_suffix, replace_if_contains
-from tidepool.operators.udfs import flat_map_rows, map_rows, observe_rows
+from tidepool.operators.udfs import flat_map_rows, map_rows, run_observed
 from tidepool.sinks.files import read_written_lines, write_lines
 from tidepool.sources.objects import decoded, in_bucket, latest_per_name, object_lines
 from tidepool.tables import load
@@ -47,12 +47,6 @@ def rewrite_lines(lines: DataFrame, needle: str = NEEDLE, message: str = MESSAGE
     return lines.select(append_suffix(replace_if_contains(F.col("value"), needle, message), suffix).alias("value"))
 
 
-def copy_lines(lines: DataFrame, name: str = "copied_lines"):
-    """The lines unchanged, observed: returns the DataFrame and its Observation,
-    whose row count is reported once the first action on it completes."""
-    return observe_rows(lines.select("value"), name=name)
-
-
 def _write_and_return(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write the values as text into a new folder; return what the folder holds."""
     path = session.scratch_path(spark, purpose)
@@ -74,8 +68,8 @@ def rewrite_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copy_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the CSV exports as raw lines, counting the lines in flight."""
-    observed, _ = copy_lines(export_lines(_objects(spark, tables_dir)))
-    return _write_and_return(spark, observed, "copied")
+    lines = export_lines(_objects(spark, tables_dir)).select("value")
+    return run_observed(lines, lambda df: _write_and_return(spark, df, "copied"), name="copied_lines")
 
 
 def add_suffix(line: str | None) -> str | None:

@@ -35,8 +35,8 @@ HOLDOUT_PERCENT = 20
 def user_features(lines: DataFrame) -> DataFrame:
     """Activity features per id of the JSON-object lines.
 
-    Distinct days and platforms are sizes of per-user sets (bounded by the span
-    and the platform list), which keeps one aggregate instead of expanding rows.
+    Events are counted per user, day and platform first, so the sets that give a user's
+    distinct days and platforms see one row for each of those, not every event.
     """
     parsed = with_event_fields(lines.select("dt_folder", "line"))
     ev = parsed.filter(F.col("ev_valid") & F.col("ev_user_pseudo_id").isNotNull()).select(
@@ -47,15 +47,22 @@ def user_features(lines: DataFrame) -> DataFrame:
         F.get_json_object(F.col("ev_event_params"), "$.value").try_cast("double").alias("value"),
     )
     name = F.col("name")
-    feats = ev.groupBy("user_pseudo_id").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
+    counted = {
+        "purchases": "purchase",
+        "sessions": "session_start",
+        "ad_impressions": "ad_impression",
+        "level_ends": "level_end",
+        "screen_views": "screen_view",
+    }
+    daily = ev.groupBy("user_pseudo_id", "dt_folder", "platform").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(name == "purchase", F.col("value"))).alias("purchase_value"),
+        *[F.count_if(name == event).alias(feature) for feature, event in counted.items()],
+    )
+    feats = daily.groupBy("user_pseudo_id").agg(
+        *[F.sum(c).cast("double").alias(c) for c in ("events", *counted)],
+        F.coalesce(F.sum("purchase_value"), F.lit(0.0)).alias("purchase_value"),
         F.size(F.collect_set("dt_folder")).cast("double").alias("active_days"),
-        F.count_if(name == "purchase").cast("double").alias("purchases"),
-        F.coalesce(F.sum(F.when(name == "purchase", F.col("value"))), F.lit(0.0)).alias("purchase_value"),
-        F.count_if(name == "session_start").cast("double").alias("sessions"),
-        F.count_if(name == "ad_impression").cast("double").alias("ad_impressions"),
-        F.count_if(name == "level_end").cast("double").alias("level_ends"),
-        F.count_if(name == "screen_view").cast("double").alias("screen_views"),
         F.size(F.collect_set("platform")).cast("double").alias("platforms"),
     )
     return feats.withColumn("log_events", F.log1p("events"))

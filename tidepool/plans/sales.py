@@ -24,32 +24,36 @@ def _typed(name: str) -> Column:
     return text
 
 
-def store_sales(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed sales of the latest exports, and the rejected records with a ``reason``.
+def export_records(exports: DataFrame) -> DataFrame:
+    """Records of the latest exports as text, with the ``reason`` for rejecting one or NULL.
 
     Columns are found by header name, so their order and number may differ from file to
     file; one that a file lacks is NULL. A record with an unreadable number or time is
     rejected whole.
     """
     objects = decoded(latest_per_name(exports.withColumn("bucket", F.lit("tills"))))
-    rows = records(objects, SALES_COLUMNS)
     unreadable = [
         F.when(F.col(c).isNotNull() & _typed(c).isNull(), F.concat(F.lit(f"unreadable {c}: "), F.col(c)))
         for c in ("sold_at", *SALES_INTEGERS)
     ]
-    reason = F.coalesce(*unreadable)
-    sales = rows.where(reason.isNull()).select("generation", "record_no", *[_typed(c).alias(c) for c in SALES_COLUMNS])
-    return sales, rows.select("*", reason.alias("reason")).where("reason IS NOT NULL")
+    return records(objects, SALES_COLUMNS, cr_ends=False).select("*", F.coalesce(*unreadable).alias("reason"))
+
+
+def typed_sales(rows: DataFrame) -> DataFrame:
+    """The accepted rows of :func:`export_records`, typed."""
+    return rows.where("reason IS NULL").select("generation", "record_no", *[_typed(c).alias(c) for c in SALES_COLUMNS])
 
 
 def merge_store_exports_job(spark: SparkSession, tables_dir: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Replace the sales table and the table of rejected records."""
     session.configure(spark)
-    sales, rejected = store_sales(load(spark, tables_dir, "store_exports"))
+    session.checkpoint_root(spark)
+    # Stored, since both tables are written from it.
+    rows = export_records(load(spark, tables_dir, "store_exports")).checkpoint(eager=True)
     database = session.work_database(spark)
     table = table or f"{database}.store_sales"
-    replace_table(rejected, quarantine or f"{database}.store_sales_rejected")
-    replace_table(sales, table)
+    replace_table(rows.where("reason IS NOT NULL"), quarantine or f"{database}.store_sales_rejected")
+    replace_table(typed_sales(rows), table)
     return spark.table(table)
 
 
@@ -60,7 +64,8 @@ def customer_prefectures(objects: DataFrame, bucket: str = "etl-import", prefix:
     """
     chunks = decoded(latest_per_name(in_bucket(objects, bucket, prefix=prefix)), charset="Shift_JIS").where("decodable")
     headers = {english: japanese for japanese, english in MASTER_RENAMES.items()}
-    rows = records(chunks, [headers["customer_id"], headers["prefecture"]]).toDF("generation", "record_no", "id", "prefecture")
+    found = records(chunks, [headers["customer_id"], headers["prefecture"]], cr_ends=False)
+    rows = found.toDF("generation", "record_no", "id", "prefecture")
     return (
         rows.select("*", F.col("id").try_cast("bigint").alias("customer_id"))
         .where("customer_id IS NOT NULL")
@@ -84,5 +89,5 @@ def sales_by_prefecture(sales: DataFrame, prefectures: DataFrame) -> DataFrame:
 
 def sales_by_prefecture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    sales, _ = store_sales(load(spark, tables_dir, "store_exports"))
+    sales = typed_sales(export_records(load(spark, tables_dir, "store_exports")))
     return sales_by_prefecture(sales, customer_prefectures(load(spark, tables_dir, "landed_objects")))

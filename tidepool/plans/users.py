@@ -14,10 +14,6 @@ from tidepool.sinks.files import read_written_csv, write_csv
 from tidepool.sinks.tables import append_table, create_table_from, replace_table
 from tidepool.tables import load
 
-USERS_SCHEMA = (
-    "user_pseudo_id STRING, is_paid_user BOOLEAN, first_open_at TIMESTAMP_NTZ, country STRING, updated_at TIMESTAMP_NTZ"
-)
-
 
 def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
@@ -111,9 +107,6 @@ def format_date_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select("run_id", format_date_key(F.col("logical_date")).alias("folder"))
 
 
-RUNS_TABLE_SCHEMA = "run_id BIGINT NOT NULL, logical_date DATE NOT NULL, state STRING NOT NULL"
-
-
 def append_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the run log twice to a new table with required columns; the first
     append creates it."""

@@ -82,17 +82,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def work_database(spark: SparkSession) -> str:
-    """A database for this application's tables, stored under the checkpoint root.
+    """The database that holds the jobs' own tables (dau, quarantines, ...), in the warehouse.
 
-    Managed tables written by the jobs (dau, staging tables, quarantine, ...) go
-    here, so reruns within one application share them and separate applications
-    never collide with files left in a default warehouse folder. To keep tables from
-    one application to the next, name a database in ``spark.tidepool.database``.
+    Later applications on the same warehouse find the tables again, also with a catalog
+    that forgets them: see :func:`tidepool.sinks.tables.create_table`. It is named
+    ``tidepool``, or as ``spark.tidepool.database`` says.
     """
-    lasting = spark.conf.get("spark.tidepool.database", None)
-    if lasting:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {lasting}")
-        return lasting
+    name = spark.conf.get("spark.tidepool.database", "tidepool")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """A database for this application's one-off tables, stored under the checkpoint root."""
     app = re.sub(r"[^0-9a-zA-Z]", "_", spark.sparkContext.applicationId).lower()
     name = f"tidepool_{app}"
     location = f"{checkpoint_root(spark)}/warehouse"
@@ -102,4 +104,4 @@ def work_database(spark: SparkSession) -> str:
 
 def fresh_table(spark: SparkSession, base: str) -> str:
     """A qualified table name not used before, for staging and one-off tables."""
-    return f"{work_database(spark)}.{base}_{uuid.uuid4().hex[:12]}"
+    return f"{scratch_database(spark)}.{base}_{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -51,26 +51,61 @@ def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
     rebalanced(df, table).write.insertInto(table, overwrite=overwrite)
 
 
-def create_table(spark: SparkSession, table: str, schema: str, partitioned_by: list[str] | None = None, if_not_exists: bool = True) -> None:
-    """``CREATE TABLE`` with a declared schema (Parquet)."""
+def kept_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table's files where dropping the table leaves them, else None.
+
+    That is an external table's folder, or the one an earlier application filled: a
+    catalog in memory forgets its tables when their application ends, the files stay.
+    """
+    if table_exists(spark, table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            return None
+        return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    *database, name = table.lower().split(".")
+    root = spark.catalog.getDatabase(".".join(database) or spark.catalog.currentDatabase()).locationUri
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root, name)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return folder.toString() if files.exists(folder) else None
+
+
+def _create(spark: SparkSession, table: str, schema: str, partitioned_by: list[str] | None, folder: str | None) -> None:
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    guard = " IF NOT EXISTS" if if_not_exists else ""
-    spark.sql(f"CREATE TABLE{guard} {table} ({schema}) USING parquet{part}")
+    place = f" LOCATION '{folder}'" if folder else ""
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet{part}{place}")
+    if folder and partitioned_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+def create_table(spark: SparkSession, table: str, schema: str, partitioned_by: list[str] | None = None, if_not_exists: bool = True) -> None:
+    """``CREATE TABLE`` with a declared schema (Parquet).
+
+    Where an earlier application left the table's files (:func:`kept_folder`), the table
+    is registered over them, with their rows.
+    """
+    if not (if_not_exists and table_exists(spark, table)):
+        _create(spark, table, schema, partitioned_by, kept_folder(spark, table) if if_not_exists else None)
 
 
 def create_or_replace_table(spark: SparkSession, table: str, schema: str, partitioned_by: list[str] | None = None) -> None:
     """Reset a table to empty with a declared schema. Parquet tables have no
     atomic replace, so this is a drop followed by a create."""
+    folder = kept_folder(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    create_table(spark, table, schema, partitioned_by, if_not_exists=False)
+    _create(spark, table, schema, partitioned_by, folder)
+    if folder:
+        spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
 
 
 def append_table(df: DataFrame, table: str, required: Iterable[str] = (), partitioned_by: list[str] | None = None) -> None:
     """Append rows, creating the table on first use; NULL in a required column raises
     and adds nothing. Columns are matched by name."""
+    spark = df.sparkSession
+    if not table_exists(spark, table) and kept_folder(spark, table):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        create_table(spark, table, schema, partitioned_by)
     guarded = require_not_null(df, required)
     writer = guarded.write.mode("append").format("parquet")
-    if partitioned_by and not table_exists(df.sparkSession, table):
+    if partitioned_by and not table_exists(spark, table):
         writer = writer.partitionBy(*partitioned_by)
     writer.saveAsTable(table)
 
@@ -93,9 +128,16 @@ def overwrite_partitions(df: DataFrame, table: str, required: Iterable[str] = ()
             spark.conf.set(key, previous)
 
 
+def replacing_writer(df: DataFrame, table: str) -> DataFrameWriter:
+    """A writer whose ``saveAsTable(table)`` replaces the table, its files staying in their folder."""
+    writer = df.write.mode("overwrite").format("parquet")
+    folder = kept_folder(df.sparkSession, table)
+    return writer.option("path", folder) if folder else writer
+
+
 def replace_table(df: DataFrame, table: str) -> None:
     """Replace both the rows and the schema of ``table`` (created if missing)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    replacing_writer(df, table).saveAsTable(table)
 
 
 def create_table_from(df: DataFrame, table: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import date_key, iso_day
-from tidepool.functions.events import event_columns, parse_event_json
+from tidepool.functions.events import event_columns, parse_event_json, valid_event
 
 # Declared schema of the fields the jobs read from an event file.
 EVENT_FILE_SCHEMA = (
@@ -71,15 +71,23 @@ def with_event_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed event fields as columns ``ev_<name>`` (see
     :func:`tidepool.functions.events.event_columns`).
 
-    The line is parsed once into a hidden column and the fields are derived from
-    it; filters on the fields stay above the parse.
+    The line is parsed and its shape checked once, into hidden columns, and the fields
+    are derived from them; filters on the fields stay above the parse.
     """
-    parsed = lines.withColumn("__event_json", parse_event_json(F.col(line_col)))
-    fields = event_columns(F.col(line_col), F.col("__event_json"))
-    # The fields come out of a one-row generator: a filter on them cannot be
-    # pushed below it, so the JSON parse never runs a second time for them.
-    row = F.array(F.struct(*[c.alias(f"ev_{n}") for n, c in fields.items()]))
-    return parsed.select(*lines.columns, F.inline(row))
+    line, event = F.col(line_col), F.col("__event_json")
+    parsed = lines.withColumn("__event_json", parse_event_json(line))
+    checked = parsed.select("*", one_row(valid_event(line, event).alias("__valid")))
+    fields = event_columns(line, event, F.col("__valid"))
+    return checked.select(*lines.columns, one_row(*[c.alias(f"ev_{n}") for n, c in fields.items()]))
+
+
+def one_row(*columns: Column) -> Column:
+    """``columns`` out of a generator of one row.
+
+    A filter on them cannot be pushed below it and no later step copies them, so each is
+    computed once for a row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def active_ids(lines: DataFrame, keep_null: bool = False) -> DataFrame:

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tidepool.sources.objects import REPLACEMENT_CHAR
+
+# Holds a record that has a value its column's type cannot hold, where a schema names it.
+UNREAD = "_unread_record"
 
 CSV_READ_OPTIONS = {
+    "columnNameOfCorruptRecord": UNREAD,
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -50,9 +56,25 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_csv_encoded(spark: SparkSession, path: str, encoding: str = "Shift_JIS", schema=None) -> DataFrame:
-    """:func:`read_csv` decoding another charset (Shift-JIS by default)."""
-    return read_csv(spark, path, schema=schema, encoding=encoding)
+def read_csv_encoded(spark: SparkSession, path: str, encoding: str = "Shift_JIS", schema: StructType | str | None = None) -> DataFrame:
+    """:func:`read_csv` decoding another charset (Shift-JIS by default).
+
+    A byte that does not decode raises when its record is read. The reader turns such a
+    byte into U+FFFD, which only Unicode charsets can hold, so with those it stays.
+    """
+    if encoding.upper().startswith("UTF"):
+        return read_csv(spark, path, schema=schema, encoding=encoding)
+    if schema is not None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = StructType([*declared.fields, StructField(UNREAD, StringType())])
+    df = read_csv(spark, path, schema=schema, encoding=encoding)
+    if any(REPLACEMENT_CHAR in name for name in df.columns):
+        raise ValueError(f"the header of {path} does not decode as {encoding}")
+    # A number or date spoilt by the byte is NULL; its record is in the column UNREAD.
+    texts = [F.col(f"`{name}`").cast("string") for name in df.columns]
+    spoilt = F.contains(F.concat_ws("", *texts), F.lit(REPLACEMENT_CHAR))
+    fail = F.raise_error(F.lit(f"a record does not decode as {encoding}")).cast("boolean")
+    return df.filter(F.when(spoilt, fail).otherwise(F.lit(True))).drop(UNREAD)
 
 
 def read_csv_skip_rows(spark: SparkSession, path: str, skip: int, n_fields: int, encoding: str = "UTF-8") -> DataFrame:

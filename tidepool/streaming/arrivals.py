@@ -90,8 +90,21 @@ def ingest_on_arrival_job(spark: SparkSession, tables_dir: str, out: str | None
     )
 
 
-def enrich_csv(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str, table: str | None = None, file_glob: str | None = None, **params) -> None:
-    """CSV arrival job: enrich every accepted object into ``out_root`` (and ``table``)."""
+def enrich_csv(
+    spark: SparkSession,
+    source_dir: str,
+    out_root: str,
+    checkpoint: str,
+    table: str | None = None,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    **params,
+) -> None:
+    """CSV arrival job: enrich every accepted object into ``out_root`` (and ``table``).
+
+    A batch keeps its parsed records until both are written; ``max_files_per_trigger``
+    bounds it where many notification files wait, as on the first run.
+    """
     _check_outside(out_root, source_dir)
     if table is not None:
         create_table(spark, table, enriched_table_schema(params.get("column", "tag")), partitioned_by=["batch_id"])
@@ -99,7 +112,7 @@ def enrich_csv(spark: SparkSession, source_dir: str, out_root: str, checkpoint:
     def process(batch: DataFrame, batch_id: int) -> None:
         process_enrich_batch(batch, batch_id, out_root, table=table, **params)
 
-    run_available(landed_stream(spark, source_dir, file_glob), checkpoint, process)
+    run_available(landed_stream(spark, source_dir, file_glob, max_files_per_trigger), checkpoint, process)
 
 
 def enrich_csv_to_table(spark: SparkSession, source_dir: str, out_root: str, table: str, checkpoint: str, file_glob: str | None = None, **params) -> None:
@@ -152,11 +165,17 @@ def transcode_and_trim(spark: SparkSession, source_dir: str, out_root: str, chec
     run_available(landed_stream(spark, source_dir, file_glob), checkpoint, process)
 
 
-def transcode_and_trim_job(spark: SparkSession, tables_dir: str, out_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def transcode_and_trim_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str | None = None,
+    checkpoint: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
     """Transcode the Shift-JIS drops; returns the written CSVs read back."""
     session.configure(spark)
     out_root = out_root or session.scratch_path(spark, "transcoded")
-    quarantine = session.fresh_table(spark, "undecodable_objects")
+    quarantine = quarantine or session.fresh_table(spark, "undecodable_objects")
     transcode_and_trim(spark, tables_dir, out_root, checkpoint or session.scratch_path(spark, "transcode_checkpoint"), quarantine, file_glob="landed_objects.parquet")
     return read_transcoded_csv(spark, out_root)
 

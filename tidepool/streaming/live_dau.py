@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tidepool import session
 from tidepool.functions.dates import parse_date_key
-from tidepool.plans.dau import per_day_counts, replace_dau_days
-from tidepool.sinks.tables import create_table, insert_into
+from tidepool.plans.dau import build_user_counts, per_day_counts, replace_dau_days
+from tidepool.sinks.tables import create_table, drop_table, insert_into
 from tidepool.sources.events import day_active_pairs
 from tidepool.streaming.arrivals import run_available
 from tidepool.tables import load
@@ -39,8 +39,11 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
     return reader.parquet(source_dir)
 
 
-def update_days(spark: SparkSession, batch: DataFrame, users: DataFrame, active_table: str, dau_table: str) -> None:
-    """Fold one batch of lines into the active-id table and refresh its days in ``dau_table``."""
+def update_days(spark: SparkSession, batch: DataFrame, user_counts: DataFrame, active_table: str, dau_table: str) -> None:
+    """Fold one batch of lines into the active-id table and refresh its days in ``dau_table``.
+
+    ``user_counts`` comes from :func:`tidepool.plans.dau.build_user_counts`.
+    """
     session.checkpoint_root(spark)
     # The day keys of a batch are few (one per folder); filtering the state on
     # its partition column reads only the touched days.
@@ -55,7 +58,7 @@ def update_days(spark: SparkSession, batch: DataFrame, users: DataFrame, active_
     # pairs already present and adds nothing.
     insert_into(fresh.select("user_pseudo_id", "dt_folder"), active_table)
     touched = spark.table(active_table).filter(in_days)
-    counts = per_day_counts(touched, users)
+    counts = per_day_counts(touched, user_counts)
     rows = days.join(counts, "dt_folder", "left").select(
         parse_date_key(F.col("dt_folder")).alias("dt"),
         F.coalesce("paid_users", F.lit(0)).cast("bigint").alias("paid_users"),
@@ -65,29 +68,47 @@ def update_days(spark: SparkSession, batch: DataFrame, users: DataFrame, active_
 
 
 def dau_streaming(spark: SparkSession, source_dir: str, users: DataFrame, active_table: str, dau_table: str, checkpoint: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Process every line file landed since the last run, then stop."""
+    """Process every line file landed since the last run, then stop.
+
+    The users are reduced to one row per id once a run, in a table bucketed by id that
+    every micro-batch joins to.
+    """
     create_table(spark, active_table, ACTIVE_IDS_SCHEMA, partitioned_by=["dt_folder"])
+    user_counts = session.fresh_table(spark, "user_counts")
+    build_user_counts(spark, users, user_counts)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        update_days(spark, batch, users, active_table, dau_table)
+        update_days(spark, batch, spark.table(user_counts), active_table, dau_table)
 
-    run_available(line_stream(spark, source_dir, file_glob, max_files_per_trigger), checkpoint, process)
+    try:
+        run_available(line_stream(spark, source_dir, file_glob, max_files_per_trigger), checkpoint, process)
+    finally:
+        drop_table(spark, user_counts)
 
 
-def dau_streaming_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dau_streaming_job(
+    spark: SparkSession,
+    tables_dir: str,
+    active_table: str | None = None,
+    dau_table: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
     """Run the live count over the event lines in ``tables_dir``; return the dau
-    rows of every day the stream has seen."""
+    rows of every day the stream has seen.
+
+    Call it again with the same ``active_table``, ``dau_table`` and ``checkpoint`` to add
+    only what landed since; without them every call counts afresh.
+    """
     session.configure(spark)
-    db = session.work_database(spark)
-    active = session.fresh_table(spark, "dau_active_ids")
-    dau_table = f"{db}.dau"
+    active = active_table or session.fresh_table(spark, "dau_active_ids")
+    dau_table = dau_table or f"{session.work_database(spark)}.dau"
     dau_streaming(
         spark,
         tables_dir,
         load(spark, tables_dir, "app_users"),
         active,
         dau_table,
-        session.scratch_path(spark, "dau_stream_checkpoint"),
+        checkpoint or session.scratch_path(spark, "dau_stream_checkpoint"),
         file_glob="event_lines.parquet",
     )
     seen = spark.table(active).select(parse_date_key(F.col("dt_folder")).alias("dt")).distinct()
