@@ -29,7 +29,10 @@ from tidepool.llm.texts import DROP_SHUFFLES, small_batches, stored
 from tidepool.llm.token_counts import model_bytes
 
 # Parts of words a worker remembers before it starts afresh; it bounds memory, not results.
-REMEMBERED = 350_000
+REMEMBERED = 150_000
+# Rows in an Arrow batch of documents, and bytes of text encoded at a time.
+BATCH_ROWS = 2000
+SLICE = 1 << 20
 # The letters that begin a word, with the space before it, and the rest.
 WORD_PARTS = r"^(?P<letters>(?: \p{L}+)?)(?P<rest>(?s:.*))$"
 # A run is closed once it holds this many ids.
@@ -146,7 +149,7 @@ def _runs_of_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
             row = [shard, place, start, list(chain.from_iterable(doc_ids)), np.concatenate(lengths), packed]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
 
-        for batch in small_batches(batches, size=3 << 20):
+        for batch in small_batches(batches, size=SLICE):
             found, counts = words.encode(pc.fill_null(batch.column("text"), ""))
             doc_ids.append(batch.column("id").to_pylist())
             lengths.append(counts)
@@ -202,7 +205,8 @@ def write_token_files(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     encoded, size = _runs_of_ids(rows, tokenizer_json, end_id)
-    runs = stored(encoded, "token_ids", "zstd")
+    with session.scoped_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}):
+        runs = stored(encoded, "token_ids", "zstd")
     # One row for each different id, and one for each task: both are small.
     counted = _frequencies(runs, size).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, np.int64)
