@@ -104,3 +104,30 @@ def test_quarantine_rerun_replaces_days(spark):
 def test_a_named_database_lasts(spark):
     with session.scoped_conf(spark, {"spark.tidepool.database": "default"}):
         assert session.work_database(spark) == "default"
+
+
+def test_undecodable_bytes_raise(spark, tmp_path):
+    # Made up: one lead byte without its second byte, in a text or in a number.
+    header = "名前,年齢\n".encode("shift_jis")
+    (tmp_path / "good.csv").write_bytes(header + "表,7\nソ,x\n".encode("shift_jis"))
+    (tmp_path / "text.csv").write_bytes(header + b"a,1\nb\x81,2\n")
+    (tmp_path / "number.csv").write_bytes(header + b"a,1\nb,2\x81\n")
+    schema = "name string, age int"
+    for kind in (None, schema):
+        rows = read_csv_encoded(spark, str(tmp_path / "good.csv"), schema=kind)
+        assert len(rows.columns) == 2
+        assert [r[0] for r in rows.collect()] == ["表", "ソ"]
+        for name in ("text.csv", "number.csv"):
+            with pytest.raises(Exception, match="does not decode"):
+                read_csv_encoded(spark, str(tmp_path / name), schema=kind).count()
+
+
+def test_a_missing_day_folder_raises(spark, small):
+    table = session.fresh_table(spark, "dau")
+    with pytest.raises(FileNotFoundError):
+        dau.dau_strict_job(spark, small, "20250101", table)
+    with pytest.raises(FileNotFoundError):
+        dau.load_json_to_table_job(spark, small, "20250101")
+    with pytest.raises(FileNotFoundError):
+        activity.insert_select_job(spark, small, "2025-01-01")
+    assert not spark.catalog.tableExists(table)

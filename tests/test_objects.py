@@ -7,7 +7,7 @@ import io
 import pytest
 
 from tidepool import session
-from tidepool.plans import drops
+from tidepool.plans import drops, sales
 from tidepool.sources.objects import LANDED_SCHEMA
 from tidepool.tables import load
 
@@ -118,6 +118,26 @@ def test_master_raises_on_undecodable_chunk(spark):
         drops.master_rows(broken)
 
 
+def test_a_lone_carriage_return_stays_in_its_field(spark, tmp_path):
+    # Made-up records; only LF and CRLF end one.
+    def landed(bucket, name, text):
+        body = text.encode("shift_jis")
+        row = (1, bucket, name, "text/csv", len(body), dt.datetime(2024, 3, 1), bytearray(body))
+        return spark.createDataFrame([row], LANDED_SCHEMA)
+
+    drop = landed("sjis-drop", "a.csv", "x,y\r\n1\r2,b\r\r\n3,c\n")
+    recs, _ = drops.transcode_records(drop)
+    assert [tuple(r)[2:4] for r in drops.transcoded_rows(recs).collect()] == [("1\r2", "b\r"), ("3", "c")]
+    drops.process_transcode_batch(drop, 0, str(tmp_path / "out"))
+    back = drops.read_transcoded_csv(spark, str(tmp_path / "out")).orderBy("row_index").collect()
+    assert [tuple(r)[1:4] for r in back] == [(0, "1\r2", "b\r"), (1, "3", "c")]
+    master = landed("etl-import", "master/a.csv", "顧客 Id,名前\n1,表\rソ\n2,b\n")
+    assert [(r["customer_id"], r["name"]) for r in drops.master_rows(master).collect()] == [(1, "表\rソ"), (2, "b")]
+    exports = landed("tills", "a.csv", "order_id,amount,note\no1,5,a\rb\no2,6,\n").drop("bucket")
+    rows = sales.typed_sales(sales.export_records(exports)).collect()
+    assert [(r["order_id"], r["amount"], r["note"]) for r in rows] == [("o1", 5, "a\rb"), ("o2", 6, None)]
+
+
 def test_transfer_types_from_table(spark, small):
     rows = drops.transfer_csv_to_table_job(spark, small)
     kinds = dict(rows.dtypes)

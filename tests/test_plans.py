@@ -126,6 +126,7 @@ def test_parse_and_decode_run_once(spark, small):
     for df in (D.dau(lines, users, "20240315"), activity.distinct_keys_job(spark, small), D.approx_mau(lines)):
         text = simple_plan(df)
         assert text.count("from_json(") == 1, text
+        assert text.count("jsonObjectKeys(") == 1, text
     recs, rejected = drops.transcode_records(objects)
     for df in (drops.transcoded_rows(recs), rejected, drops.read_csv_objects(objects)):
         text = simple_plan(df)

@@ -42,6 +42,14 @@ def test_arrival_jobs_resume(spark, small):
     assert arrivals.enrich_csv_job(spark, small, *places).count() == first > 0
 
 
+def test_live_dau_job_resumes(spark, small):
+    places = [session.fresh_table(spark, "active"), session.fresh_table(spark, "dau_live"), session.scratch_path(spark, "resume")]
+    first = sorted(live_dau.dau_streaming_job(spark, small, *places).collect())
+    ids = spark.table(places[0]).count()
+    assert sorted(live_dau.dau_streaming_job(spark, small, *places).collect()) == first
+    assert spark.table(places[0]).count() == ids > 0
+
+
 def test_output_inside_the_watched_folder_is_refused(spark, small):
     with pytest.raises(ValueError):
         arrivals.enrich_csv(spark, small, f"{small}/out", session.scratch_path(spark, "refused"))

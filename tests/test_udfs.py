@@ -1,9 +1,11 @@
 """Hosts of opaque Python logic equal their Column-expression twins, on empty input too."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tidepool.operators.aggregates import count_truthy
-from tidepool.operators.udfs import combine, filter_rows, flat_map_rows, map_rows, observe_rows
+from tidepool.operators.udfs import combine, filter_rows, flat_map_rows, log_rows, map_rows, observe_rows, run_observed
 from tidepool.plans.lines import rewrite_lines, rewrite_generator, add_suffix, suffix_lines
 from tidepool.plans.users import PaidFreeCounter, is_paid
 
@@ -54,3 +56,23 @@ def test_observe_reports_row_count_once(spark):
             break
         time.sleep(0.1)
     assert seen == [13]
+
+
+def test_each_observed_run_is_reported(spark):
+    seen = []
+    df = spark.range(13)
+    assert run_observed(df, lambda d: d.count(), report=seen.append) == 13
+    assert len(run_observed(df, lambda d: d.collect(), report=seen.append)) == 13
+    run_observed(df.limit(0), lambda d: d.collect(), report=seen.append)
+    assert seen == [13, 13, 0]
+
+
+def test_rows_are_logged_outside_the_driver(spark, tmp_path):
+    def emit(message):
+        with open(tmp_path / str(os.getpid()), "a") as f:
+            f.write(message + "\n")
+
+    log_rows(spark.range(4), "row", emit)
+    written = {int(p.name): p.read_text() for p in tmp_path.iterdir()}
+    assert os.getpid() not in written
+    assert sorted("".join(written.values()).split("\n"))[1:] == [f"row: {{'id': {i}}}" for i in range(4)]
