@@ -14,6 +14,7 @@ length holds one. Equal strings hold the same anchor at the same place.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.blind_trie import sorted_rows
-from tidepool.llm.texts import small_batches, stored, text_view
+from tidepool.llm.texts import discard, small_batches, stored, text_view
 
 LENGTH = 200
 GRAM = 32  # bytes that are hashed at each place
@@ -252,23 +253,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = "row long, at long, key long, digest binary, before int, after int, bytes binary"
     around = rows.join(places, "row").select("row", "text", "found").mapInArrow(_surroundings, schema)
     around = stored(around, "surroundings", "zstd")
+    discard(found, twice)
     shown = around.where("bytes IS NOT NULL")
     crowds = shown.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key")
     crowds = stored(crowds, "crowds")
     crowded = not crowds.isEmpty()
     few = distinct_surroundings(shown.join(crowds, "key", "left_anti") if crowded else shown)
     reach = few.repartition("key").mapInArrow(_solve, "digest binary, left long, right long")
-    reach = stored(reach, "reach")
+    reaches = [stored(reach, "reach")]
     if crowded:
         many = distinct_surroundings(shown.join(crowds, "key", "left_semi"))
-        reach = reach.union(stored(crowded_reach(many), "crowded-reach"))
+        reaches.append(stored(crowded_reach(many), "crowded-reach"))
     spans = (
         around.select("row", "at", "digest")
-        .join(reach, "digest")
+        .join(functools.reduce(DataFrame.union, reaches), "digest")
         .groupBy("row")
         .agg(F.collect_set(F.struct((F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))).alias("spans"))
     )
-    kept = rows.join(stored(spans, "spans"), "row", "left").select("id", "text", "spans")
+    spans = stored(spans, "spans")
+    discard(around, crowds, *reaches)
+    kept = rows.join(spans, "row", "left").select("id", "text", "spans")
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return kept.select(F.col("id").cast("long").alias("id"), "text", "spans").mapInArrow(_remove, schema).withColumnRenamed("id", id_col)
 

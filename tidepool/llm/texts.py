@@ -73,3 +73,11 @@ def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataF
     with session.scoped_conf(spark, DROP_SHUFFLES):
         df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables of :func:`stored` once no later step reads them."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(table.inputFiles()[0]).getParent()
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
