@@ -94,6 +94,57 @@ def test_session_lengths(spark, request, tables):
         assert got[key] == pytest.approx((len(lengths), sum(lengths) / len(lengths), at(50), at(90), lengths[-1]))
 
 
+def plain_sessions(spark, tables):
+    """Start, length and views of every session."""
+    starts, ends, views = defaultdict(list), defaultdict(list), defaultdict(set)
+    for _, events in file_events(spark, tables):
+        for e in events or ():
+            params = e.get("event_params") or {}
+            key = (e.get("user_pseudo_id"), e.get("platform"), params.get("ga_session_id"))
+            if key[0] is None or key[2] is None or e.get("event_timestamp") is None:
+                continue
+            at = int(e["event_timestamp"])
+            if e.get("event_name") == "session_start":
+                starts[key].append(at)
+            elif e.get("event_name") == "user_engagement":
+                ends[key].append(at)
+            elif e.get("event_name") == "screen_view" and params.get("firebase_screen") is not None:
+                views[key].add((at, params["firebase_screen"]))
+    return [(min(s), max(0, max(ends[key], default=0) - min(s)), sorted(views[key])) for key, s in starts.items()]
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_concurrent_sessions(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    hour, moments = 3_600_000_000, Counter()
+    for start, length, _ in plain_sessions(spark, tables):
+        moments[start] += 1
+        moments[start + length + 1] -= 1
+    for h in range(min(moments) // hour, max(moments) // hour + 1):
+        moments[h * hour] += 0
+    open_now, peaks = 0, {}
+    for at in sorted(moments):
+        open_now += moments[at]
+        if open_now > peaks.get(at // hour, (0,))[0]:
+            peaks[at // hour] = (open_now, at)
+    moment = lambda micros: dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    want = {(moment(h * hour), n, moment(at)) for h, (n, at) in peaks.items()}
+    assert {tuple(r) for r in event_files.concurrent_sessions_job(spark, tables).collect()} == want
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_screen_flow(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    moves, within = Counter(), Counter()
+    for _, _, views in plain_sessions(spark, tables):
+        screens = [None, *(screen for _, screen in views), None]
+        found = Counter(zip(screens, screens[1:])) if views else {}
+        moves.update(found)
+        within.update(set(found))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in event_files.screen_flow_job(spark, tables).collect()}
+    assert got == {pair: (n, within[pair]) for pair, n in moves.items()}
+
+
 def split_records(text):
     """Records of a CSV in which a quote counts only at the start of a field."""
     records, fields, i = [], [], 0
@@ -152,6 +203,23 @@ def test_store_exports(spark, request, tables):
     assert sum(r["customers"] for r in per_prefecture) == len({r[4] for r in want} - {None})
 
 
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_customer_segments(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    customers = defaultdict(list)
+    for row in plain_sales(spark, tables):
+        if row[4] is not None:
+            customers[row[4]].append(row)
+    never = dt.datetime.min
+    values = {
+        c: (max(r[3] or never for r in rows), len(rows), sum(r[7] or 0 for r in rows)) for c, rows in customers.items()
+    }
+    columns = [sorted(v[i] for v in values.values()) for i in range(3)]
+    score = lambda i, value: 1 + 5 * columns[i].index(value) // len(values)
+    want = {(c, v[0] if v[0] != never else None, *v[1:], *(score(i, v[i]) for i in range(3))) for c, v in values.items()}
+    assert {tuple(r) for r in sales.customer_segments_job(spark, tables).collect()} == want
+
+
 def test_master_of_latest_record_decides(spark):
     # Made up: an id repeats, and a later chunk does not decode.
     chunk = lambda *rows: "\r\n".join(["都道府県,顧客 Id", *rows]).encode("shift_jis")
@@ -201,6 +269,31 @@ def test_onboarding_funnel(spark, request, tables):
     assert got == dict(want)
 
 
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_cohort_revenue(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    opens, purchases, last = {}, {}, ""
+    for row in load(spark, tables, "event_lines").select("dt_folder", "line").collect():
+        folder, last = row["dt_folder"], max(last, row["dt_folder"])
+        e = one_object(row["line"]) if row["line"] else None
+        if not e or e.get("user_pseudo_id") is None or e.get("event_timestamp") is None:
+            continue
+        user, at, params = str(e["user_pseudo_id"]), int(e["event_timestamp"]), e.get("event_params") or {}
+        if e.get("event_name") == "first_open":
+            opens[user] = min(opens.get(user, (at, folder)), (at, folder))
+        elif e.get("event_name") == "purchase" and params.get("currency") == "JPY" and type(params.get("value")) in (int, float):
+            purchases[row["line"]] = (user, at, params["value"], min(folder, purchases.get(row["line"], (0, 0, 0, folder))[3]))
+    want = {}
+    for dt_ in {folder for _, folder in opens.values()}:
+        users = {user for user, (_, folder) in opens.items() if folder == dt_}
+        own = [(u, max(0, (day(f) - day(dt_)).days), v) for u, at, v, f in purchases.values() if u in users and at >= opens[u][0]]
+        for age in range((day(last) - day(dt_)).days + 1):
+            by_then = [(u, v) for u, a, v in own if a <= age]
+            want[day(dt_), age] = (len(users), len({u for u, _ in by_then}), pytest.approx(sum(v for _, v in by_then)))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in engagement.cohort_revenue_job(spark, tables).collect()}
+    assert got == want
+
+
 def test_churn_risk_ranks_leavers_first_and_reads_no_later_day(spark, data_root):
     lines = load(spark, f"{data_root}/sf0.01", "event_lines")
     scores = {r[0]: r[1] for r in churn.churn_risk(lines, "20240323").collect()}

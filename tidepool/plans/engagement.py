@@ -7,7 +7,7 @@ for revenue, so repeated lines and re-uploaded files never count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool import session
@@ -137,3 +137,60 @@ def onboarding_funnel(lines: DataFrame) -> DataFrame:
 def onboarding_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     return onboarding_funnel(load(spark, tables_dir, "event_lines"))
+
+
+def cohort_revenue(lines: DataFrame, currency: str = "JPY") -> DataFrame:
+    """Per first-open day and age in days: its users, how many have bought by that age, and for how much.
+
+    Counts purchases in ``currency`` with a number as their value, from the user's first
+    open on. Equal lines are one purchase, on their earliest day. Ages run to the last day
+    folder, with or without purchases.
+    """
+    session.checkpoint_root(lines.sparkSession)
+    parsed = with_event_fields(lines.select("dt_folder", "line"))
+    name, params = F.col("ev_event_name"), F.try_parse_json("ev_event_params")
+    value = F.try_variant_get(params, "$.value", "variant")
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    bought = (name == "purchase") & (F.try_variant_get(params, "$.currency", "string") == currency) & is_number
+    events = (
+        parsed.where(F.col("ev_valid") & name.isin("first_open", "purchase"))
+        .where("ev_user_pseudo_id IS NOT NULL AND ev_event_timestamp IS NOT NULL")
+        .select(
+            "dt_folder",
+            F.col("ev_user_pseudo_id").alias("user"),
+            F.col("ev_event_timestamp").alias("at"),
+            (name == "first_open").alias("opens"),
+            F.when(bought, F.try_variant_get(value, "$", "double")).alias("value"),
+            F.when(name == "purchase", F.col("line")).alias("line"),
+        )
+        .where("opens OR value IS NOT NULL")
+        .groupBy("user", "at", "opens", "value", "line")
+        .agg(F.min("dt_folder").alias("dt_folder"))
+        .checkpoint(eager=True)
+    )
+    first = F.min(F.struct("at", parse_date_key(F.col("dt_folder")).alias("dt"))).alias("first")
+    opened = events.where("opens").groupBy("user").agg(first).select("user", F.col("first.at").alias("start"), "first.dt")
+    age = F.greatest(F.datediff(parse_date_key(F.col("dt_folder")), F.col("dt")), F.lit(0)).alias("age")
+    spent = (
+        events.where("NOT opens")
+        .join(opened, "user")
+        .where("at >= start")
+        .groupBy("dt", "user", age)
+        .agg(F.sum("value").alias("value"))
+        .withColumn("new", F.col("age") == F.min("age").over(Window.partitionBy("dt", "user")))
+        .groupBy("dt", "age")
+        .agg(F.count_if("new").alias("buyers"), F.sum("value").alias("revenue"))
+    )
+    last = parse_date_key(F.lit(lines.agg(F.max("dt_folder")).first()[0]).cast("string"))
+    ages = opened.groupBy("dt").agg(F.count("*").alias("users")).select(
+        "dt", "users", F.explode(F.sequence(F.lit(0), F.datediff(last, F.col("dt")))).alias("age")
+    )
+    up_to = lambda c, none: F.sum(F.coalesce(F.col(c), none)).over(Window.partitionBy("dt").orderBy("age")).alias(c)
+    return ages.join(spent, ["dt", "age"], "left").select(
+        "dt", F.col("age").cast("bigint").alias("age"), "users", up_to("buyers", F.lit(0)), up_to("revenue", F.lit(0.0))
+    )
+
+
+def cohort_revenue_job(spark: SparkSession, tables_dir: str, currency: str = "JPY") -> DataFrame:
+    session.configure(spark)
+    return cohort_revenue(load(spark, tables_dir, "event_lines"), currency)

@@ -1,8 +1,8 @@
-"""Till exports: one typed sales table, and sales per customer prefecture."""
+"""Till exports: one typed sales table, sales per customer prefecture, and customer scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidepool import session
@@ -87,6 +87,59 @@ def sales_by_prefecture(sales: DataFrame, prefectures: DataFrame) -> DataFrame:
     )
 
 
+def lower_counts(rows: DataFrame, column: str) -> DataFrame:
+    """Per distinct ``value`` of a column: ``lower``, how many rows have a lower one. NULL is the lowest.
+
+    The values are sorted over all tasks. Only the number of rows in each task's range
+    comes together in one place.
+    """
+    ranges = (
+        rows.groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("n"))
+        .repartitionByRange("value")
+        .select("value", "n", F.spark_partition_id().alias("range"))
+        .checkpoint(eager=True)
+    )
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    before = ranges.groupBy("range").agg(F.sum("n").alias("n")).select("range", earlier(Window.orderBy("range")).alias("before"))
+    within = earlier(Window.partitionBy("range").orderBy("value"))
+    return ranges.join(before, "range").select("value", (F.col("before") + within).alias("lower"))
+
+
+def customer_segments(sales: DataFrame) -> DataFrame:
+    """Per customer: last purchase, number of sales and amount, each with a score from 1 to 5.
+
+    A score is the fifth of all customers that a value falls in, 5 being the latest, most
+    or highest; equal values have equal scores. Sales without a customer are left out.
+    """
+    session.checkpoint_root(sales.sparkSession)
+    customers = (
+        sales.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(
+            F.max("sold_at").alias("last_sold_at"),
+            F.count("*").alias("sales"),
+            F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"),
+        )
+        .checkpoint(eager=True)
+    )
+    total = max(1, customers.count())
+    scored = customers
+    for score, column in {"recency": "last_sold_at", "frequency": "sales", "monetary": "amount"}.items():
+        lower = lower_counts(customers, column)
+        joined = scored.join(lower, F.col(column).eqNullSafe(F.col("value")))
+        scored = joined.select(*scored.columns, F.expr(f"1 + 5 * lower div {total}").alias(score))
+    return scored
+
+
+def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.configure(spark)
+    return customer_segments(typed_sales(export_records(load(spark, tables_dir, "store_exports"))))
+
+
 def sales_by_prefecture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     sales = typed_sales(export_records(load(spark, tables_dir, "store_exports")))
