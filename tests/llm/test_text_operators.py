@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -232,27 +233,67 @@ def test_likeness_sees_short_shared_passages_and_their_order(spark):
     assert near[5] == pytest.approx(0.5, abs=0.01)
 
 
-def test_suffix_tree_is_a_distribution_and_counts_words(docs, texts, no_docs):
+def tree_scores(words, learned):
+    """What ``suffix_tree_scores`` must return as ``score``, from plain dictionaries."""
+    depth, weight = suffix_tree.DEPTH, suffix_tree.SHORTER_WEIGHT
+    contexts = lambda own, i: [tuple((["\n"] + own)[i + 1 - d : i + 1]) for d in range(min(depth, i + 1) + 1)]
+    following = defaultdict(Counter)
+    for key in learned:
+        for i, word in enumerate(words[key]):
+            for context in contexts(words[key], i):
+                following[context][word] += 1
+    total, distinct = following[()].total(), len(following[()])
+
+    def chances(own, i, off, kept):
+        p = (following[()][own[i]] - off + 1) / (total - off + distinct + 1)
+        yield (), p
+        for context in contexts(own, i)[1:]:
+            if kept is None or context in kept:
+                seen = following[context]
+                p = (seen[own[i]] - off + weight * p) / (seen.total() - off + weight)
+            yield context, p
+
+    saved = Counter()
+    for key in learned:
+        for i in range(len(words[key])):
+            steps = list(chances(words[key], i, 1, None))
+            for (_, shorter), (context, p) in zip(steps, steps[1:], strict=False):
+                saved[context] += math.log2(p / shorter)
+    kept = {c for c, bits in saved.items() if bits >= suffix_tree.LEAST_DIVERGENCE * following[c].total()}
+    assert {len(c) for c in kept} == set(range(1, depth + 1))
+    return {
+        key: sum(math.log10(list(chances(own, i, 0, kept))[-1][1]) for i in range(len(own))) for key, own in words.items()
+    }
+
+
+def test_suffix_tree_scores_equal_a_tree_of_dictionaries(docs, texts, no_docs, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 20_000)  # several blocks and buckets
     got = by_id(suffix_tree.suffix_tree_scores(docs, F.col("doc_id") % 4 != 0))
     words = {i: re.findall("[^ \t-\r]+", t.replace("O", "o")) + ["\n"] for i, t in texts.items()}
     known = Counter(w for i, own in words.items() if i % 4 for w in own)
     total = sum(known.values())
+    scores = tree_scores(words, [i for i in words if i % 4])
     for i, own in words.items():
         base = sum(math.log10((known[w] + 1) / (total + len(known) + 1)) for w in own)
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(own), sum(w in known for w in own), total)
-        assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
+        assert got[i]["base_score"] == pytest.approx(base)
+        assert got[i]["score"] == pytest.approx(scores[i])
     assert suffix_tree.suffix_tree_scores(no_docs, F.lit(True)).count() == 0
-
-
-def test_suffix_automaton_sums_to_one():
-    data = b"\n" * 5 + b"abab abba\nabab\n" * 50
-    rows = Counter(
-        (d, int.from_bytes(data[i - d : i], "big"), data[i]) for i in range(5, len(data)) for d in range(6)
-    )
-    tree = suffix_tree.build_automaton(np.array([(*k, n) for k, n in rows.items()]))
-    unseen = 256 - (tree.score.shape[1] - 1)
-    mass = 10.0 ** tree.score.astype(float)
-    assert np.allclose(mass[:, :-1].sum(axis=1) + unseen * mass[:, -1], 1, atol=1e-4)
+    unlearned = suffix_tree.suffix_tree_scores(docs, F.lit(None).cast("boolean")).select("score", "n_known").distinct()
+    assert [tuple(r) for r in unlearned.collect()] == [(0, 0)]
+
+
+def test_suffix_tree_predictions_sum_to_one():
+    texts = ["a b a b", "a b b a", "a b a b", "a b"] * 9
+    # Every word after the same beginning: the learned texts come first and are the only ones counted.
+    runs = suffix_tree.runs_of([pa.array(texts + ["a b a", "a b b", "a b", "a b unseen"])])
+    learned = np.arange(runs.at.shape[1]) < runs.starts[len(texts)]
+    counts = sum(np.bincount(at, learned, len(runs.keys)) for at in runs.at)
+    counts[0] = 0
+    kept = np.ones(len(counts), bool)
+    third = runs.starts[len(texts) :] + 2
+    for p in suffix_tree.predictions(runs, counts, (int(learned.sum()), 3), kept):
+        assert p[third].sum() == pytest.approx(1)
 
 
 def test_mixing_meets_its_limits(spark, no_docs):

@@ -1,214 +1,217 @@
-"""Score texts with a probabilistic suffix tree over bytes.
+"""Score texts with a probabilistic suffix tree over words.
 
-The tree keeps a context, up to five bytes long, only where it changes the
-distribution of the next byte. A text is scored by the automaton of the kept
-contexts: its state is always the longest one that ends at the current byte.
+The tree's contexts are the last one to ``DEPTH`` words. A context is kept only where it
+changes the prediction of the next word; each kept one is smoothed towards the next
+shorter, and a word is scored in the longest kept context that ends before it.
 
-A text counts as its words, A to Z in lower case, with one space between them and an
-end mark. Words are also scored one by one by their corpus frequency, as a baseline.
+A text counts as its words, A to Z in lower case, and an end mark. Words are also scored
+one by one by their corpus frequency, as a baseline.
+
+The tree is never gathered in one place. It is spread over buckets by the hash of a
+context and its next word, and each block of texts asks the buckets for what it holds.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.texts import lowered, small_batches, stored, text_view
+from tidepool.llm.texts import IS_SPACE, small_batches, stored, text_view
 
-DEPTH = 5
-END = 10  # the line feed: never part of a word, so it can end a text
-# A context must make up this share of all contexts of its length. It bounds the tree
-# to DEPTH / LEAST_SHARE contexts, whatever the size of the corpus.
-LEAST_SHARE = 2e-5
-# Bits by which a context must change the next byte's distribution to be kept.
+DEPTH = 2  # at most 3: two bits of a run's key hold its length
+END = np.uint64(0x5DEECE66D1CE4E5B)  # stands for the end of a text among the words' hashes
+# Bits by which a context must improve the prediction of the words after it, on average.
 LEAST_DIVERGENCE = 0.01
+# Weight, in words, of the shorter context's prediction within a longer one's.
+SHORTER_WEIGHT = 300.0
+
+BLOCK_BYTES = 8 << 20  # text that asks as one; there are as many buckets as blocks
+
+# A word's hash is the sum of its bytes' values, each times a power of the base that tells its place.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BYTE_VALUES = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
+BYTE_VALUES[IS_SPACE] = 0
 
-BLOCK_BYTES = 8 << 20  # text scored in one group
-LANES = 1 << 14
-MOST_WORDS = 1_000_000  # distinct words that a task counts before it passes them on
+ASKED = "block long, bucket long, keys binary, numbers binary"
+ANSWERED = "block long, bucket long, sums binary, n_words long, n_distinct long"
+SCORED = "id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def texts_as_words(column: pa.Array) -> Iterator[list[bytes]]:
-    """Each row's words: what stands between ASCII white space, A to Z in lower case."""
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, each text ended by ``END``, and the number of them in each text.
+
+    Words are what stands between ASCII white space, A to Z in lower case.
+    """
     raw, offsets = text_view(column)
-    data, at = lowered(raw).tobytes(), offsets.tolist()
-    return (data[s:e].split() for s, e in zip(at, at[1:], strict=False))
+    solid = ~IS_SPACE[raw]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    starts = offsets[:-1][offsets[:-1] < len(raw)]
+    begins[starts] = solid[starts]
+    first = np.flatnonzero(begins)
+    ends = np.searchsorted(first, offsets[1:])
+    hashes = np.empty(0, np.uint64)
+    if len(first):
+        length = np.diff(np.append(first, len(raw)))
+        place = np.arange(first[0], len(raw)) - np.repeat(first, length)
+        factor = np.cumprod(np.full(length.max(), BASE))[place]
+        hashes = np.add.reduceat(BYTE_VALUES[raw[first[0] :]] * factor, first - first[0])
+    return np.insert(hashes, ends, END), np.diff(ends, prepend=0) + 1
 
 
-def symbols(texts: Iterator[list[bytes]]) -> bytes:
-    return b"".join(b" ".join(words) + b"\n" for words in texts)
+@dataclass
+class Runs:
+    """All runs of 1 to ``DEPTH + 1`` words of some texts.
 
+    ``keys`` are the distinct runs' hashes in order. ``at[k]`` gives, for each word, the
+    place in ``keys`` of the run of k + 1 words that ends with it, ``before[k]`` that of
+    the k + 1 words before it. A text is preceded by one end mark; runs that would reach
+    further back have place 0, which stands for no run.
+    """
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over column ``text``; the end mark counts as a word."""
+    keys: np.ndarray
+    at: np.ndarray
+    before: np.ndarray
+    starts: np.ndarray
+
+
+def runs_of(columns: Iterable[pa.Array]) -> Runs:
+    hashes, sizes = zip(*map(word_hashes, columns), strict=True)
+    word, sizes = np.concatenate([[END], *hashes]), np.concatenate(sizes)
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(word) - 1) - np.repeat(starts, sizes)
+
+    run, keys = word, []
+    for k in range(DEPTH + 1):
+        if k:
+            run = np.r_[np.uint64(0), (run[:-1] ^ run[:-1] >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word[1:]]
+            run = (run ^ run >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        key = run & ~np.uint64(3) | np.uint64(k)
+        if k:
+            key[0] = 0
+            key[1:][place < k - 1] = 0
+        keys.append(key)
+    distinct, at = np.unique(np.concatenate([np.zeros(1, np.uint64), *keys]), return_inverse=True)
+    at = at[1:].astype(np.int32).reshape(DEPTH + 1, -1)
+    before = at[:DEPTH, :-1].copy()
+    before[1:, starts] = 0
+    return Runs(distinct, at[:, 1:], before, starts)
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ordered keys as their differences, all first bytes, then all second ones: these compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _question(block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.Table:
+    """One row for each bucket that holds any of the ordered ``keys``."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    first = np.unique(bucket, return_index=True)[1]
+    parts = [slice(s, e) for s, e in zip(first, np.append(first, len(keys))[1:], strict=True)]
+    return pa.table(
+        {
+            "block": pa.array([block] * len(parts), pa.int64()),
+            "bucket": pa.array(bucket[first].astype(np.int64)),
+            "keys": pa.array([_packed(keys[p]) for p in parts], pa.binary()),
+            "numbers": pa.array([numbers[p].tobytes() for p in parts], pa.binary()),
+        }
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
 
-        def flush() -> pa.RecordBatch:
-            out = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(out, names=["word", "n"])
+def _sums(asked: pa.Table) -> pa.Table:
+    """Add up each key's numbers over all blocks; every block gets the sums of its keys, in their order."""
+    parts = [_unpacked(k) for k in asked.column("keys").to_pylist()]
+    numbers = np.concatenate([np.frombuffer(n, np.float64) for n in asked.column("numbers").to_pylist()])
+    keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+    sums = np.bincount(at, numbers, len(keys))
+    words = sums[(keys & np.uint64(3) == 0) & (sums > 0)]
+    told = sums[at]
+    ends = np.cumsum([len(p) for p in parts])
+    once = [0] * (len(parts) - 1)
+    return pa.table(
+        {
+            "block": asked.column("block"),
+            "bucket": asked.column("bucket"),
+            "sums": pa.array([told[e - len(p) : e].tobytes() for p, e in zip(parts, ends, strict=True)], pa.binary()),
+            "n_words": pa.array([round(words.sum()), *once], pa.int64()),
+            "n_distinct": pa.array([len(words), *once], pa.int64()),
+        }
+    )
 
-        for batch in small_batches(batches):
-            for words in texts_as_words(batch.column("text")):
-                counts.update(words)
-            counts[b"\n"] += batch.num_rows
-            if len(counts) > MOST_WORDS:
-                yield flush()
-        if counts:
-            yield flush()
 
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _answer(answers: pa.Table, column: str = "sums") -> np.ndarray:
+    rows = answers.filter(pc.is_valid(answers.column(column))).sort_by("bucket")
+    return np.frombuffer(b"".join(rows.column(column).to_pylist()), np.float64)
 
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    return key[first], np.add.reduceat(count, first)
+def predictions(
+    runs: Runs, counts: np.ndarray, vocabulary: tuple[int, int], kept: np.ndarray | None = None, own: np.ndarray | int = 0
+) -> Iterator[np.ndarray]:
+    """Each word's probability without context, then in its contexts of one word, two words and so on.
+
+    ``vocabulary`` is the number of words learned and of distinct ones. A context that is
+    not ``kept`` predicts as the next shorter one. ``own`` is 1 for words to be predicted
+    from all others: their own occurrence is taken off the counts.
+    """
+    n_words, n_distinct = vocabulary
+    p = (counts[runs.at[0]] - own + 1) / (n_words - own + n_distinct + 1)
+    yield p
+    for longer, context in zip(runs.at[1:], runs.before, strict=True):
+        seen = counts[context]
+        off = np.minimum(own, seen)
+        mixed = (counts[longer] - off + SHORTER_WEIGHT * p) / (seen - off + SHORTER_WEIGHT)
+        p = mixed if kept is None else np.where(kept[context], mixed, p)
+        yield p
+
+
+def gains(runs: Runs, counts: np.ndarray, learned: np.ndarray, vocabulary: tuple[int, int]) -> np.ndarray:
+    """Bits that each context saves, over its learned occurrences here, against the next shorter one.
+
+    Each occurrence is predicted from all others, so the average is an estimate of the
+    divergence of the two distributions that chance repeats don't raise.
+    """
+    saved = np.zeros(len(runs.keys))
+    shorter = None
+    for k, p in enumerate(predictions(runs, counts, vocabulary, own=learned.astype(int))):
+        if k:
+            saved += np.bincount(runs.before[k - 1], np.log2(p / shorter) * learned, len(saved))
+        shorter = p
+    saved[0] = 0
+    return saved
 
 
-def context_counts(docs: DataFrame) -> DataFrame:
-    """(key, n): how often each byte follows each ``DEPTH`` bytes, packed into one number."""
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of their block, each about ``BLOCK_BYTES`` of text or one longer row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
-        for batch in small_batches(batches, size=4 << 20):
-            data = bytes([END]) * DEPTH + symbols(texts_as_words(batch.column("text")))
-            stream = np.frombuffer(data, np.uint8)
-            packed = stream[DEPTH:].astype(np.uint64)
-            before = stream[DEPTH - 1 : -1]
-            for i in range(1, DEPTH + 1):
-                packed |= before.astype(np.uint64) << np.uint64(8 * i)
-                if i < DEPTH:  # what stands before a text's start is more start
-                    before = np.where(before == END, np.uint8(END), stream[DEPTH - 1 - i : -1 - i])
-            packed.sort()
-            first = np.flatnonzero(np.r_[True, packed[1:] != packed[:-1]])
-            keys.append(packed[first].view(np.int64))
-            counts.append(np.diff(np.r_[first, len(packed)]))
-            if len(keys) == 8:
-                merged = _merged(keys, counts)
-                keys, counts = [merged[0]], [merged[1]]
-        if keys:
-            key, count = _merged(keys, counts)
-            for at in range(0, len(key), 1 << 20):
-                part = slice(at, at + (1 << 20))
-                yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(count[part])], names=["key", "n"])
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def frequent_contexts(counted: DataFrame) -> DataFrame:
-    """(depth, context, next, n) of every context that reaches ``LEAST_SHARE``."""
-    depths = [
-        F.struct(
-            F.lit(d).alias("depth"),
-            F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context"),
-        )
-        for d in range(DEPTH + 1)
-    ]
-    following = (
-        counted.select(F.explode(F.array(*depths)).alias("c"), F.col("key").bitwiseAND(F.lit(255)).alias("next"), "n")
-        .groupBy("c.depth", "c.context", "next")
-        .agg(F.sum("n").alias("n"))
-    )
-    following = stored(following, "contexts")
-    total = following.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    often = following.groupBy("depth", "context").agg(F.sum("n").alias("m")).where(F.col("m") >= total * LEAST_SHARE)
-    return following.join(often.drop("m"), ["depth", "context"])
+        block, size = TaskContext.get().partitionId() << 32, 0
+        for batch in small_batches(batches, size=BLOCK_BYTES // 4):
+            own = pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
+            if size and size + own > BLOCK_BYTES:
+                block, size = block + 1, 0
+            size += own
+            yield batch.append_column("block", pa.array([block] * batch.num_rows, pa.int64()))
 
+    return rows.mapInArrow(run, "id long, text string, learned boolean, block long")
 
-@dataclass
-class SuffixAutomaton:
-    """Next state and log10 probability per (state, symbol); ``symbol_of`` maps bytes."""
-
-    symbol_of: np.ndarray
-    to: np.ndarray
-    score: np.ndarray
-    start: int
-
-    def scores(self, stream: np.ndarray) -> np.ndarray:
-        """Log10 probability of every byte. ``stream`` holds whole texts, each ended.
-
-        The stream is cut into lanes that advance together. A state depends on the last
-        ``DEPTH`` bytes only, so each lane starts that much earlier to find its own.
-        """
-        length = -(-len(stream) // LANES)
-        coded = np.full(DEPTH + length * LANES, self.symbol_of[END], np.uint16)
-        coded[DEPTH : DEPTH + len(stream)] = self.symbol_of[stream]
-        lanes = np.arange(LANES) * length
-        state = np.full(LANES, self.start)
-        out = np.empty((length, LANES), np.float32)
-        width = self.to.shape[1]
-        to, score = self.to.ravel(), self.score.ravel()
-        for step in range(length + DEPTH):
-            at = state * width + coded[lanes + step]
-            if step >= DEPTH:
-                out[step - DEPTH] = score[at]
-            state = to[at]
-        return out.T.ravel()[: len(stream)]
-
-
-def build_automaton(contexts: np.ndarray) -> SuffixAutomaton:
-    """Prune the tree by divergence, smooth it towards shorter contexts, link its states.
-
-    ``contexts`` has rows (depth, context, next, n). Each distribution is mixed with
-    that of the longest kept shorter context, which weighs as much as there are
-    different next bytes; the empty context starts from one count for every byte.
-    """
-    contexts = contexts[np.lexsort((contexts[:, 1], contexts[:, 0]))]
-    seen = np.union1d(contexts[:, 2], [END])
-    symbol_of = np.full(256, len(seen), np.int64)
-    symbol_of[seen] = np.arange(len(seen))
-    width = len(seen) + 1  # the last symbol is any byte never seen
-    kept = {b"": np.full(width, 1 / 256)}
-    edges = np.flatnonzero(np.r_[True, np.any(contexts[1:, :2] != contexts[:-1, :2], axis=1)]) if len(contexts) else []
-    for first, last in zip(edges, [*edges[1:], len(contexts)], strict=False):
-        depth, packed = contexts[first, :2].tolist()
-        name = packed.to_bytes(depth, "big")
-        shorter = next(kept[name[i:]] for i in range(min(1, depth), depth + 1) if name[i:] in kept)
-        counts = np.zeros(width)
-        counts[symbol_of[contexts[first:last, 2]]] = contexts[first:last, 3]
-        total, weight = counts.sum(), last - first if depth else 256
-        hit = counts > 0
-        divergence = (counts[hit] / total * np.log2(counts[hit] / total / shorter[hit])).sum()
-        if not depth or divergence >= LEAST_DIVERGENCE:
-            kept[name] = (counts + weight * shorter) / (total + weight)
-
-    names = sorted({name[:i] for name in kept for i in range(len(name) + 1)}, key=lambda n: (len(n), n))
-    state = {name: i for i, name in enumerate(names)}
-    children: dict[bytes, list[bytes]] = {}
-    for name in names[1:]:
-        children.setdefault(name[:-1], []).append(name)
-    to = np.zeros((len(names), width), np.int32)
-    score = np.empty((len(names), width), np.float32)
-    for name, i in state.items():
-        if name:
-            to[i] = to[next(state[name[k:]] for k in range(1, len(name) + 1) if name[k:] in state)]
-        for child in children.get(name, ()):
-            to[i, symbol_of[child[-1]]] = state[child]
-        score[i] = np.log10(next(kept[name[k:]] for k in range(len(name) + 1) if name[k:] in kept))
-    start = next(state[s] for k in range(DEPTH, -1, -1) if (s := bytes([END]) * k) in state)
-    to[:, symbol_of[END]] = start
-    return SuffixAutomaton(symbol_of, to, score, start)
-
-
-def _block_words(table: pa.Table) -> pa.Table:
-    words = {b"\n"}
-    for column in table.column("text").chunks:
-        for own in texts_as_words(column):
-            words.update(own)
-    block = pc.cast(pa.array([table.column("block")[0].as_py()] * len(words)), pa.int64())
-    return pa.table({"block": block, "word": pa.array(words, pa.binary())})
+
+def _block_runs(texts: pa.Table) -> tuple[Runs, np.ndarray]:
+    """The runs of a block's texts, and for each word whether it is learned from."""
+    runs = runs_of(part.column("text") for part in small_batches(texts.to_batches(), size=1 << 20))
+    sizes = np.diff([*runs.starts, runs.at.shape[1]])
+    return runs, np.repeat(texts.column("learned").to_numpy().astype(bool), sizes)
 
 
 def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,62 +220,72 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     Returns ``<id_col>``, ``learned``, ``n_tokens`` (words and the end mark),
     ``n_known`` (those seen in learning), ``train_tokens``, ``base_score`` (sum of the
     words' log10 frequencies, each count raised by one) and ``score``, the tree's log10
-    probability of the text.
+    probability of the text. Both scores give every unseen word the same chance.
 
     * Null and empty texts are an end mark alone. A null ``learn`` counts as false.
     * Repeated rows are learned and scored each; other columns are ignored.
-    * No rows give no rows. With nothing to learn every byte is equally likely.
+    * No rows give no rows. With nothing to learn every word has probability 1.
 
-    Word counts return to the documents by block: each block of documents asks once
-    for each of its distinct words, so no row is made per document and word.
+    Runs of words are told apart by 62 bits of their hashes.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learned"),
     )
-    lessons = rows.where("learned")
-    words = stored(word_counts(lessons), "word-counts")
-    n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    contexts = frequent_contexts(context_counts(lessons)).select("depth", "context", "next", "n").toPandas()
-    automaton = rows.sparkSession.sparkContext.broadcast(build_automaton(contexts.to_numpy(np.int64)))
-    unit = float(np.log10(n_words + n_distinct + 1))
-
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    blocks = rows.select(block, "id", "text", "learned")
-    asked = blocks.groupBy("block").applyInArrow(_block_words, "block long, word binary")
-    answers = asked.join(words, "word").select("block", "word", "n")
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        frequency = np.log10(counts.column("n").to_numpy() + 1.0).tolist()
-        logs = dict(zip(counts.column("word").to_pylist(), frequency, strict=True))
-        ids, learned, n_tokens, n_known, base, scores = [], [], [], [], [], []
-        for batch in small_batches(texts.to_batches(), size=2 << 20):
-            own = [words + [b"\n"] for words in texts_as_words(batch.column("text"))]
-            found = [[logs[w] for w in words if w in logs] for words in own]
-            n_tokens += map(len, own)
-            n_known += map(len, found)
-            base += [sum(f) - len(w) * unit for f, w in zip(found, own, strict=True)]
-            parts = [b" ".join(words[:-1]) + b"\n" for words in own]
-            ends = np.cumsum([0, *map(len, parts)])[:-1]
-            each = automaton.value.scores(np.frombuffer(b"".join(parts), np.uint8))
-            scores += np.add.reduceat(each, ends, dtype=np.float64).tolist()
-            ids += batch.column("id").to_pylist()
-            learned += batch.column("learned").to_pylist()
+    blocks = stored(_in_blocks(rows), "blocks", "zstd")
+    buckets = max(blocks.select("block").distinct().count(), 1)
+
+    def ask_counts(texts: pa.Table) -> pa.Table:
+        runs, learned = _block_runs(texts)
+        counts = sum(np.bincount(at, learned, len(runs.keys)) for at in runs.at)
+        counts[0] = 0
+        return _question(texts.column("block")[0].as_py(), runs.keys, counts, buckets)
+
+    asked = blocks.groupBy("block").applyInArrow(ask_counts, ASKED)
+    counted = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "run-counts", "zstd")
+    vocabulary = n_words, n_distinct = [n or 0 for n in counted.agg(F.sum("n_words"), F.sum("n_distinct")).first()]
+
+    def contexts(runs: Runs, counts: np.ndarray) -> np.ndarray:
+        """Places of the contexts that may be kept: one seen once predicts nothing."""
+        held = np.zeros(len(counts), bool)
+        held[runs.before] = True
+        return np.flatnonzero(held & (counts > 1))
+
+    def ask_gains(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        runs, learned = _block_runs(texts)
+        counts = _answer(answers)
+        at = contexts(runs, counts)
+        saved = gains(runs, counts, learned, vocabulary)
+        return _question(texts.column("block")[0].as_py(), runs.keys[at], saved[at], buckets)
+
+    asked = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(ask_gains, ASKED)
+    tested = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "divergences", "zstd")
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        runs, _ = _block_runs(texts)
+        counts = _answer(answers)
+        at = contexts(runs, counts)
+        kept = np.zeros(len(counts), bool)
+        kept[at] = _answer(answers, "saved") >= LEAST_DIVERGENCE * counts[at]
+        base, *_, best = predictions(runs, counts, vocabulary, kept)
+        total = lambda each: np.add.reduceat(each, runs.starts)
         return pa.table(
             {
-                "id": pa.array(ids, pa.int64()),
-                "learned": pa.array(learned, pa.bool_()),
-                "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_known": pa.array(n_known, pa.int64()),
-                "base_score": pa.array(base, pa.float64()),
-                "score": pa.array(scores, pa.float64()),
+                "id": texts.column("id"),
+                "learned": texts.column("learned"),
+                "n_tokens": pa.array(total(np.ones(len(base), np.int64))),
+                "n_known": pa.array(total((counts[runs.at[0]] > 0).astype(np.int64))),
+                "base_score": pa.array(total(np.log10(base))),
+                "score": pa.array(total(np.log10(best))),
             }
         )
 
-    schema = "id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    nothing = F.lit(None).cast("binary")
+    answers = counted.select("block", "bucket", "sums", nothing.alias("saved")).union(
+        tested.select("block", "bucket", nothing, "sums")
+    )
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORED)
     return scored.select(
         F.col("id").alias(id_col),
         "learned",
