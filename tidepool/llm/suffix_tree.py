@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ LEAST_DIVERGENCE = 0.01
 # Weight, in words, of the shorter context's prediction within a longer one's.
 SHORTER_WEIGHT = 300.0
 
-BLOCK_BYTES = 8 << 20  # text that asks as one; there are as many buckets as blocks
+BLOCK_BYTES = 6 << 20  # text that asks as one; there are as many buckets as blocks
 
 # A word's hash is the sum of its bytes' values, each times a power of the base that tells its place.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -108,11 +109,12 @@ def runs_of(columns: Iterable[pa.Array]) -> Runs:
 
 def _packed(keys: np.ndarray) -> bytes:
     """Ordered keys as their differences, all first bytes, then all second ones: these compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(planes.T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _question(block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.Table:
@@ -125,7 +127,7 @@ def _question(block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -
             "block": pa.array([block] * len(parts), pa.int64()),
             "bucket": pa.array(bucket[first].astype(np.int64)),
             "keys": pa.array([_packed(keys[p]) for p in parts], pa.binary()),
-            "numbers": pa.array([numbers[p].tobytes() for p in parts], pa.binary()),
+            "numbers": pa.array([zstandard.compress(numbers[p].tobytes()) for p in parts], pa.binary()),
         }
     )
 
@@ -133,18 +135,18 @@ def _question(block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -
 def _sums(asked: pa.Table) -> pa.Table:
     """Add up each key's numbers over all blocks; every block gets the sums of its keys, in their order."""
     parts = [_unpacked(k) for k in asked.column("keys").to_pylist()]
-    numbers = np.concatenate([np.frombuffer(n, np.float64) for n in asked.column("numbers").to_pylist()])
+    numbers = np.frombuffer(b"".join(map(zstandard.decompress, asked.column("numbers").to_pylist())), np.float64)
     keys, at = np.unique(np.concatenate(parts), return_inverse=True)
     sums = np.bincount(at, numbers, len(keys))
     words = sums[(keys & np.uint64(3) == 0) & (sums > 0)]
-    told = sums[at]
     ends = np.cumsum([len(p) for p in parts])
+    told = [zstandard.compress(sums[at[e - len(p) : e]].tobytes()) for p, e in zip(parts, ends, strict=True)]
     once = [0] * (len(parts) - 1)
     return pa.table(
         {
             "block": asked.column("block"),
             "bucket": asked.column("bucket"),
-            "sums": pa.array([told[e - len(p) : e].tobytes() for p, e in zip(parts, ends, strict=True)], pa.binary()),
+            "sums": pa.array(told, pa.binary()),
             "n_words": pa.array([round(words.sum()), *once], pa.int64()),
             "n_distinct": pa.array([len(words), *once], pa.int64()),
         }
@@ -153,7 +155,7 @@ def _sums(asked: pa.Table) -> pa.Table:
 
 def _answer(answers: pa.Table, column: str = "sums") -> np.ndarray:
     rows = answers.filter(pc.is_valid(answers.column(column))).sort_by("bucket")
-    return np.frombuffer(b"".join(rows.column(column).to_pylist()), np.float64)
+    return np.frombuffer(b"".join(map(zstandard.decompress, rows.column(column).to_pylist())), np.float64)
 
 
 def predictions(
@@ -193,7 +195,7 @@ def gains(runs: Runs, counts: np.ndarray, learned: np.ndarray, vocabulary: tuple
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` with the number of their block, each about ``BLOCK_BYTES`` of text or one longer row."""
+    """``rows``, compressed, with the number of their block: about ``BLOCK_BYTES`` of text or one longer row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 32, 0
@@ -202,16 +204,21 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
             if size and size + own > BLOCK_BYTES:
                 block, size = block + 1, 0
             size += own
-            yield batch.append_column("block", pa.array([block] * batch.num_rows, pa.int64()))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            packed = [pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(packed, names=["block", "rows"])
 
-    return rows.mapInArrow(run, "id long, text string, learned boolean, block long")
+    return rows.mapInArrow(run, "block long, rows binary")
 
 
-def _block_runs(texts: pa.Table) -> tuple[Runs, np.ndarray]:
-    """The runs of a block's texts, and for each word whether it is learned from."""
-    runs = runs_of(part.column("text") for part in small_batches(texts.to_batches(), size=1 << 20))
+def _opened(block: pa.Table) -> tuple[pa.Table, Runs, np.ndarray]:
+    """A block's rows, the runs of their texts, and for each word whether it is learned from."""
+    rows = pa.concat_tables(pa.ipc.open_stream(data).read_all() for data in block.column("rows").to_pylist())
+    runs = runs_of(part.column("text") for part in small_batches(rows.to_batches(), size=1 << 20))
     sizes = np.diff([*runs.starts, runs.at.shape[1]])
-    return runs, np.repeat(texts.column("learned").to_numpy().astype(bool), sizes)
+    return rows, runs, np.repeat(rows.column("learned").to_numpy().astype(bool), sizes)
 
 
 def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,17 +240,17 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learned"),
     )
-    blocks = stored(_in_blocks(rows), "blocks", "zstd")
+    blocks = stored(_in_blocks(rows), "blocks")
     buckets = max(blocks.select("block").distinct().count(), 1)
 
-    def ask_counts(texts: pa.Table) -> pa.Table:
-        runs, learned = _block_runs(texts)
+    def ask_counts(block: pa.Table) -> pa.Table:
+        _, runs, learned = _opened(block)
         counts = sum(np.bincount(at, learned, len(runs.keys)) for at in runs.at)
         counts[0] = 0
-        return _question(texts.column("block")[0].as_py(), runs.keys, counts, buckets)
+        return _question(block.column("block")[0].as_py(), runs.keys, counts, buckets)
 
     asked = blocks.groupBy("block").applyInArrow(ask_counts, ASKED)
-    counted = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "run-counts", "zstd")
+    counted = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "run-counts")
     vocabulary = n_words, n_distinct = [n or 0 for n in counted.agg(F.sum("n_words"), F.sum("n_distinct")).first()]
 
     def contexts(runs: Runs, counts: np.ndarray) -> np.ndarray:
@@ -252,18 +259,18 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         held[runs.before] = True
         return np.flatnonzero(held & (counts > 1))
 
-    def ask_gains(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        runs, learned = _block_runs(texts)
+    def ask_gains(block: pa.Table, answers: pa.Table) -> pa.Table:
+        _, runs, learned = _opened(block)
         counts = _answer(answers)
         at = contexts(runs, counts)
         saved = gains(runs, counts, learned, vocabulary)
-        return _question(texts.column("block")[0].as_py(), runs.keys[at], saved[at], buckets)
+        return _question(block.column("block")[0].as_py(), runs.keys[at], saved[at], buckets)
 
     asked = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(ask_gains, ASKED)
-    tested = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "divergences", "zstd")
+    tested = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "divergences")
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        runs, _ = _block_runs(texts)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, runs, _ = _opened(block)
         counts = _answer(answers)
         at = contexts(runs, counts)
         kept = np.zeros(len(counts), bool)
@@ -272,8 +279,8 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         total = lambda each: np.add.reduceat(each, runs.starts)
         return pa.table(
             {
-                "id": texts.column("id"),
-                "learned": texts.column("learned"),
+                "id": rows.column("id"),
+                "learned": rows.column("learned"),
                 "n_tokens": pa.array(total(np.ones(len(base), np.int64))),
                 "n_known": pa.array(total((counts[runs.at[0]] > 0).astype(np.int64))),
                 "base_score": pa.array(total(np.log10(base))),
