@@ -13,7 +13,7 @@ context and its next word, and each block of texts asks the buckets for what it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.texts import IS_SPACE, small_batches, stored, text_view
 
-DEPTH = 2  # at most 3: two bits of a run's key hold its length
+DEPTH = 2  # 1 to 3: two bits of a run's key hold its length
 END = np.uint64(0x5DEECE66D1CE4E5B)  # stands for the end of a text among the words' hashes
 # Bits by which a context must improve the prediction of the words after it, on average.
 LEAST_DIVERGENCE = 0.01
@@ -153,9 +153,35 @@ def _sums(asked: pa.Table) -> pa.Table:
     )
 
 
-def _answer(answers: pa.Table, column: str = "sums") -> np.ndarray:
-    rows = answers.filter(pc.is_valid(answers.column(column))).sort_by("bucket")
-    return np.frombuffer(b"".join(map(zstandard.decompress, rows.column(column).to_pylist())), np.float64)
+def _answer(answers: pa.Table, step: int) -> np.ndarray:
+    rows = answers.filter(pc.equal(answers.column("step"), step)).sort_by("bucket")
+    return np.frombuffer(b"".join(map(zstandard.decompress, rows.column("sums").to_pylist())), np.float64)
+
+
+def _counted_in(step: int, runs: Runs, counts: np.ndarray) -> np.ndarray:
+    """Places of the runs that a step counts: of one and two words first, then of one more each time.
+
+    A context seen once is never kept, so longer runs count only where their context was seen again.
+    """
+    held = np.zeros(len(runs.keys), bool)
+    held[runs.at[:2] if step == 1 else runs.at[step][counts[runs.before[step - 1]] > 1]] = True
+    held[0] = False
+    return np.flatnonzero(held)
+
+
+def _counts(steps: int, runs: Runs, answers: pa.Table) -> np.ndarray:
+    """How often each run was learned, as the answers to the first ``steps`` steps say."""
+    counts = np.zeros(len(runs.keys))
+    for step in range(1, steps + 1):
+        counts[_counted_in(step, runs, counts)] = _answer(answers, step)
+    return counts
+
+
+def _contexts(runs: Runs, counts: np.ndarray) -> np.ndarray:
+    """Places of the contexts that may be kept."""
+    held = np.zeros(len(counts), bool)
+    held[runs.before] = True
+    return np.flatnonzero(held & (counts > 1))
 
 
 def predictions(
@@ -172,7 +198,7 @@ def predictions(
     yield p
     for longer, context in zip(runs.at[1:], runs.before, strict=True):
         seen = counts[context]
-        off = np.minimum(own, seen)
+        off = np.minimum(own, counts[longer])
         mixed = (counts[longer] - off + SHORTER_WEIGHT * p) / (seen - off + SHORTER_WEIGHT)
         p = mixed if kept is None else np.where(kept[context], mixed, p)
         yield p
@@ -195,27 +221,34 @@ def gains(runs: Runs, counts: np.ndarray, learned: np.ndarray, vocabulary: tuple
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
-    """``rows``, compressed, with the number of their block: about ``BLOCK_BYTES`` of text or one longer row."""
+    """``rows``, compressed, one row a block: about ``BLOCK_BYTES`` of text or one longer text."""
+
+    def packed(block: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in batches:
+                stream.write_batch(batch)
+        columns = [pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "rows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = TaskContext.get().partitionId() << 32, 0
+        block, size, held = TaskContext.get().partitionId() << 32, 0, []
         for batch in small_batches(batches, size=BLOCK_BYTES // 4):
             own = pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
-            if size and size + own > BLOCK_BYTES:
-                block, size = block + 1, 0
+            if held and size + own > BLOCK_BYTES:
+                yield packed(block, held)
+                block, size, held = block + 1, 0, []
             size += own
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(batch)
-            packed = [pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(packed, names=["block", "rows"])
+            held.append(batch)
+        if held:
+            yield packed(block, held)
 
     return rows.mapInArrow(run, "block long, rows binary")
 
 
-def _opened(block: pa.Table) -> tuple[pa.Table, Runs, np.ndarray]:
+def _opened(data: bytes) -> tuple[pa.Table, Runs, np.ndarray]:
     """A block's rows, the runs of their texts, and for each word whether it is learned from."""
-    rows = pa.concat_tables(pa.ipc.open_stream(data).read_all() for data in block.column("rows").to_pylist())
+    rows = pa.ipc.open_stream(data).read_all()
     runs = runs_of(part.column("text") for part in small_batches(rows.to_batches(), size=1 << 20))
     sizes = np.diff([*runs.starts, runs.at.shape[1]])
     return rows, runs, np.repeat(rows.column("learned").to_numpy().astype(bool), sizes)
@@ -241,40 +274,51 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         F.coalesce(learn, F.lit(False)).alias("learned"),
     )
     blocks = stored(_in_blocks(rows), "blocks")
-    buckets = max(blocks.select("block").distinct().count(), 1)
-
-    def ask_counts(block: pa.Table) -> pa.Table:
-        _, runs, learned = _opened(block)
-        counts = sum(np.bincount(at, learned, len(runs.keys)) for at in runs.at)
-        counts[0] = 0
-        return _question(block.column("block")[0].as_py(), runs.keys, counts, buckets)
-
-    asked = blocks.groupBy("block").applyInArrow(ask_counts, ASKED)
-    counted = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "run-counts")
-    vocabulary = n_words, n_distinct = [n or 0 for n in counted.agg(F.sum("n_words"), F.sum("n_distinct")).first()]
-
-    def contexts(runs: Runs, counts: np.ndarray) -> np.ndarray:
-        """Places of the contexts that may be kept: one seen once predicts nothing."""
-        held = np.zeros(len(counts), bool)
-        held[runs.before] = True
-        return np.flatnonzero(held & (counts > 1))
-
-    def ask_gains(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, runs, learned = _opened(block)
-        counts = _answer(answers)
-        at = contexts(runs, counts)
-        saved = gains(runs, counts, learned, vocabulary)
-        return _question(block.column("block")[0].as_py(), runs.keys[at], saved[at], buckets)
-
-    asked = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(ask_gains, ASKED)
-    tested = stored(asked.groupBy("bucket").applyInArrow(_sums, ANSWERED), "divergences")
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, runs, _ = _opened(block)
-        counts = _answer(answers)
-        at = contexts(runs, counts)
+    buckets = max(blocks.count(), 1)
+
+    def learned_runs(step: int, block: int, data: bytes, answers: pa.Table | None) -> pa.Table:
+        _, runs, learned = _opened(data)
+        at = _counted_in(step, runs, _counts(step - 1, runs, answers))
+        own = sum(np.bincount(places, learned, len(runs.keys)) for places in runs.at)
+        return _question(block, runs.keys[at], own[at], buckets)
+
+    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                yield from learned_runs(1, block, data, None).to_batches()
+
+    def summed(asked: DataFrame, step: int) -> DataFrame:
+        sums = asked.groupBy("bucket").applyInArrow(_sums, ANSWERED)
+        return stored(sums, "run-sums").withColumn("step", F.lit(step))
+
+    def with_answers(answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        told = answers.select("block", "bucket", "step", "sums")
+        return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(answer, schema)
+
+    answers = summed(blocks.mapInArrow(ask_first, ASKED), 1)
+    vocabulary = n_words, n_distinct = [n or 0 for n in answers.agg(F.sum("n_words"), F.sum("n_distinct")).first()]
+
+    def ask_longer(step: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda block, told: learned_runs(step, *(c[0].as_py() for c in block.columns), told)
+
+    for step in range(2, DEPTH + 1):
+        answers = answers.union(summed(with_answers(ask_longer(step), ASKED), step))
+
+    def ask_gains(block: pa.Table, told: pa.Table) -> pa.Table:
+        number, data = (c[0].as_py() for c in block.columns)
+        _, runs, learned = _opened(data)
+        counts = _counts(DEPTH, runs, told)
+        at = _contexts(runs, counts)
+        return _question(number, runs.keys[at], gains(runs, counts, learned, vocabulary)[at], buckets)
+
+    answers = answers.union(summed(with_answers(ask_gains, ASKED), DEPTH + 1))
+
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        rows, runs, _ = _opened(block.column("rows")[0].as_py())
+        counts = _counts(DEPTH, runs, told)
+        at = _contexts(runs, counts)
         kept = np.zeros(len(counts), bool)
-        kept[at] = _answer(answers, "saved") >= LEAST_DIVERGENCE * counts[at]
+        kept[at] = _answer(told, DEPTH + 1) >= LEAST_DIVERGENCE * counts[at]
         base, *_, best = predictions(runs, counts, vocabulary, kept)
         total = lambda each: np.add.reduceat(each, runs.starts)
         return pa.table(
@@ -288,11 +332,7 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
             }
         )
 
-    nothing = F.lit(None).cast("binary")
-    answers = counted.select("block", "bucket", "sums", nothing.alias("saved")).union(
-        tested.select("block", "bucket", nothing, "sums")
-    )
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORED)
+    scored = with_answers(score, SCORED)
     return scored.select(
         F.col("id").alias(id_col),
         "learned",
