@@ -107,14 +107,13 @@ def runs_of(columns: Iterable[pa.Array]) -> Runs:
     return Runs(distinct, at[:, 1:], before, starts)
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Ordered keys as their differences, all first bytes, then all second ones: these compress."""
-    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes())
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of eight bytes: all first bytes, then all second ones and so on, which compresses well."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(planes.T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+def _unpacked(data: bytes, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
 def _question(block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.Table:
@@ -126,21 +125,23 @@ def _question(block: int, keys: np.ndarray, numbers: np.ndarray, buckets: int) -
         {
             "block": pa.array([block] * len(parts), pa.int64()),
             "bucket": pa.array(bucket[first].astype(np.int64)),
-            "keys": pa.array([_packed(keys[p]) for p in parts], pa.binary()),
-            "numbers": pa.array([zstandard.compress(numbers[p].tobytes()) for p in parts], pa.binary()),
+            "keys": pa.array([_packed(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            "numbers": pa.array([_packed(numbers[p]) for p in parts], pa.binary()),
         }
     )
 
 
-def _sums(asked: pa.Table) -> pa.Table:
-    """Add up each key's numbers over all blocks; every block gets the sums of its keys, in their order."""
-    parts = [_unpacked(k) for k in asked.column("keys").to_pylist()]
-    numbers = np.frombuffer(b"".join(map(zstandard.decompress, asked.column("numbers").to_pylist())), np.float64)
+def _sums(asked: pa.Table, signs: bool) -> pa.Table:
+    """Add up each key's numbers over all blocks; every block gets its keys' sums, or their signs, in order."""
+    parts = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
+    numbers = np.concatenate([_unpacked(n) for n in asked.column("numbers").to_pylist()])
     keys, at = np.unique(np.concatenate(parts), return_inverse=True)
     sums = np.bincount(at, numbers, len(keys))
     words = sums[(keys & np.uint64(3) == 0) & (sums > 0)]
+    if signs:
+        sums = np.sign(sums)
     ends = np.cumsum([len(p) for p in parts])
-    told = [zstandard.compress(sums[at[e - len(p) : e]].tobytes()) for p, e in zip(parts, ends, strict=True)]
+    told = [_packed(sums[at[e - len(p) : e]]) for p, e in zip(parts, ends, strict=True)]
     once = [0] * (len(parts) - 1)
     return pa.table(
         {
@@ -155,7 +156,7 @@ def _sums(asked: pa.Table) -> pa.Table:
 
 def _answer(answers: pa.Table, step: int) -> np.ndarray:
     rows = answers.filter(pc.equal(answers.column("step"), step)).sort_by("bucket")
-    return np.frombuffer(b"".join(map(zstandard.decompress, rows.column("sums").to_pylist())), np.float64)
+    return np.concatenate([np.empty(0), *map(_unpacked, rows.column("sums").to_pylist())])
 
 
 def _counted_in(step: int, runs: Runs, counts: np.ndarray) -> np.ndarray:
@@ -205,19 +206,19 @@ def predictions(
 
 
 def gains(runs: Runs, counts: np.ndarray, learned: np.ndarray, vocabulary: tuple[int, int]) -> np.ndarray:
-    """Bits that each context saves, over its learned occurrences here, against the next shorter one.
+    """Bits that each context saves, over its learned occurrences here, beyond what it must to be kept.
 
-    Each occurrence is predicted from all others, so the average is an estimate of the
-    divergence of the two distributions that chance repeats don't raise.
+    It is compared with the next shorter one. Each occurrence is predicted from all
+    others, so the average is an estimate of the divergence of the two distributions that
+    chance repeats don't raise. Results are rounded to 1/1024 bit.
     """
     saved = np.zeros(len(runs.keys))
     shorter = None
     for k, p in enumerate(predictions(runs, counts, vocabulary, own=learned.astype(int))):
         if k:
-            saved += np.bincount(runs.before[k - 1], np.log2(p / shorter) * learned, len(saved))
+            saved += np.bincount(runs.before[k - 1], (np.log2(p / shorter) - LEAST_DIVERGENCE) * learned, len(saved))
         shorter = p
-    saved[0] = 0
-    return saved
+    return np.round(saved * 1024) / 1024
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
@@ -288,7 +289,7 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
                 yield from learned_runs(1, block, data, None).to_batches()
 
     def summed(asked: DataFrame, step: int) -> DataFrame:
-        sums = asked.groupBy("bucket").applyInArrow(_sums, ANSWERED)
+        sums = asked.groupBy("bucket").applyInArrow(lambda own: _sums(own, signs=step > DEPTH), ANSWERED)
         return stored(sums, "run-sums").withColumn("step", F.lit(step))
 
     def with_answers(answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -318,7 +319,7 @@ def suffix_tree_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         counts = _counts(DEPTH, runs, told)
         at = _contexts(runs, counts)
         kept = np.zeros(len(counts), bool)
-        kept[at] = _answer(told, DEPTH + 1) >= LEAST_DIVERGENCE * counts[at]
+        kept[at] = _answer(told, DEPTH + 1) >= 0
         base, *_, best = predictions(runs, counts, vocabulary, kept)
         total = lambda each: np.add.reduceat(each, runs.starts)
         return pa.table(
