@@ -42,6 +42,15 @@ def test_arrival_jobs_resume(spark, small):
     assert arrivals.enrich_csv_job(spark, small, *places).count() == first > 0
 
 
+@pytest.mark.parametrize("job", [arrivals.enrich_csv_job, arrivals.enrich_csv_to_table_job])
+def test_arrivals_may_lie_in_many_files(spark, small, job):
+    """A table's folder may hold any number of Parquet files, whatever their names."""
+    folder = session.scratch_path(spark, "tables")
+    load(spark, small, "landed_objects").repartition(3).write.parquet(f"{folder}/landed_objects.parquet")
+    got = [sorted(map(tuple, job(spark, tables).collect()), key=str) for tables in (small, folder)]
+    assert got[0] == got[1] != []
+
+
 def test_live_dau_job_resumes(spark, small):
     places = [session.fresh_table(spark, "active"), session.fresh_table(spark, "dau_live"), session.scratch_path(spark, "resume")]
     first = sorted(live_dau.dau_streaming_job(spark, small, *places).collect())

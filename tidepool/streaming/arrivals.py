@@ -27,10 +27,12 @@ from tidepool.plans.drops import (
 )
 from tidepool.sinks.tables import create_table
 from tidepool.sources.objects import LANDED_SCHEMA
+from tidepool.tables import table_path
 
 
 def landed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of object notifications from the Parquet files arriving anywhere under ``source_dir``."""
+    """Stream of object notifications from the Parquet files arriving anywhere under
+    ``source_dir``, or from that one file."""
     reader = spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -131,7 +133,7 @@ def enrich_csv_job(spark: SparkSession, tables_dir: str, out_root: str | None =
     """Enrich the accepted comment exports; returns the CSV output read back."""
     session.configure(spark)
     out_root = out_root or session.scratch_path(spark, "enriched")
-    enrich_csv(spark, tables_dir, out_root, checkpoint or session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
+    enrich_csv(spark, table_path(tables_dir, "landed_objects"), out_root, checkpoint or session.scratch_path(spark, "enrich_checkpoint"))
     return read_enriched_csv(spark, out_root)
 
 
@@ -146,7 +148,7 @@ def enrich_csv_to_table_job(
     session.configure(spark)
     out_root = out_root or session.scratch_path(spark, "enriched")
     table = table or session.fresh_table(spark, "enriched_comments")
-    enrich_csv_to_table(spark, tables_dir, out_root, table, checkpoint or session.scratch_path(spark, "enrich_checkpoint"), file_glob="landed_objects.parquet")
+    enrich_csv_to_table(spark, table_path(tables_dir, "landed_objects"), out_root, table, checkpoint or session.scratch_path(spark, "enrich_checkpoint"))
     return spark.table(table).drop("batch_id")
 
 
