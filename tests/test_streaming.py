@@ -42,7 +42,7 @@ def test_arrival_jobs_resume(spark, small):
     assert arrivals.enrich_csv_job(spark, small, *places).count() == first > 0
 
 
-@pytest.mark.parametrize("job", [arrivals.enrich_csv_job, arrivals.enrich_csv_to_table_job])
+@pytest.mark.parametrize("job", [arrivals.enrich_csv_job, arrivals.enrich_csv_to_table_job, arrivals.ingest_on_arrival_job])
 def test_arrivals_may_lie_in_many_files(spark, small, job):
     """A table's folder may hold any number of Parquet files, whatever their names."""
     folder = session.scratch_path(spark, "tables")
@@ -59,6 +59,14 @@ def test_live_dau_job_resumes(spark, small):
     assert spark.table(places[0]).count() == ids > 0
 
 
+def test_live_dau_counts_lines_of_many_files(spark, small):
+    folder = session.scratch_path(spark, "tables")
+    for name in ("event_lines", "app_users"):
+        load(spark, small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = [sorted(live_dau.dau_streaming_job(spark, tables, dau_table=session.fresh_table(spark, "dau_live")).collect()) for tables in (small, folder)]
+    assert got[0] == got[1] != []
+
+
 def test_output_inside_the_watched_folder_is_refused(spark, small):
     with pytest.raises(ValueError):
         arrivals.enrich_csv(spark, small, f"{small}/out", session.scratch_path(spark, "refused"))

@@ -85,10 +85,9 @@ def ingest_on_arrival_job(spark: SparkSession, tables_dir: str, out: str | None
     session.configure(spark)
     return ingest_on_arrival(
         spark,
-        tables_dir,
+        table_path(tables_dir, "landed_objects"),
         out or session.scratch_path(spark, "arrivals"),
         checkpoint or session.scratch_path(spark, "arrivals_checkpoint"),
-        file_glob="landed_objects.parquet",
     )
 
 

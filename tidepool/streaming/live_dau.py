@@ -24,7 +24,7 @@ from tidepool.plans.dau import build_user_counts, per_day_counts, replace_dau_da
 from tidepool.sinks.tables import create_table, drop_table, insert_into
 from tidepool.sources.events import day_active_pairs
 from tidepool.streaming.arrivals import run_available
-from tidepool.tables import load
+from tidepool.tables import load, table_path
 
 EVENT_LINES_SCHEMA = "object_name STRING, line_no BIGINT, dt_folder STRING, landed_at TIMESTAMP_NTZ, line STRING"
 ACTIVE_IDS_SCHEMA = "user_pseudo_id STRING, dt_folder STRING"
@@ -104,12 +104,11 @@ def dau_streaming_job(
     dau_table = dau_table or f"{session.work_database(spark)}.dau"
     dau_streaming(
         spark,
-        tables_dir,
+        table_path(tables_dir, "event_lines"),
         load(spark, tables_dir, "app_users"),
         active,
         dau_table,
         checkpoint or session.scratch_path(spark, "dau_stream_checkpoint"),
-        file_glob="event_lines.parquet",
     )
     seen = spark.table(active).select(parse_date_key(F.col("dt_folder")).alias("dt")).distinct()
     days = load(spark, tables_dir, "event_lines").select(parse_date_key(F.col("dt_folder")).alias("dt")).distinct()
