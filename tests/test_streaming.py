@@ -42,7 +42,7 @@ def test_arrival_jobs_resume(spark, small):
     assert arrivals.enrich_csv_job(spark, small, *places).count() == first > 0
 
 
-@pytest.mark.parametrize("job", [arrivals.enrich_csv_job, arrivals.enrich_csv_to_table_job, arrivals.ingest_on_arrival_job])
+@pytest.mark.parametrize("job", [arrivals.enrich_csv_job, arrivals.enrich_csv_to_table_job, arrivals.ingest_on_arrival_job, arrivals.transcode_and_trim_job])
 def test_arrivals_may_lie_in_many_files(spark, small, job):
     """A table's folder may hold any number of Parquet files, whatever their names."""
     folder = session.scratch_path(spark, "tables")

@@ -177,7 +177,7 @@ def transcode_and_trim_job(
     session.configure(spark)
     out_root = out_root or session.scratch_path(spark, "transcoded")
     quarantine = quarantine or session.fresh_table(spark, "undecodable_objects")
-    transcode_and_trim(spark, tables_dir, out_root, checkpoint or session.scratch_path(spark, "transcode_checkpoint"), quarantine, file_glob="landed_objects.parquet")
+    transcode_and_trim(spark, table_path(tables_dir, "landed_objects"), out_root, checkpoint or session.scratch_path(spark, "transcode_checkpoint"), quarantine)
     return read_transcoded_csv(spark, out_root)
 
 
