@@ -4,13 +4,14 @@ import os
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tidepool import session
 from tidepool.llm.rans import BLOCK, SPAN, Coder, CorruptBlock, scaled_frequencies
 from tidepool.llm.token_counts import model_bytes
-from tidepool.llm.token_files import read_token_files, write_token_files
+from tidepool.llm.token_files import WordIds, read_token_files, write_token_files
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -74,6 +75,16 @@ def test_files_hold_what_the_tokenizer_gives(spark):
     assert [r["start"] for r in got] == [sum(r["n_tokens"] for r in got[:i]) for i in range(len(got))]
 
 
+def test_words_met_again_are_not_encoded_again():
+    """Text goes on bringing words seen long before: 200,000 made-up ones are all remembered."""
+    words = WordIds(model_bytes(TOKENIZER).decode(), 0)
+    texts = pa.array([" ".join(np.base_repr(n, 36) for n in range(i, i + 2000)) for i in range(50_000, 250_000, 2000)])
+    ids, _ = words.encode(texts)
+    words._ids_of = lambda part: pytest.fail(f"{part!r} was encoded again") if part[:1] == " " else [0]
+    again, _ = words.encode(texts[:1])
+    assert len(ids) > 200_000 and len(again) > 2000
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = session.scratch_path(spark, "token_files")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,16 +26,14 @@ from tokenizers import Tokenizer
 from tidepool import session
 from tidepool.llm.byte_bpe import SPLIT
 from tidepool.llm.rans import Block, Coder, scaled_frequencies
-from tidepool.llm.texts import DROP_SHUFFLES, small_batches, stored
+from tidepool.llm.texts import DROP_SHUFFLES, small_batches, stored, text_view
 from tidepool.llm.token_counts import model_bytes
 
 # Parts of words a worker remembers before it starts afresh; it bounds memory, not results.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 # Rows in an Arrow batch of documents, and bytes of text encoded at a time.
 BATCH_ROWS = 2000
-SLICE = 1 << 20
-# The letters that begin a word, with the space before it, and the rest.
-WORD_PARTS = r"^(?P<letters>(?: \p{L}+)?)(?P<rest>(?s:.*))$"
+SLICE = 2 << 20
 # A run is closed once it holds this many ids.
 RUN_IDS = 1 << 20
 
@@ -44,8 +43,30 @@ RUN_FIELDS = "shard int, place long, start long, doc_ids array<long>, lengths ar
 # Byte-level models write each byte as a letter: the printable bytes of Latin-1 as
 # themselves, the others in turn from U+0100.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_LETTERS = dict(zip(sorted(set(range(256)) - set(PRINTABLE)), range(256, 512), strict=False))
-SPACE_LETTER = chr(BYTE_LETTERS[32])
+unprintable = iter(range(256, 512))
+LETTERS = "".join(chr(byte if byte in PRINTABLE else next(unprintable)) for byte in range(256))
+SPACE_LETTER = LETTERS[32]
+# Bytes that may belong to a letter.
+IN_LETTERS = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
+
+
+def word_parts(words: pa.Array) -> pa.Array:
+    """Two parts of each word in turn: the letters that begin it, with a space before them, and the rest.
+
+    A word has no first part if other signs outside ASCII stand among those letters.
+    """
+    raw, offsets = text_view(pc.binary_join_element_wise(" ", words, ""))
+    others = np.append(np.flatnonzero(~IN_LETTERS[raw]), len(raw))
+    starts, ends = offsets[:-1], offsets[1:]
+    cuts = np.minimum(others[np.searchsorted(others, starts + 1)], ends)
+
+    def parted() -> pa.Array:
+        bounds = np.append(np.column_stack((starts, cuts)).reshape(-1), len(raw))
+        return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), pa.py_buffer(raw))
+
+    letters = pc.match_substring_regex(parted().take(pa.array(np.arange(len(words)) * 2)), r"^ \p{L}+$")
+    cuts = np.where(letters.to_numpy(zero_copy_only=False), cuts, starts)
+    return parted()
 
 
 class WordIds:
@@ -63,8 +84,9 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        """Start with code 0, which has no ids, and code 1, the end."""
-        self.codes = {"": 0}
+        """Start with code 0, which has no ids, and code 1, the end; the known parts' codes follow."""
+        self.known = pa.array([], pa.large_string())
+        self.code_of = np.empty(0, np.int32)
         self.ids = np.array([self.end_id], np.uint32)
         self.ends = np.array([0, 1], np.int32)
 
@@ -73,7 +95,7 @@ class WordIds:
         new = np.cumsum([len(ids) for ids in found], dtype=np.int32) + self.ends[-1]
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
         self.ends = np.concatenate((self.ends, new))
-        return np.arange(len(self.ends) - len(new), len(self.ends))
+        return np.arange(len(self.ends) - len(new), len(self.ends), dtype=np.int32)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -87,29 +109,32 @@ class WordIds:
             return self._whole(text)
         found = []
         for piece in SPLIT.findall(text):
-            found += [token.id for token in tokens(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            found += [token.id for token in tokens(charmap_decode(piece.encode(), "strict", LETTERS)[0])]
         return found
 
     def _codes_of(self, parts: pa.Array) -> np.ndarray:
         """The code of each part."""
-        parts = parts.dictionary_encode()
-        distinct = parts.dictionary.to_pylist()
-        new = [part for part in distinct if part not in self.codes]
-        self.codes.update(zip(new, self._add([*map(self._ids_of, new)]).tolist(), strict=True))
-        return np.fromiter(map(self.codes.__getitem__, distinct), np.int32, len(distinct))[parts.indices.to_numpy()]
+        found = pc.index_in(parts, self.known)
+        places = pc.fill_null(found, -1).to_numpy().copy()
+        if found.null_count:
+            unknown = parts.filter(found.is_null())
+            new = pc.unique(unknown)
+            places[places < 0] = pc.index_in(unknown, new).to_numpy() + len(self.known)
+            self.code_of = np.concatenate((self.code_of, self._add([*map(self._ids_of, new.to_pylist())])))
+            self.known = pa.concat_arrays([self.known, new])
+        return self.code_of[places]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each text's followed by the end id, and their numbers."""
         if not len(texts):
             return np.empty(0, np.uint32), np.empty(0, np.int64)
-        if len(self.codes) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self._forget()
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary
         at = words.indices.to_numpy()
-        parts = pc.extract_regex(pc.binary_join_element_wise(" ", distinct, ""), WORD_PARTS)
-        codes = np.column_stack([self._codes_of(part)[at] for part in parts.flatten()])
+        codes = self._codes_of(word_parts(distinct)).reshape(-1, 2)[at]
         # A word that is empty or starts with white space can't be parted from what is before it.
         joined = pc.or_(pc.equal(distinct, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(distinct, 0, 1)))
         joined = joined.to_numpy(zero_copy_only=False)[at]
@@ -135,6 +160,12 @@ def _words(tokenizer_json: str, end_id: int) -> WordIds:
     return WordIds(tokenizer_json, end_id)
 
 
+def _forget_words() -> None:
+    """Free what a worker that has encoded texts remembers; later steps need the memory."""
+    _words.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _runs_of_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Runs in ascending order of documents: ``ids`` packed, ``start`` counted within the shard."""
     size = np.dtype(np.min_scalar_type(Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1)).newbyteorder("<")
@@ -155,6 +186,7 @@ def _runs_of_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
             lengths.append(counts)
             ids.append(found)
             held += len(found)
+            pa.default_memory_pool().release_unused()  # what strings took would add up with the JVM's memory
             if held >= RUN_IDS:
                 yield closed()
                 place, start = place + 1, start + held
@@ -222,7 +254,7 @@ def write_token_files(
         total += n
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _words.cache_clear()  # a worker that has encoded texts needs the memory now
+        _forget_words()
         coder = Coder(frequencies)
         for batch in batches:
             for i in range(batch.num_rows):
@@ -255,6 +287,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     frequencies[table["id"]] = table["frequency"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_words()
         coder = Coder(frequencies)
         for batch in batches:
             for i in range(batch.num_rows):
