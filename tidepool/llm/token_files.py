@@ -33,7 +33,9 @@ from tidepool.llm.token_counts import model_bytes
 REMEMBERED = 400_000
 # Rows in an Arrow batch of documents, and bytes of text encoded at a time.
 BATCH_ROWS = 2000
-SLICE = 2 << 20
+SLICE = 8 << 20
+# Codes whose ids are put together at a time.
+GATHERED = 1 << 16
 # A run is closed once it holds this many ids.
 RUN_IDS = 1 << 20
 
@@ -103,8 +105,11 @@ class WordIds:
     def _ids_of(self, text: str) -> list[int]:
         """Ids of a part of a word."""
         tokens = self.tokenizer.model.tokenize
-        if text[:1] == " " and text.isascii() and text[1:].isalpha():  # one piece; only its space is written otherwise
-            return [token.id for token in tokens(SPACE_LETTER + text[1:])]
+        if text[:1] == " " and text[1:].isalpha():  # one piece
+            if text.isascii():  # only its space is written otherwise
+                return [token.id for token in tokens(SPACE_LETTER + text[1:])]
+            if max(text) < "\u0250":  # Latin letters, which every version of Unicode has
+                return [token.id for token in tokens(charmap_decode(text.encode(), "strict", LETTERS)[0])]
         if self.special.search(text):
             return self._whole(text)
         found = []
@@ -148,11 +153,17 @@ class WordIds:
         openings = distinct.take(pa.array(at[firsts])).to_pylist()  # these have no space before them
         found = [self._whole(texts[i].as_py()) if whole[i] else self._ids_of(opening) for i, opening in enumerate(openings)]
         codes[firsts, 0], codes[firsts, 1] = self._add(found), 0
+        del split, words, at, joined
         codes = np.insert(codes.reshape(-1), 2 * ends, 1)
         lengths = np.diff(self.ends, prepend=0)[codes]
+        pieces = [slice(i, i + GATHERED) for i in range(0, len(codes), GATHERED)]
+        ids = np.concatenate([self._gathered(codes[piece], lengths[piece]) for piece in pieces])
+        return ids, np.add.reduceat(lengths, 2 * firsts + np.arange(len(firsts)), dtype=np.int64)
+
+    def _gathered(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The ids of these codes back to back."""
         upto = np.cumsum(lengths, dtype=np.int64)
-        ids = self.ids[np.repeat(self.ends[codes] - upto, lengths) + np.arange(upto[-1])]
-        return ids, np.diff(upto[2 * ends + np.arange(len(ends))], prepend=0)
+        return self.ids[np.repeat(self.ends[codes] - upto, lengths) + np.arange(upto[-1])]
 
 
 @functools.lru_cache(maxsize=2)
